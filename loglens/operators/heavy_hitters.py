@@ -1,0 +1,67 @@
+"""Heavy hitters with bounded memory (Misra-Gries summaries).
+
+Each task keeps at most ``capacity`` counters.  A batch of values is counted
+exactly and merged into the counters; when more than ``capacity`` remain,
+the (capacity+1)-th largest count is subtracted from all of them and
+non-positive counters are dropped.  Every subtraction removes at least
+``capacity + 1`` times its amount from the total, so each count is
+underestimated by at most ``n / (capacity + 1)`` for a task that saw n values.
+
+Per-task summaries are added up by Spark.  A value missing from a task's
+summary was undercounted there by the same bound, so the summed estimate of
+any value is below its true count by at most ``N / (capacity + 1)`` overall.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# Functions here run in Python workers; ship them by value so workers need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _merge(counters: pd.Series, batch: pd.Series, capacity: int) -> pd.Series:
+    merged = counters.add(batch, fill_value=0)
+    if len(merged) > capacity:
+        cut = merged.nlargest(capacity + 1).iloc[-1]
+        merged = merged - cut
+        merged = merged[merged > 0]
+    return merged
+
+
+def partition_summaries(df: DataFrame, col: str, capacity: int) -> DataFrame:
+    """One (value, count) row per surviving counter of each task, plus the task's
+    total under a null value."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            values = batch["v"]
+            seen += len(values)
+            counters = _merge(counters, values.value_counts(), capacity)
+        out = pd.DataFrame({"v": list(counters.index) + [None],
+                            "n": list(counters.astype("int64").values) + [seen]})
+        yield out
+
+    return (df.select(F.col(col).cast("string").alias("v"))
+            .mapInPandas(summarise, "v string, n long"))
+
+
+def heavy_hitters(df: DataFrame, col: str, capacity: int = 2000) -> tuple[DataFrame, DataFrame]:
+    """(estimates, total): summed counter estimates per value, and the row count.
+
+    ``estimates`` has columns (value, est); ``total`` is one row with ``n``.
+    """
+    summaries = partition_summaries(df, col, capacity)
+    estimates = (summaries.where(F.col("v").isNotNull()).groupBy("v")
+                 .agg(F.sum("n").alias("est")))
+    total = summaries.where(F.col("v").isNull()).agg(F.sum("n").alias("n"))
+    return estimates, total
