@@ -380,3 +380,113 @@ def run_approx_site_dwell_quantiles(spark, data_dir):
 
 def run_co_visit_components(spark, data_dir):
     return co_visit_components(cell_events(_lines(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names), written independently of the DataFrame code above; tests compare the
+# two.
+
+CELL_EVENTS_SQL_CTE = r"""
+cell_parts AS (
+  SELECT path, line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f
+  FROM cell_log
+), cell_typed AS (
+  SELECT path, line_no, line, len(f) AS nf, trim(f[1], ' ') AS phone, trim(f[2], ' ') AS ts_text,
+         upper(trim(f[3], ' ')) AS site, trim(f[4], ' ') AS kind
+  FROM cell_parts
+), cell_checked AS (
+  SELECT *, CASE WHEN regexp_full_match(ts_text, '[0-9]{14}')
+                 THEN try_strptime(ts_text, '%Y%m%d%H%M%S') END AS ts,
+         coalesce(nf >= 4 AND regexp_full_match(phone, '[0-9]{11}')
+                  AND regexp_full_match(site, '[0-9A-F]{32}') AND kind IN ('1', '0'), false) AS ok
+  FROM cell_typed
+), cell_events AS (
+  SELECT DISTINCT phone, site, kind, ts FROM cell_checked WHERE ok AND ts IS NOT NULL
+), site_parts AS (
+  SELECT path, line_no, list_transform(string_split(regexp_replace(line, ',+$', ''), ','),
+                                       lambda x: trim(x, ' ')) AS f
+  FROM cell_sites
+), site_rows AS (
+  SELECT upper(f[1]) AS site, CAST(f[2] AS DOUBLE) AS lon, CAST(f[3] AS DOUBLE) AS lat,
+         row_number() OVER (PARTITION BY upper(f[1]) ORDER BY line_no, path) AS pick
+  FROM site_parts
+  WHERE len(f) >= 3 AND regexp_full_match(f[1], '[0-9A-Fa-f]{32}')
+    AND regexp_full_match(f[2], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+    AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+), sites AS (
+  SELECT site, lon, lat FROM site_rows WHERE pick = 1
+), dwell AS (
+  SELECT phone, site, count(*) FILTER (WHERE kind = '1') AS enters,
+         count(*) FILTER (WHERE kind = '0') AS leaves,
+         sum(CASE WHEN kind = '1' THEN -epoch(ts) ELSE epoch(ts) END)::BIGINT AS s
+  FROM cell_events GROUP BY phone, site
+), balanced AS (
+  SELECT phone, site, s AS dwell FROM dwell WHERE enters = leaves
+)"""
+
+PARSE_CELL_LOG_SQL = f"WITH {CELL_EVENTS_SQL_CTE} SELECT phone, site, ts, kind FROM cell_events"
+
+SIGNED_CELL_EVENTS_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}
+SELECT phone, site, kind, ts,
+       CAST(CASE WHEN kind = '1' THEN -epoch(ts) ELSE epoch(ts) END AS BIGINT) AS signed_s
+FROM cell_events"""
+
+SITE_DWELL_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}
+SELECT phone, site, enters, leaves, enters = leaves AS balanced,
+       CASE WHEN enters = leaves THEN s END AS dwell
+FROM dwell"""
+
+TOP_SITES_PER_PHONE_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}, ranked AS (
+  SELECT phone, site, dwell,
+         row_number() OVER (PARTITION BY phone ORDER BY dwell DESC, site) AS rank
+  FROM balanced)
+SELECT phone, site, dwell, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 2"""
+
+DWELL_WITH_COORDS_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}
+SELECT b.phone, b.site, b.dwell, s.lat, s.lon FROM balanced b JOIN sites s USING (site)"""
+
+TOP_SITES_WITH_COORDS_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}, ranked AS (
+  SELECT b.phone, b.site, b.dwell, s.lat, s.lon,
+         row_number() OVER (PARTITION BY b.phone ORDER BY b.dwell DESC, b.site) AS rank
+  FROM balanced b JOIN sites s USING (site))
+SELECT phone, site, dwell, lat, lon, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 2"""
+
+PHONE_SITE_LISTS_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}
+SELECT phone, list_sort(list_distinct(list(site))) AS sites, count(*) AS n_events
+FROM cell_events GROUP BY phone"""
+
+CELL_LOG_REJECTS_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}
+SELECT DISTINCT path, line_no, line FROM cell_checked WHERE NOT (ok AND ts IS NOT NULL)"""
+
+UNLISTED_SITES_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}
+SELECT site, count(*) AS events, count(DISTINCT phone) AS phones
+FROM cell_events WHERE site NOT IN (SELECT site FROM sites) GROUP BY site"""
+
+SITE_HOURLY_PHONES_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}
+SELECT site, date_trunc('hour', ts) AS hour, count(DISTINCT phone) AS phones, count(*) AS events
+FROM cell_events GROUP BY site, date_trunc('hour', ts)"""
+
+FILE_LINE_COUNTS_SQL = """
+SELECT path, count(DISTINCT line_no) AS lines, count(*) AS rows,
+       count(*) - count(DISTINCT line_no) AS copies,
+       count(DISTINCT line_no) FILTER (WHERE line = '') AS empty
+FROM cell_log GROUP BY path"""
+
+CELL_LOG_LATE_LINES_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}, valid_lines AS (
+  SELECT DISTINCT path, line_no, ts FROM cell_checked WHERE ok AND ts IS NOT NULL
+), dated AS (
+  SELECT strptime(regexp_extract(path, '(^|/)([0-9]{{8}})/', 2), '%Y%m%d')::DATE AS day, ts
+  FROM valid_lines WHERE regexp_matches(path, '(^|/)[0-9]{{8}}/')
+)
+SELECT day, count(*) AS lines, count(*) FILTER (WHERE CAST(ts AS DATE) < day) AS late
+FROM dated GROUP BY day"""
+
+SITE_VISITS_PAIRED_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}, ordered AS (
+  SELECT phone, site, kind, ts,
+         lead(kind) OVER w AS next_kind, lead(ts) OVER w AS next_ts
+  FROM cell_events
+  WINDOW w AS (PARTITION BY phone, site ORDER BY ts, CASE WHEN kind = '0' THEN 0 ELSE 1 END))
+SELECT phone, site, ts AS enter_ts, next_ts AS leave_ts,
+       CAST(epoch(next_ts) - epoch(ts) AS BIGINT) AS seconds
+FROM ordered WHERE kind = '1' AND next_kind = '0'"""
