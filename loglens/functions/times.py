@@ -48,10 +48,11 @@ def parse_iso(text: Column) -> Column:
 
 def parse_cn_weekday(text: Column) -> Column:
     """``yyyy年M月d日,星期X,H:m:s`` (UTC) to a timestamp, null if not a real time."""
-    # Once the pattern matches, splitting on the separators gives
-    # [year, month, day, '', weekday, hour, minute, second].
-    pieces = F.split(text, "[年月日,:]", -1)
-    parts = [F.get(pieces, i) for i in (0, 1, 2, 5, 6, 7)]
+    # Once the pattern matches, dropping the weekday (which may itself hold
+    # 日, as in 星期日) and splitting on the separators gives
+    # [year, month, day, '', hour, minute, second].
+    pieces = F.split(F.regexp_replace(text, ",[^,]*,", ","), "[年月日,:]", -1)
+    parts = [F.get(pieces, i) for i in (0, 1, 2, 4, 5, 6)]
     return _from_parts(text, CN_WEEKDAY, parts)
 
 

@@ -23,7 +23,11 @@ from loglens.operators.joins import broadcast_if_small
 from loglens.operators.quarantine import distinct_lines, stage
 from loglens.operators.ranking import top_k, top_k_per_group
 
-RANK_ORDER = (F.desc("hits"), F.asc("url"))
+
+
+def rank_order():
+    """URL ranking order: hits descending, ties by URL ascending."""
+    return [F.desc("hits"), F.asc("url")]
 
 
 def parse_url_lines(lines: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def url_hits(valid_clicks: DataFrame) -> DataFrame:
 
 
 def top_urls_per_host(hits: DataFrame, k: int = 3) -> DataFrame:
-    ranked = top_k_per_group(hits, ["host"], RANK_ORDER, k)
+    ranked = top_k_per_group(hits, ["host"], rank_order(), k)
     return ranked.select("host", "url", "hits", "rank")
 
 
@@ -91,7 +95,7 @@ def top_urls_for_hosts(hits: DataFrame, hosts: Sequence[str] | DataFrame, k: int
 
 
 def top_urls_overall(hits: DataFrame, k: int = 3) -> DataFrame:
-    return top_k(hits.select("url", "hits"), RANK_ORDER, k).select("url", "hits", "rank")
+    return top_k(hits.select("url", "hits"), rank_order(), k).select("url", "hits", "rank")
 
 
 def distinct_hosts(hits: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ def hourly_url_hits(valid_clicks: DataFrame) -> DataFrame:
 
 
 def hourly_top_urls(hourly_hits: DataFrame, k: int = 3) -> DataFrame:
-    ranked = top_k_per_group(hourly_hits, ["hour", "host"], RANK_ORDER, k)
+    ranked = top_k_per_group(hourly_hits, ["hour", "host"], rank_order(), k)
     return ranked.select("hour", "host", "url", "hits", "rank")
 
 
@@ -239,3 +243,65 @@ def run_route_groups(spark, data_dir, out_dir=None, routes=COURSE_ROUTES):
     groups.write.partitionBy("bucket").parquet(f"{out}/by_bucket")
     return (spark.read.schema("host STRING, urls ARRAY<STRING>, bucket INT")
             .parquet(f"{out}/by_bucket").select("bucket", "host", "urls"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables, written independently of the code
+# above; tests compare the two.
+
+CLICKS_SQL_CTE = r"""
+url_parts AS (
+  SELECT path, line_no, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f
+  FROM url_log
+), url_typed AS (
+  SELECT DISTINCT path, line_no, line, len(f) AS nf, f[1] AS ts_text, f[2] AS url,
+         nullif(regexp_extract(f[2],
+           '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^\[/?#:][^/?#:]*)', 1), '') AS host
+  FROM url_parts
+), clicks AS (
+  SELECT path, line_no,
+         CASE WHEN regexp_full_match(ts_text, '[0-9]{14}')
+              THEN try_strptime(ts_text, '%Y%m%d%H%M%S') END AS ts, url, host
+  FROM url_typed WHERE nf >= 2 AND host IS NOT NULL
+), hits AS (
+  SELECT host, url, count(*) AS hits FROM clicks GROUP BY host, url
+)"""
+
+PARSE_URL_LOG_SQL = f"WITH {CLICKS_SQL_CTE} SELECT path, line_no, ts, url, host FROM clicks"
+
+URL_HITS_SQL = f"WITH {CLICKS_SQL_CTE} SELECT host, url, hits FROM hits"
+
+TOP_URLS_PER_HOST_SQL = f"""WITH {CLICKS_SQL_CTE}, ranked AS (
+  SELECT host, url, hits, row_number() OVER (PARTITION BY host ORDER BY hits DESC, url) AS rank
+  FROM hits)
+SELECT host, url, hits, CAST(rank AS INTEGER) FROM ranked WHERE rank <= 3"""
+
+TOP_URLS_FOR_HOSTS_SQL = f"""WITH {CLICKS_SQL_CTE}, ranked AS (
+  SELECT host, url, hits, row_number() OVER (PARTITION BY host ORDER BY hits DESC, url) AS rank
+  FROM hits WHERE host LIKE '%.learnpath.test' OR host = 'none.learnpath.test')
+SELECT host, url, hits, CAST(rank AS INTEGER) FROM ranked WHERE rank <= 3"""
+
+TOP_URLS_OVERALL_SQL = f"""WITH {CLICKS_SQL_CTE}
+SELECT url, hits, CAST(row_number() OVER (ORDER BY hits DESC, url) AS INTEGER) AS rank
+FROM hits ORDER BY hits DESC, url LIMIT 3"""
+
+DISTINCT_HOSTS_SQL = f"""WITH {CLICKS_SQL_CTE}
+SELECT host, count(DISTINCT url) AS urls, count(*) AS hits FROM clicks GROUP BY host"""
+
+HOST_DAILY_HITS_SQL = f"""WITH {CLICKS_SQL_CTE}
+SELECT host, CAST(ts AS DATE) AS day, count(*) AS hits
+FROM clicks WHERE ts IS NOT NULL GROUP BY host, CAST(ts AS DATE)"""
+
+ROUTE_GROUPS_SQL = f"""WITH {CLICKS_SQL_CTE}
+SELECT CAST(CASE WHEN host LIKE '%.learnpath.test' THEN 1
+                 WHEN host LIKE '%.kodeschool.test' THEN 2 ELSE 0 END AS INTEGER) AS bucket,
+       host, list_sort(list_distinct(list(url))) AS urls
+FROM clicks GROUP BY host"""
+
+HOURLY_TOP_URLS_PER_HOST_SQL = f"""WITH {CLICKS_SQL_CTE}, hourly AS (
+  SELECT date_trunc('hour', ts) AS hour, host, url, count(*) AS hits
+  FROM clicks WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hour, host ORDER BY hits DESC, url) AS rank
+  FROM hourly)
+SELECT hour, host, url, hits, CAST(rank AS INTEGER) FROM ranked WHERE rank <= 3"""

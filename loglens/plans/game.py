@@ -275,3 +275,103 @@ def run_dau_by_province(spark, data_dir):
     from loglens.plans.geoip import ip_rules
 
     return dau_by_province(_events(spark, data_dir), ip_rules(_lines(spark, data_dir, "ip_rules")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables, written independently of the code
+# above; tests compare the two.
+
+GAME_SQL_CTE = r"""
+game_parts AS (
+  SELECT DISTINCT path, line_no, line, string_split(line, '|') AS f FROM game_log
+), game_typed AS (
+  SELECT path, line_no, len(f) AS nf, trim(f[1], ' ') AS kind_text, f[2] AS ts_text, f[4] AS user,
+         regexp_extract(f[2], '^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,[^,]*,([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$',
+                        ['y', 'mo', 'd', 'h', 'mi', 's']) AS p
+  FROM game_parts
+), game_events AS (
+  SELECT path, line_no, CAST(CAST(kind_text AS INTEGER) AS VARCHAR) AS kind, user,
+         try_strptime(printf('%s-%s-%s %s:%s:%s', p.y, lpad(p.mo, 2, '0'), lpad(p.d, 2, '0'),
+                             lpad(p.h, 2, '0'), lpad(p.mi, 2, '0'), lpad(p.s, 2, '0')),
+                      '%Y-%m-%d %H:%M:%S') AS ts
+  FROM game_typed
+  WHERE nf >= 4 AND regexp_full_match(kind_text, '[0-9]{1,9}') AND CAST(kind_text AS BIGINT) <= 12
+    AND user <> '' AND p.y <> ''
+), events AS (
+  SELECT *, CAST(ts AS DATE) AS day FROM game_events WHERE ts IS NOT NULL
+), days AS (
+  SELECT DISTINCT day FROM events
+), regs AS (
+  SELECT path, line_no, user, day AS reg_day FROM events WHERE kind = '1'
+), logins AS (
+  SELECT DISTINCT user, day AS login_day FROM events WHERE kind = '2'
+)"""
+
+PARSE_GAME_LOG_SQL = f"WITH {GAME_SQL_CTE} SELECT path, line_no, kind, ts, user FROM events"
+
+GAME_EVENTS_OF_KINDS_SQL = f"""WITH {GAME_SQL_CTE}
+SELECT path, line_no, kind, ts, user FROM events WHERE kind IN ('1', '2')"""
+
+GAME_EVENTS_IN_RANGE_SQL = f"""WITH {GAME_SQL_CTE}
+SELECT path, line_no, user, ts FROM events
+WHERE kind = '2' AND ts >= TIMESTAMP '2025-10-10 00:00:00' AND ts < TIMESTAMP '2025-10-11 00:00:00'"""
+
+GAME_EVENT_DAY_BOUNDS_SQL = f"""WITH {GAME_SQL_CTE}
+SELECT path, line_no, ts, CAST(day - 1 AS TIMESTAMP) AS day_start, CAST(day AS TIMESTAMP) AS day_end
+FROM events"""
+
+DAILY_NEW_USERS_SQL = f"""WITH {GAME_SQL_CTE}
+SELECT day, count(*) FILTER (WHERE kind = '1') AS dnu FROM events GROUP BY day"""
+
+DAILY_ACTIVE_USERS_SQL = f"""WITH {GAME_SQL_CTE}
+SELECT day, count(DISTINCT user) FILTER (WHERE kind IN ('1', '2')) AS dau FROM events GROUP BY day"""
+
+RETAINED_COHORT_ROWS_SQL = f"""WITH {GAME_SQL_CTE}
+SELECT r.reg_day + 1 AS day, r.path, r.line_no, r.user FROM regs r
+WHERE EXISTS (SELECT 1 FROM logins l WHERE l.user = r.user AND l.login_day = r.reg_day + 1)"""
+
+NEXT_DAY_RETENTION_SQL = f"""WITH {GAME_SQL_CTE}, cohort AS (
+  SELECT r.reg_day + 1 AS day, count(*) AS cohort,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM logins l
+                                        WHERE l.user = r.user AND l.login_day = r.reg_day + 1)) AS retained
+  FROM regs r GROUP BY 1)
+SELECT d.day, coalesce(c.cohort, 0) AS cohort, coalesce(c.retained, 0) AS retained,
+       CASE WHEN coalesce(c.cohort, 0) > 0 THEN c.retained / c.cohort END AS rate
+FROM days d LEFT JOIN cohort c USING (day)"""
+
+GAME_DAILY_KPIS_SQL = f"""WITH {GAME_SQL_CTE}, cohort AS (
+  SELECT r.reg_day + 1 AS day, count(*) AS cohort,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM logins l
+                                        WHERE l.user = r.user AND l.login_day = r.reg_day + 1)) AS retained
+  FROM regs r GROUP BY 1
+), base AS (
+  SELECT day, count(*) FILTER (WHERE kind = '1') AS dnu,
+         count(DISTINCT user) FILTER (WHERE kind IN ('1', '2')) AS dau
+  FROM events GROUP BY day)
+SELECT b.day, b.dnu, b.dau, coalesce(c.cohort, 0) AS cohort, coalesce(c.retained, 0) AS retained,
+       CASE WHEN coalesce(c.cohort, 0) > 0 THEN c.retained / c.cohort END AS rate
+FROM base b LEFT JOIN cohort c USING (day)"""
+
+RETENTION_CURVE_SQL = f"""WITH {GAME_SQL_CTE}, ns AS (SELECT range AS n FROM range(1, 8))
+SELECT r.reg_day AS cohort_day, CAST(ns.n AS INTEGER) AS n, count(*) AS cohort,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM logins l
+                                      WHERE l.user = r.user AND l.login_day = r.reg_day + CAST(ns.n AS INTEGER))) AS retained,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM logins l
+                                      WHERE l.user = r.user AND l.login_day = r.reg_day + CAST(ns.n AS INTEGER))) / count(*) AS rate
+FROM regs r, ns
+WHERE r.reg_day + CAST(ns.n AS INTEGER) <= (SELECT max(day) FROM days)
+GROUP BY 1, 2"""
+
+GAME_SESSIONS_SQL = f"""WITH {GAME_SQL_CTE}, moves AS (
+  SELECT user, kind, ts, lead(kind) OVER w AS next_kind, lead(ts) OVER w AS next_ts
+  FROM events WHERE kind IN ('2', '3')
+  WINDOW w AS (PARTITION BY user ORDER BY ts, path, line_no))
+SELECT user, ts AS login_ts, next_ts AS logout_ts, CAST(epoch(next_ts) - epoch(ts) AS BIGINT) AS seconds
+FROM moves WHERE kind = '2' AND next_kind = '3'"""
+
+USER_LAST_LOGIN_SQL = f"""WITH {GAME_SQL_CTE}
+SELECT user, count(*) AS logins, min(ts) AS first_login, max(ts) AS last_login
+FROM events WHERE kind = '2' GROUP BY user"""
+
+STREAM_DAILY_ACTIVE_USERS_SQL = f"""WITH {GAME_SQL_CTE}
+SELECT day, count(DISTINCT user) AS dau FROM events WHERE kind IN ('1', '2') GROUP BY day"""

@@ -215,3 +215,63 @@ def run_approx_distinct_ips_per_province(spark, data_dir):
 
 def run_ip_range_gaps(spark, data_dir):
     return range_gaps(ip_rules(_lines(spark, data_dir, "ip_rules")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables, written independently of the code
+# above; tests compare the two.
+
+GEO_SQL_CTE = r"""
+rule_parts AS (
+  SELECT path, line_no, line, string_split(line, '|') AS f FROM ip_rules
+), rules AS (
+  SELECT CAST(f[3] AS BIGINT) AS ip_start, CAST(f[4] AS BIGINT) AS ip_end,
+         nullif(trim(f[7], ' '), '') AS province
+  FROM rule_parts
+  WHERE len(f) >= 7 AND regexp_full_match(f[3], '[0-9]{1,10}') AND regexp_full_match(f[4], '[0-9]{1,10}')
+    AND CAST(f[3] AS BIGINT) <= 4294967295 AND CAST(f[4] AS BIGINT) <= 4294967295
+    AND CAST(f[3] AS BIGINT) <= CAST(f[4] AS BIGINT)
+), access_parts AS (
+  SELECT DISTINCT path, line_no, line FROM access_log
+), access_typed AS (
+  SELECT path, line_no, string_split(line, '|') AS f, trim(string_split(line, '|')[2], ' ') AS ip
+  FROM access_parts
+), access_ok AS (
+  SELECT path, line_no, f, ip,
+         CAST(string_split(ip, '.')[1] AS BIGINT) AS a, CAST(string_split(ip, '.')[2] AS BIGINT) AS b,
+         CAST(string_split(ip, '.')[3] AS BIGINT) AS c, CAST(string_split(ip, '.')[4] AS BIGINT) AS d
+  FROM access_typed
+  WHERE len(f) >= 2 AND regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+), requests AS (
+  SELECT path, line_no,
+         CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S') END AS ts,
+         ip, a * 16777216 + b * 65536 + c * 256 + d AS ip_num
+  FROM access_ok WHERE a <= 255 AND b <= 255 AND c <= 255 AND d <= 255
+), located AS (
+  SELECT r.path, r.line_no, r.ts, r.ip_num, g.province
+  FROM requests r LEFT JOIN rules g ON r.ip_num BETWEEN g.ip_start AND g.ip_end
+)"""
+
+PARSE_IP_RULES_SQL = f"WITH {GEO_SQL_CTE} SELECT ip_start, ip_end, province FROM rules"
+
+PARSE_ACCESS_LOG_SQL = f"WITH {GEO_SQL_CTE} SELECT path, line_no, ts, ip, ip_num FROM requests"
+
+ACCESS_WITH_PROVINCE_SQL = f"WITH {GEO_SQL_CTE} SELECT path, line_no, ip_num, province FROM located"
+
+PROVINCE_HITS_SQL = f"""WITH {GEO_SQL_CTE}
+SELECT province, count(*) AS hits FROM located GROUP BY province"""
+
+PROVINCE_DAILY_HITS_SQL = f"""WITH {GEO_SQL_CTE}
+SELECT CAST(ts AS DATE) AS day, province, count(*) AS hits
+FROM located WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+IP_RANGE_GAPS_SQL = f"""WITH {GEO_SQL_CTE}, bounds AS (
+  SELECT ip_start, ip_end, lead(ip_start) OVER (ORDER BY ip_start) AS next_start FROM rules
+), gaps AS (
+  SELECT ip_end + 1 AS gap_start, coalesce(next_start - 1, 4294967295) AS gap_end FROM bounds
+  UNION ALL
+  SELECT 0, coalesce(min(ip_start) - 1, 4294967295) FROM rules
+)
+SELECT gap_start, gap_end, gap_end - gap_start + 1 AS size FROM gaps
+WHERE gap_start <= gap_end AND gap_start <= 4294967295 AND gap_end >= 0"""

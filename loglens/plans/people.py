@@ -92,3 +92,29 @@ def run_person_rejects(spark, data_dir):
 
 def run_person_preview(spark, data_dir):
     return preview(people(_lines(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw table, written independently of the code
+# above; tests compare the two.
+
+PERSON_SQL_CTE = r"""
+person_parts AS (
+  SELECT DISTINCT path, line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f
+  FROM person_lines
+), person_checked AS (
+  SELECT path, line_no, line, f,
+         len(f) = 3 AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+         AND regexp_full_match(trim(f[3], ' '), '-?[0-9]+') AND TRY_CAST(trim(f[3], ' ') AS INTEGER) IS NOT NULL AS ok
+  FROM person_parts
+), people AS (
+  SELECT CAST(f[1] AS BIGINT) AS id, regexp_replace(f[2], '^[ \t]+|[ \t]+$', '', 'g') AS name,
+         CAST(trim(f[3], ' ') AS INTEGER) AS age
+  FROM person_checked WHERE ok
+)"""
+
+PERSON_TO_JSON_SQL = f"WITH {PERSON_SQL_CTE} SELECT id, name, age FROM people"
+
+PERSON_REJECTS_SQL = f"WITH {PERSON_SQL_CTE} SELECT path, line_no, line FROM person_checked WHERE NOT coalesce(ok, false)"
+
+PERSON_PREVIEW_SQL = f"WITH {PERSON_SQL_CTE} SELECT id, name, age FROM people ORDER BY id, name, age LIMIT 20"

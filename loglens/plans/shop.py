@@ -35,3 +35,8 @@ def run_price_docs_to_kv(spark, data_dir, price=DEFAULT_PRICE, client_factory=No
         client_factory = SqliteFactory(os.path.join(out, "kv.sqlite"))
     write_key_value(matches, "doc_id", "title", client_factory)
     return matches
+
+
+# Reference statement for DuckDB over the stored index; tests compare it with
+# the DataFrame above.
+PRICE_DOCS_SQL = "SELECT doc_id, title FROM shop_docs WHERE price = 35.99"

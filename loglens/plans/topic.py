@@ -155,3 +155,64 @@ def run_topic_offset_audit(spark, data_dir):
 
 def run_item_bursts_batch(spark, data_dir):
     return bursts(window_stats(parse_item_uses(_rows(spark, data_dir))))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw table, written independently of the code
+# above; tests compare the two.
+
+TOPIC_SQL_CTE = r"""
+recs AS (
+  SELECT DISTINCT ON (topic, kafka_partition, "offset") topic, kafka_partition, "offset", value, received
+  FROM game_topic
+), split AS (
+  SELECT topic, kafka_partition, "offset", received,
+         string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f
+  FROM recs WHERE value IS NOT NULL
+), uses AS (
+  SELECT topic, kafka_partition, "offset", f[8] AS user, f[9] AS item,
+         try_strptime(f[13], '%Y-%m-%d %H:%M:%S') AS ts
+  FROM split
+  WHERE len(f) = 13 AND f[4] = '11'
+    AND regexp_full_match(f[13], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(f[13], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+)"""
+
+PARSE_ITEM_USES_SQL = f"""WITH {TOPIC_SQL_CTE}
+SELECT topic, kafka_partition, "offset", user, ts FROM uses WHERE item = '强效太阳水'"""
+
+ITEM_DAILY_USES_SQL = f"""WITH {TOPIC_SQL_CTE}
+SELECT CAST(ts AS DATE) AS day, item, count(*) AS uses, count(DISTINCT user) AS users
+FROM uses GROUP BY 1, 2"""
+
+TOPIC_OFFSET_AUDIT_SQL = """
+SELECT topic, kafka_partition, count(DISTINCT "offset") AS records,
+       count(*) - count(DISTINCT "offset") AS redelivered, min("offset") AS min_offset,
+       max("offset") AS max_offset, count(DISTINCT "offset") FILTER (WHERE value IS NULL) AS tombstones,
+       max(received) AS max_received
+FROM game_topic GROUP BY topic, kafka_partition"""
+
+TOPIC_LATENESS_SQL = r"""WITH recs AS (
+  SELECT DISTINCT ON (topic, kafka_partition, "offset") value, received FROM game_topic
+  WHERE value IS NOT NULL
+), timed AS (
+  SELECT received, string_split(value, chr(9))[13] AS t FROM recs
+), ok AS (
+  SELECT received, try_strptime(t, '%Y-%m-%d %H:%M:%S') AS ts FROM timed
+  WHERE regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+)
+SELECT date_trunc('hour', ts) AS hour, count(*) AS records,
+       count(*) FILTER (WHERE epoch_us(received) - epoch_us(ts) > 60000000) AS late,
+       CAST(floor(max(epoch_us(received) - epoch_us(ts)) / 1000000) AS BIGINT) AS max_delay_s
+FROM ok WHERE ts IS NOT NULL GROUP BY 1"""
+
+ITEM_BURSTS_SQL = f"""WITH {TOPIC_SQL_CTE}, watched AS (
+  SELECT user, ts FROM uses WHERE item = '强效太阳水'
+), placed AS (
+  SELECT user, ts, to_timestamp(floor(epoch(ts) / 15) * 15 - k * 15) AS window_start
+  FROM watched, (SELECT range AS k FROM range(0, 2))
+), stats AS (
+  SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, user, count(*) AS n,
+         CAST(trunc((epoch_ms(max(ts)) - epoch_ms(min(ts))) / count(*)) AS BIGINT) AS gap_ms
+  FROM placed GROUP BY 1, 2, 3)
+SELECT window_start::TIMESTAMP, window_end::TIMESTAMP, user, n, gap_ms FROM stats WHERE n > 3 AND gap_ms < 1000"""
