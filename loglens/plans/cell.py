@@ -33,21 +33,26 @@ def parse_cell_lines(lines: DataFrame) -> DataFrame:
 
     Fields are trimmed of spaces; phone is 11 digits, ts a real
     ``yyyyMMddHHmmss`` time, site 32 hex digits (upper-cased) and kind ``1`` or
-    ``0``.  Fields after the fourth are ignored.
+    ``0``.  Fields after the fourth are ignored.  The four fields must be
+    non-empty, so trailing empty fields never change validity and the line is
+    split as is.  The split array is its own projection so that it is computed
+    once per line, not once per use.
     """
-    f = split_fields(F.col("line"), ",")
-    phone = trim_spaces(field(f, 0))
-    ts_text = trim_spaces(field(f, 1))
-    site = trim_spaces(field(f, 2))
-    kind = trim_spaces(field(f, 3))
-    ts = parse_packed(ts_text)
-    valid = (F.coalesce(
-        (F.size(f) >= 4) & phone.rlike(r"^[0-9]{11}\z") & site.rlike(r"^[0-9A-Fa-f]{32}\z")
-        & kind.isin(ENTER, LEAVE), F.lit(False)) & ts.isNotNull())
-    return lines.select(
-        "path", "line_no", "line",
-        phone.alias("phone"), F.upper(site).alias("site"), ts.alias("ts"), kind.alias("kind"),
-        valid.alias("valid"))
+    split = lines.select("path", "line_no", "line",
+                         split_fields(F.col("line"), ",", drop_trailing_empty=False).alias("_f"))
+    f = F.col("_f")
+    fields = split.select(
+        "path", "line_no", "line", (F.size(f) >= 4).alias("_n"),
+        trim_spaces(field(f, 0)).alias("phone"), trim_spaces(field(f, 1)).alias("_ts"),
+        trim_spaces(field(f, 2)).alias("_site"), trim_spaces(field(f, 3)).alias("kind"))
+    typed = fields.select(
+        "path", "line_no", "line", "phone", F.upper("_site").alias("site"),
+        parse_packed(F.col("_ts")).alias("ts"), "kind",
+        F.coalesce(F.col("_n") & F.col("phone").rlike(r"^[0-9]{11}\z")
+                   & F.col("_site").rlike(r"^[0-9A-Fa-f]{32}\z")
+                   & F.col("kind").isin(ENTER, LEAVE), F.lit(False)).alias("_shape"))
+    return typed.select("path", "line_no", "line", "phone", "site", "ts", "kind",
+                        (F.col("_shape") & F.col("ts").isNotNull()).alias("valid"))
 
 
 def events_from_parsed(parsed: DataFrame) -> DataFrame:

@@ -32,12 +32,15 @@ def rank_order():
 
 def parse_url_lines(lines: DataFrame) -> DataFrame:
     """Every line with ts, url, host and a ``valid`` flag (URL has a host)."""
-    f = split_fields(F.col("line"), "\t")
-    url = field(f, 1)
-    host = url_host(url)
-    valid = F.coalesce((F.size(f) >= 2) & host.isNotNull(), F.lit(False))
-    return lines.select("path", "line_no", "line", parse_packed(field(f, 0)).alias("ts"),
-                        url.alias("url"), host.alias("host"), valid.alias("valid"))
+    # The URL must be non-empty to have a host, so trailing empty fields never
+    # change validity and the line is split as is, once.
+    split = lines.select("path", "line_no", "line",
+                         split_fields(F.col("line"), "\t", drop_trailing_empty=False).alias("_f"))
+    fields = split.select("path", "line_no", "line", field(F.col("_f"), 0).alias("_ts"),
+                          F.when(F.size("_f") >= 2, field(F.col("_f"), 1)).alias("url"))
+    typed = fields.select("path", "line_no", "line", parse_packed(F.col("_ts")).alias("ts"), "url",
+                          url_host(F.col("url")).alias("host"))
+    return typed.withColumn("valid", F.col("host").isNotNull())
 
 
 def clicks(lines: DataFrame) -> DataFrame:
@@ -60,9 +63,10 @@ def parse_url_log_staged(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Dat
 
 def _candidate_urls(lines: DataFrame) -> DataFrame:
     """(path, line_no, ts, url) of lines with a URL field, one per stored line."""
-    f = split_fields(F.col("line"), "\t")
-    return (lines.select("path", "line_no", F.when(F.size(f) >= 2, field(f, 1)).alias("url"),
-                         field(f, 0).alias("ts_text"))
+    split = lines.select("path", "line_no",
+                         split_fields(F.col("line"), "\t", drop_trailing_empty=False).alias("_f"))
+    return (split.select("path", "line_no", F.when(F.size("_f") >= 2, field(F.col("_f"), 1)).alias("url"),
+                         field(F.col("_f"), 0).alias("ts_text"))
             .where(F.col("url").isNotNull()).dropDuplicates(["path", "line_no"]))
 
 

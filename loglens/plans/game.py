@@ -29,16 +29,19 @@ UPGRADE = "4"
 
 
 def parse_game_lines(lines: DataFrame) -> DataFrame:
-    f = split_fields(F.col("line"), "|", drop_trailing_empty=False)
-    kind_text = trim_spaces(field(f, 0))
-    kind_num = F.when(kind_text.rlike(r"^[0-9]{1,9}\z"), kind_text.try_cast("int"))
-    user = field(f, 3)
-    ts = parse_cn_weekday(field(f, 1))
-    valid = F.coalesce((F.size(f) >= 4) & (kind_num <= 12) & ts.isNotNull() & (user != ""),
-                       F.lit(False))
-    return lines.select("path", "line_no", "line", kind_num.cast("string").alias("kind"),
-                        ts.alias("ts"), user.alias("user"), field(f, 2).alias("ip_text"),
-                        valid.alias("valid"))
+    split = lines.select("path", "line_no", "line",
+                         split_fields(F.col("line"), "|", drop_trailing_empty=False).alias("_f"))
+    f = F.col("_f")
+    fields = split.select("path", "line_no", "line", (F.size(f) >= 4).alias("_n"),
+                          trim_spaces(field(f, 0)).alias("_kind"), field(f, 1).alias("_ts"),
+                          field(f, 2).alias("ip_text"), field(f, 3).alias("user"))
+    kind_num = F.when(F.col("_kind").rlike(r"^[0-9]{1,9}\z"), F.col("_kind").try_cast("int"))
+    typed = fields.select("path", "line_no", "line", "_n", kind_num.alias("_k"),
+                          parse_cn_weekday(F.col("_ts")).alias("ts"), "user", "ip_text")
+    valid = F.coalesce(F.col("_n") & (F.col("_k") <= 12) & F.col("ts").isNotNull()
+                       & (F.col("user") != ""), F.lit(False))
+    return typed.select("path", "line_no", "line", F.col("_k").cast("string").alias("kind"),
+                        "ts", "user", "ip_text", valid.alias("valid"))
 
 
 def game_events(lines: DataFrame) -> DataFrame:

@@ -89,12 +89,13 @@ def range_gaps(ranges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- access log
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
-    f = split_fields(F.col("line"), "|", drop_trailing_empty=False)
-    ip = trim_spaces(field(f, 1))
-    ip_num = ipv4_number(ip)
-    valid = F.coalesce((F.size(f) >= 2) & ip_num.isNotNull(), F.lit(False))
-    return lines.select("path", "line_no", "line", parse_iso(field(f, 0)).alias("ts"),
-                        ip.alias("ip"), ip_num.alias("ip_num"), valid.alias("valid"))
+    split = lines.select("path", "line_no", "line",
+                         split_fields(F.col("line"), "|", drop_trailing_empty=False).alias("_f"))
+    fields = split.select("path", "line_no", "line", field(F.col("_f"), 0).alias("_ts"),
+                          F.when(F.size("_f") >= 2, trim_spaces(field(F.col("_f"), 1))).alias("ip"))
+    typed = fields.select("path", "line_no", "line", parse_iso(F.col("_ts")).alias("ts"), "ip",
+                          ipv4_number(F.col("ip")).alias("ip_num"))
+    return typed.withColumn("valid", F.col("ip_num").isNotNull())
 
 
 def access_requests(lines: DataFrame) -> DataFrame:

@@ -43,14 +43,15 @@ def item_uses_of(recs: DataFrame, kind: str = ITEM_USE, item: str | None = WATCH
 
     Returns topic, kafka_partition, offset, user, item, ts.
     """
-    f = split_value(F.col("value"))
-    ts = parse_iso(field(f, 12))
-    cond = (F.col("value").isNotNull() & (F.size(f) == 13) & (field(f, 3) == kind)
-            & ts.isNotNull())
+    split = (recs.where(F.col("value").isNotNull())
+             .select(*RECORD_KEY, split_value(F.col("value")).alias("_f")))
+    f = F.col("_f")
+    shaped = split.where((F.size(f) == 13) & (field(f, 3) == kind))
     if item is not None:
-        cond = cond & (field(f, 8) == item)
-    return recs.where(cond).select(*RECORD_KEY, field(f, 7).alias("user"),
-                                   field(f, 8).alias("item"), ts.alias("ts"))
+        shaped = shaped.where(field(f, 8) == item)
+    uses = shaped.select(*RECORD_KEY, field(f, 7).alias("user"), field(f, 8).alias("item"),
+                         parse_iso(field(f, 12)).alias("ts"))
+    return uses.where(F.col("ts").isNotNull())
 
 
 def parse_item_uses(topic_rows: DataFrame) -> DataFrame:
@@ -67,10 +68,10 @@ def item_daily_uses(topic_rows: DataFrame) -> DataFrame:
 
 def topic_lateness(topic_rows: DataFrame, late_after_s: int = 60) -> DataFrame:
     """Per event hour: records, late ones (over ``late_after_s``) and the largest delay."""
-    f = split_value(F.col("value"))
-    ts = parse_iso(field(f, 12))
-    timed = (records(topic_rows).where(F.col("value").isNotNull())
-             .select(ts.alias("ts"), "received").where(F.col("ts").isNotNull()))
+    values = (records(topic_rows).where(F.col("value").isNotNull())
+              .select(F.get(F.split("value", "\t", -1), 12).alias("_t"), "received"))
+    timed = (values.select(parse_iso(F.col("_t")).alias("ts"), "received")
+             .where(F.col("ts").isNotNull()))
     delay_us = F.unix_micros("received") - F.unix_micros("ts")
     return (timed.groupBy(utc_hour(F.col("ts")).alias("hour")).agg(
         F.count("*").alias("records"),
