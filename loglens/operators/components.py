@@ -11,8 +11,8 @@ node-group incidence table, which has one row per membership:
    the remaining distance to the component minimum.
 
 Labels only decrease, so the loop stops when a round changes nothing.  Every
-round is checkpointed to the shared folder to keep the lineage short, so a lost
-executor never replays earlier rounds.
+round is written to the shared folder and read back, which keeps the lineage
+short, so a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -21,32 +21,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.joins import broadcast_if_small
-from loglens.session import ensure_checkpoint_dir
+from loglens.session import materialize
 
 
 def connected_components(memberships: DataFrame, node: str, group: str,
                          max_rounds: int = 100) -> DataFrame:
     """Rows (node, component, size); component is the smallest node of its component."""
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = (memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
-             .dropDuplicates(["n", "g"]).checkpoint())
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    edges = materialize(memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
+                        .dropDuplicates(["n", "g"]), "components-edges")
+    labels = edges.select("n").distinct().withColumn("label", F.col("n"))
 
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         group_min = (edges.join(labels, "n").groupBy("g")
                      .agg(F.min("label").alias("glabel")))
         node_min = (edges.join(group_min, "g").groupBy("n")
                     .agg(F.min("glabel").alias("label")))
         hop = node_min.alias("a").join(
             node_min.alias("b"), F.col("a.label") == F.col("b.n"), "left")
-        updated = hop.select(
+        jumped = hop.select(
             F.col("a.n").alias("n"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        updated = updated.checkpoint()
-        changed = (updated.alias("u").join(labels.alias("o"), "n")
-                   .where(F.col("u.label") != F.col("o.label")).limit(1).count())
-        labels = updated
+        # Carry a change flag into the saved round so the convergence test is a
+        # scan of it, not another join.
+        updated = materialize(
+            jumped.join(labels.withColumnRenamed("label", "old"), "n")
+            .select("n", "label", (F.col("label") != F.col("old")).alias("changed")),
+            f"components-round-{round_no}")
+        changed = updated.where("changed").limit(1).count()
+        labels = updated.select("n", "label")
         if changed == 0:
             break
     else:

@@ -72,3 +72,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, computes ``df`` once (an uncached
+    checkpoint computes it twice), and the written table survives the loss of
+    any executor.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
