@@ -387,7 +387,7 @@ def run_co_visit_components(spark, data_dir):
     return co_visit_components(cell_events(_lines(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL cross-check
 # DuckDB statements over the raw tables (registered as views under their
 # names), written independently of the DataFrame code above; tests compare the
 # two.

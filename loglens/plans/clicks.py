@@ -249,7 +249,7 @@ def run_route_groups(spark, data_dir, out_dir=None, routes=COURSE_ROUTES):
             .parquet(f"{out}/by_bucket").select("bucket", "host", "urls"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL cross-check
 # DuckDB statements over the raw tables, written independently of the code
 # above; tests compare the two.
 

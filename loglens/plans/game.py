@@ -280,7 +280,7 @@ def run_dau_by_province(spark, data_dir):
     return dau_by_province(_events(spark, data_dir), ip_rules(_lines(spark, data_dir, "ip_rules")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL cross-check
 # DuckDB statements over the raw tables, written independently of the code
 # above; tests compare the two.
 

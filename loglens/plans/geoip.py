@@ -218,7 +218,7 @@ def run_ip_range_gaps(spark, data_dir):
     return range_gaps(ip_rules(_lines(spark, data_dir, "ip_rules")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL cross-check
 # DuckDB statements over the raw tables, written independently of the code
 # above; tests compare the two.
 

@@ -94,7 +94,7 @@ def run_person_preview(spark, data_dir):
     return preview(people(_lines(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL cross-check
 # DuckDB statements over the raw table, written independently of the code
 # above; tests compare the two.
 

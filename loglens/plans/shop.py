@@ -37,6 +37,6 @@ def run_price_docs_to_kv(spark, data_dir, price=DEFAULT_PRICE, client_factory=No
     return matches
 
 
-# Reference statement for DuckDB over the stored index; tests compare it with
+# SQL statement for DuckDB over the stored index; tests compare it with
 # the DataFrame above.
 PRICE_DOCS_SQL = "SELECT doc_id, title FROM shop_docs WHERE price = 35.99"

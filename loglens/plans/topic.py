@@ -158,7 +158,7 @@ def run_item_bursts_batch(spark, data_dir):
     return bursts(window_stats(parse_item_uses(_rows(spark, data_dir))))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL cross-check
 # DuckDB statements over the raw table, written independently of the code
 # above; tests compare the two.
 
