@@ -66,10 +66,16 @@ def events_of_kinds(events: DataFrame, kinds: Iterable[str]) -> DataFrame:
     return chosen.select("path", "line_no", "kind", "ts", "user")
 
 
-def events_in_range(events: DataFrame, kind: str, start, end) -> DataFrame:
-    """Events of one kind with ``start <= ts < end`` (half-open)."""
-    start_ts = F.lit(start).cast("timestamp")
-    end_ts = F.lit(end).cast("timestamp")
+def events_in_range(events: DataFrame, kind: str, start: str, end: str) -> DataFrame:
+    """Events of one kind with ``start <= ts < end`` (half-open).
+
+    Bounds are ``yyyy-MM-dd HH:mm:ss`` UTC wall-clock times, read the same way
+    whatever the session time zone.
+    """
+    from loglens.functions.times import parse_iso
+
+    start_ts = parse_iso(F.lit(start))
+    end_ts = parse_iso(F.lit(end))
     return (events.where((F.col("kind") == kind) & (F.col("ts") >= start_ts)
                          & (F.col("ts") < end_ts))
             .select("path", "line_no", "user", "ts"))

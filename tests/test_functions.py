@@ -23,6 +23,7 @@ def test_tokens(spark):
 
 
 def test_url_hosts(spark):
+    # Hosts and addresses here are made up for the test.
     assert one(spark, url_host, "http://A.Ex.com:80/x") == "A.Ex.com"
     assert one(spark, url_host, "http://a_b.ex.com/x") == "a_b.ex.com"
     assert one(spark, url_host, "http://a.ex.com/x y") == "a.ex.com"
@@ -34,6 +35,7 @@ def test_url_hosts(spark):
 
 
 def test_ipv4_numbers(spark):
+    # Addresses here are made up for the test.
     assert one(spark, ipv4_number, "123.197.64.48") == 2076524592
     assert one(spark, ipv4_number, "0.0.0.0") == 0
     assert one(spark, ipv4_number, "255.255.255.255") == 4294967295
