@@ -186,11 +186,15 @@ def game_sessions(events: DataFrame) -> DataFrame:
         (F.unix_seconds(F.col("next.ts")) - F.unix_seconds(F.col("ts"))).alias("seconds"))
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of daily active users (fixed memory per day)."""
+def approx_daily_active_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of daily active users (a fixed-size sketch per day).
+
+    DataSketches HLL: about 0.8% standard error at the default size, exact
+    coupon lists for small days, and sketches that merge across tasks.
+    """
     active = _dated(events).where(F.col("kind").isin(REGISTER, LOGIN))
     return active.groupBy("day").agg(
-        F.approx_count_distinct("user", rsd).cast("double").alias("dau_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)).cast("double").alias("dau_est"))
 
 
 def dau_by_province(events: DataFrame, rules: DataFrame) -> DataFrame:

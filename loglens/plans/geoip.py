@@ -132,10 +132,16 @@ def province_daily_hits(located: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("hits")))
 
 
-def approx_distinct_ips(located: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct addresses per province (about 1% error)."""
+def approx_distinct_ips(located: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct addresses per province.
+
+    A DataSketches HLL sketch of ``2**lg_k`` buckets per province (about 0.8%
+    standard error at the default); small counts are kept as exact coupon
+    lists, so they do not suffer bucket collisions.  Sketches merge across
+    tasks, so memory per province stays bounded.
+    """
     return located.groupBy("province").agg(
-        F.approx_count_distinct("ip_num", rsd).cast("double").alias("ips_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip_num", lg_k)).cast("double").alias("ips_est"))
 
 
 # ---------------------------------------------------------------- jobs
