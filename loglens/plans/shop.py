@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 DEFAULT_PRICE = 35.99
 
 
+def documents_where(docs: DataFrame, field: str, value, columns=("doc_id", "title")) -> DataFrame:
+    """Documents whose ``field`` equals ``value`` exactly (a term filter on the index)."""
+    return docs.where(F.col(field) == F.lit(value)).select(*columns)
+
+
 def docs_with_price(docs: DataFrame, price: float = DEFAULT_PRICE) -> DataFrame:
-    return docs.where(F.col("price") == F.lit(price)).select("doc_id", "title")
+    return documents_where(docs, "price", price)
 
 
 def run_price_docs_to_kv(spark, data_dir, price=DEFAULT_PRICE, client_factory=None, out_dir=None):

@@ -47,3 +47,12 @@ def stored_topic_stream(spark: SparkSession, data_dir: str, topics: Sequence[str
     """Replay stored topic records as a stream, optionally limited to ``topics``."""
     df = read_stream(spark, data_dir, "game_topic", max_files_per_trigger)
     return df.where(F.col("topic").isin(list(topics))) if topics else df
+
+
+def socket_lines_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a TCP server, as ``value``.
+
+    The socket source cannot replay after a failure, so it suits trials only;
+    production streams read files or Kafka, which resume from checkpoints.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
