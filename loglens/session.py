@@ -61,14 +61,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the shared folder."""
-    folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
-    return folder
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")

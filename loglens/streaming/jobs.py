@@ -52,10 +52,6 @@ def _run(df, mode, sink, out, trigger):
     return query
 
 
-def _schema(df: DataFrame) -> StructType:
-    return df.schema
-
-
 def _stream(spark, data_dir, table, max_files_per_trigger=None):
     from loglens.sources.tables import read_stream
     return read_stream(spark, data_dir, table, max_files_per_trigger)
@@ -76,10 +72,7 @@ def run_stream_province_hits(spark, data_dir, out_dir=None, trigger=None):
     counts = with_province(requests, rules).groupBy("province").agg(F.count("*").alias("hits"))
     sink = UpsertLog(f"{out}/output", ["province"])
     _run(counts, "update", sink, out, trigger)
-    return sink.read(spark, StructType.fromJson(
-        {"type": "struct", "fields": [
-            {"name": "province", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "hits", "type": "long", "nullable": False, "metadata": {}}]}))
+    return sink.read(spark, StructType.fromDDL("province STRING, hits BIGINT"))
 
 
 # ---------------------------------------------------------------- game log
@@ -147,15 +140,13 @@ def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None):
 
 def run_hourly_top_urls_per_host(spark, data_dir, out_dir=None, trigger=None, k=3):
     """Hits per (hour, url) kept in state; the top k per (hour, host) ranked on read."""
-    from loglens.functions.times import utc_hour
-    from loglens.plans.clicks import hourly_top_urls, parse_url_lines
+    from loglens.plans.clicks import hourly_top_urls, hourly_url_hits, parse_url_lines
 
     out = _out(spark, out_dir, "hourly_top_urls_per_host")
     clicks = (parse_url_lines(_stream(spark, data_dir, "url_log"))
               .where(F.col("valid") & F.col("ts").isNotNull())
               .select("path", "line_no", "ts", "url", "host").dropDuplicates(["path", "line_no"]))
-    hits = (clicks.groupBy(utc_hour(F.col("ts")).alias("hour"), "host", "url")
-            .agg(F.count("*").alias("hits")))
+    hits = hourly_url_hits(clicks)
     sink = UpsertLog(f"{out}/output", ["hour", "host", "url"])
     _run(hits, "update", sink, out, trigger)
     latest = sink.read(spark, StructType.fromDDL(

@@ -23,13 +23,15 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="loglens-tests-")
     session = build_session("local[4]", "loglens-tests", {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    # Use the shared folder the session names; only an unset one gets a scratch folder.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set("spark.checkpoint.dir",
+                         os.path.join(tempfile.mkdtemp(prefix="loglens-tests-"), "checkpoints"))
     yield session
     session.stop()
 
