@@ -20,6 +20,8 @@ from loglens.functions.fields import field, split_fields
 from loglens.functions.times import floor_div, parse_iso, utc_day, utc_hour
 
 RECORD_KEY = ["topic", "kafka_partition", "offset"]
+# Topics the game servers publish their event log to.
+GAME_TOPICS = ("gamelog", "gamelog-s2")
 ITEM_USE = "11"
 # The watched item: a strong healing potion ("strong sun water").
 WATCHED_ITEM = "强效太阳水"

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loglens.plans.topic import GAME_TOPICS
 from loglens.streaming.sinks import BatchLog, Snapshots, UpsertLog
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -224,7 +225,7 @@ def _topic_records(spark, data_dir, topics, source=None, max_files_per_trigger=N
     return rows.dropDuplicates(["topic", "kafka_partition", "offset"])
 
 
-def run_topic_running_word_count(spark, data_dir, topics: Sequence[str] | None = None,
+def run_topic_running_word_count(spark, data_dir, topics: Sequence[str] | None = GAME_TOPICS,
                                  out_dir=None, trigger=None, source=None):
     """Cumulative word counts over record values of several topics."""
     from loglens.plans.agent import word_count
@@ -236,7 +237,7 @@ def run_topic_running_word_count(spark, data_dir, topics: Sequence[str] | None =
     return sink.read(spark, StructType.fromDDL("word STRING, n BIGINT"))
 
 
-def run_topic_resume_word_count(spark, data_dir, topics: Sequence[str] | None = None,
+def run_topic_resume_word_count(spark, data_dir, topics: Sequence[str] | None = GAME_TOPICS,
                                 out_dir=None, trigger=None, source=None,
                                 max_files_per_trigger=1):
     """Per-batch word counts from the earliest offset, with capped intake.
@@ -266,10 +267,10 @@ def run_topic_resume_word_count(spark, data_dir, topics: Sequence[str] | None =
     return per_batch.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def _item_uses_stream(spark, data_dir, source=None):
+def _item_uses_stream(spark, data_dir, source=None, topics=GAME_TOPICS):
     from loglens.plans.topic import item_uses_of
 
-    return item_uses_of(_topic_records(spark, data_dir, None, source)).select("user", "ts")
+    return item_uses_of(_topic_records(spark, data_dir, topics, source)).select("user", "ts")
 
 
 def run_item_use_window_times(spark, data_dir, out_dir=None, trigger=None, source=None):
