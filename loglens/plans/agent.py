@@ -41,6 +41,27 @@ def sorted_counts(counts: DataFrame) -> DataFrame:
     return counts.orderBy(F.asc("n"), F.asc("word"))
 
 
+def delivery_audit(events: DataFrame, seq_block: int = 10000) -> DataFrame:
+    """Per agent: events, redeliveries, missing sequence numbers and late receipts.
+
+    ``reordered`` counts events received earlier than the event before them in
+    sequence order.  Sequences are followed with a bucketed ``lead`` (blocks of
+    ``seq_block`` numbers), so an agent that sends a large share of the events
+    is spread over many tasks.
+    """
+    from loglens.operators.sequence import with_next
+
+    per_event = events.groupBy("agent", "seq").agg(F.count("*").alias("rows"),
+                                                    F.min("received").alias("received"))
+    paired = with_next(per_event, ["agent"], ["seq"],
+                       F.floor(F.col("seq") / seq_block), ["received"])
+    return paired.groupBy("agent").agg(
+        F.count("*").alias("events"),
+        (F.sum("rows") - F.count("*")).cast("bigint").alias("redelivered"),
+        (F.max("seq") - F.min("seq") + 1 - F.count("*")).cast("bigint").alias("missing"),
+        F.count_if(F.col("next.received") < F.col("received")).alias("reordered"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _events(spark, data_dir):
@@ -53,6 +74,10 @@ def _out(spark, out_dir, name):
     return out_dir or run_dir(spark, name)
 
 
+def run_agent_delivery_audit(spark, data_dir):
+    return delivery_audit(_events(spark, data_dir))
+
+
 def run_agent_lines(spark, data_dir):
     return agent_lines(_events(spark, data_dir))
 
@@ -83,3 +108,19 @@ def run_word_count_sorted(spark, data_dir, out_dir=None):
     ordered = sorted_counts(word_count(agent_lines(_events(spark, data_dir))))
     write_delimited(ordered, f"{out}/text", "\t")
     return ordered
+
+
+# ---------------------------------------------------------------- SQL cross-check
+# DuckDB statement over the raw table, written independently of the code above;
+# tests compare the two.
+
+AGENT_DELIVERY_AUDIT_SQL = """
+WITH per_event AS (
+  SELECT agent, seq, count(*) AS rows, min(received) AS received FROM agent_events GROUP BY 1, 2
+), ordered AS (
+  SELECT *, lead(received) OVER (PARTITION BY agent ORDER BY seq) AS next_received FROM per_event
+)
+SELECT agent, count(*) AS events, (sum(rows) - count(*))::BIGINT AS redelivered,
+       (max(seq) - min(seq) + 1 - count(*))::BIGINT AS missing,
+       count(*) FILTER (WHERE next_received < received) AS reordered
+FROM ordered GROUP BY agent"""

@@ -144,6 +144,26 @@ def approx_distinct_ips(located: DataFrame, lg_k: int = 14) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("ip_num", lg_k)).cast("double").alias("ips_est"))
 
 
+def host_daily_traffic(lines: DataFrame) -> DataFrame:
+    """Per (UTC day, host): requests, response bytes and 5xx responses.
+
+    Lines count once per (path, line_no); a line needs a real time, a host,
+    a three-digit status and a byte count.  The client address is not needed.
+    """
+    split = lines.select("path", "line_no",
+                         split_fields(F.col("line"), "|", drop_trailing_empty=False).alias("_f"))
+    f = F.col("_f")
+    fields = split.select("path", "line_no", parse_iso(field(f, 0)).alias("ts"),
+                          field(f, 2).alias("host"), field(f, 4).alias("status"),
+                          field(f, 5).alias("bytes"))
+    ok = (fields.where(F.col("ts").isNotNull() & (F.col("host") != "")
+                       & F.col("status").rlike(r"^[0-9]{3}\z") & F.col("bytes").rlike(r"^[0-9]{1,18}\z"))
+          .dropDuplicates(["path", "line_no"]))
+    return ok.groupBy(utc_day(F.col("ts")).alias("day"), "host").agg(
+        F.count("*").alias("requests"), F.sum(F.col("bytes").cast("bigint")).alias("bytes"),
+        F.count_if(F.col("status").startswith("5")).alias("server_errors"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _lines(spark, data_dir, name):
@@ -220,6 +240,10 @@ def run_approx_distinct_ips_per_province(spark, data_dir):
     return approx_distinct_ips(_located(spark, data_dir))
 
 
+def run_host_daily_traffic(spark, data_dir):
+    return host_daily_traffic(_lines(spark, data_dir, "access_log"))
+
+
 def run_ip_range_gaps(spark, data_dir):
     return range_gaps(ip_rules(_lines(spark, data_dir, "ip_rules")))
 
@@ -282,3 +306,16 @@ IP_RANGE_GAPS_SQL = f"""WITH {GEO_SQL_CTE}, bounds AS (
 )
 SELECT gap_start, gap_end, gap_end - gap_start + 1 AS size FROM gaps
 WHERE gap_start <= gap_end AND gap_start <= 4294967295 AND gap_end >= 0"""
+
+HOST_DAILY_TRAFFIC_SQL = r"""
+WITH parts AS (
+  SELECT DISTINCT path, line_no, string_split(line, '|') AS f FROM access_log
+), typed AS (
+  SELECT try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS ts, f[3] AS host, f[5] AS status, f[6] AS bytes
+  FROM parts
+  WHERE regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND f[3] <> '' AND regexp_full_match(f[5], '[0-9]{3}') AND regexp_full_match(f[6], '[0-9]{1,18}')
+)
+SELECT CAST(ts AS DATE) AS day, host, count(*) AS requests, sum(CAST(bytes AS BIGINT))::BIGINT AS bytes,
+       count(*) FILTER (WHERE status LIKE '5%') AS server_errors
+FROM typed WHERE ts IS NOT NULL GROUP BY 1, 2"""

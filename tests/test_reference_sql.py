@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from loglens.plans import cell, clicks, game, geoip, people, shop, topic
+from loglens.plans import agent, cell, clicks, game, geoip, people, shop, topic
 from loglens.streaming import jobs as streams
 from tests.compare import assert_same_rows
 
@@ -42,6 +42,8 @@ CASES = [
     ("province_hits_to_db", geoip.run_province_hits_to_db, geoip.PROVINCE_HITS_SQL),
     ("province_daily_hits", geoip.run_province_daily_hits, geoip.PROVINCE_DAILY_HITS_SQL),
     ("ip_range_gaps", geoip.run_ip_range_gaps, geoip.IP_RANGE_GAPS_SQL),
+    ("host_daily_traffic", geoip.run_host_daily_traffic, geoip.HOST_DAILY_TRAFFIC_SQL),
+    ("agent_delivery_audit", agent.run_agent_delivery_audit, agent.AGENT_DELIVERY_AUDIT_SQL),
     ("parse_game_log", game.run_parse_game_log, game.PARSE_GAME_LOG_SQL),
     ("game_events_of_kinds", game.run_game_events_of_kinds, game.GAME_EVENTS_OF_KINDS_SQL),
     ("game_events_in_range", game.run_game_events_in_range, game.GAME_EVENTS_IN_RANGE_SQL),
@@ -76,7 +78,8 @@ STREAM_CASES = [
 ]
 
 KEY_QUERIES = {"top_sites_with_coords", "site_dwell", "top_urls_per_host", "province_hits_to_db",
-               "game_daily_kpis", "item_bursts_batch", "retention_curve", "ip_range_gaps"}
+               "game_daily_kpis", "item_bursts_batch", "retention_curve", "ip_range_gaps",
+               "host_daily_traffic", "agent_delivery_audit"}
 
 
 @pytest.mark.parametrize("name,job,sql", CASES + STREAM_CASES, ids=[c[0] for c in CASES + STREAM_CASES])
