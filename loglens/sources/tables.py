@@ -34,14 +34,15 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Plain text files as ``(path, line_no, line)``, one row per line.
 
-    Line numbers are computed per file with a window over the file's rows in
-    read order, so this reader is for modest text inputs; large logs should be
-    landed as line tables first.
+    Line numbers follow read order within each file, so they are exact when
+    every file is read as one split (files below
+    ``spark.sql.files.maxPartitionBytes``).  Large logs should be landed as line
+    tables, with line numbers written by the collector, before analysis.
     """
     from pyspark.sql import Window
 
     raw = (spark.read.text(paths)
-           .withColumn("path", F.input_file_name())
+           .withColumn("path", F.col("_metadata.file_path"))
            .withColumn("_pos", F.monotonically_increasing_id()))
     numbered = raw.withColumn(
         "line_no", F.row_number().over(Window.partitionBy("path").orderBy("_pos")).cast("bigint"))
