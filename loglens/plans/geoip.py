@@ -215,6 +215,10 @@ def run_province_hits_to_db(spark, data_dir, out_dir=None, url=LOCAL_DB_URL,
     """
     from loglens.sinks.jdbc import append_with_load_date
 
+    if url == LOCAL_DB_URL:
+        from loglens.session import require_local
+
+        require_local(spark, "the embedded in-memory database")
     out = _out(spark, out_dir, "province_hits_to_db")
     requests, access_bad = parse_access_log_staged(_lines(spark, data_dir, "access_log"),
                                                    f"{out}/access_log")

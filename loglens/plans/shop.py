@@ -35,6 +35,9 @@ def run_price_docs_to_kv(spark, data_dir, price=DEFAULT_PRICE, client_factory=No
     if client_factory is None:
         import os
 
+        from loglens.session import require_local
+
+        require_local(spark, "the default SQLite key-value store")
         out = out_dir or run_dir(spark, "price_docs_to_kv")
         os.makedirs(out, exist_ok=True)
         client_factory = SqliteFactory(os.path.join(out, "kv.sqlite"))

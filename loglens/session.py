@@ -76,3 +76,14 @@ def materialize(df, name: str):
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def require_local(spark: SparkSession, what: str) -> None:
+    """Fail unless the session runs in local mode.
+
+    Stores that live on one machine (an embedded database in the driver JVM, a
+    SQLite file) are only visible to every task when all tasks run in the
+    driver's process; on a cluster the caller must name a shared store.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{what} is only reachable in local mode; pass a shared store")

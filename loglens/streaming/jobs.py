@@ -303,6 +303,9 @@ def run_item_burst_alerts(spark, data_dir, out_dir=None, trigger=None, source=No
 
     out = _out(spark, out_dir, "item_burst_alerts")
     if client_factory is None:
+        from loglens.session import require_local
+
+        require_local(spark, "the default SQLite key-value store")
         os.makedirs(out, exist_ok=True)
         client_factory = SqliteFactory(os.path.join(out, "alerts.sqlite"))
     stats = window_stats(_item_uses_stream(spark, data_dir, source))
