@@ -61,3 +61,25 @@ def test_utf8_decoding(spark):
     raw = b"ab\xffc\xe4\xb8"
     got = one(spark, decode_utf8, bytearray(raw), "v BINARY")
     assert got == raw.decode("utf-8", "replace")
+
+
+def test_tokens_match_plain_splitting(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def expected(line):
+        stripped = line.rstrip(" ")
+        if line != "" and stripped == "":
+            return []
+        return stripped.split(" ")
+
+    alphabet = st.sampled_from([" ", " ", "a", "B", "\t", "中", "😀", ",", "é"])
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.lists(st.text(alphabet, max_size=12), min_size=1, max_size=8))
+    def check(lines):
+        df = spark.createDataFrame([(s,) for s in lines], "v STRING")
+        got = [r.t for r in df.select(tokens(F.col("v")).alias("t")).collect()]
+        assert got == [expected(s) for s in lines]
+
+    check()

@@ -63,3 +63,40 @@ def test_running_and_batch_word_counts_agree(spark, odd, scratch_dir):
     assert normalise(running.collect()) == normalise(batch.collect())
     summed = per_interval.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
     assert normalise(summed.collect()) == normalise(batch.collect())
+
+
+def _topic_rows(spark, rows):
+    # Topic records made up for the test: 13 tab-separated fields, kind 11, the
+    # watched item, player in field 7 and time in field 12.
+    def value(user, ts):
+        fields = ["1", "1", "9", "11", "1.1.1.1", "7", "10", user, "强效太阳水", "1", "0", "3", ts]
+        return "\t".join(fields)
+
+    import datetime
+    data = [("gamelog", 0, off, None, value(user, ts),
+             datetime.datetime(2025, 10, 1, 12, 0, 0)) for off, user, ts in rows]
+    return spark.createDataFrame(
+        data, "topic STRING, kafka_partition INT, offset BIGINT, key STRING, value STRING, "
+              "received TIMESTAMP")
+
+
+def test_late_use_completes_a_burst(spark, scratch_dir):
+    from loglens.plans import topic
+    from loglens.sinks.keyvalue import SqliteKeyValue
+
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
+    first = _topic_rows(spark, [(0, "p1", "2025-10-01 10:00:01"), (1, "p1", "2025-10-01 10:00:02"),
+                                (2, "p1", "2025-10-01 10:00:03"), (3, "p2", "2025-10-01 11:00:00")])
+    _append(first, data, "game_topic")
+    assert streams.run_item_burst_alerts(spark, data, out).count() == 0
+    # A late use of p1 in the same windows, plus a redelivery of offset 0.
+    late = _topic_rows(spark, [(4, "p1", "2025-10-01 10:00:04"), (0, "p1", "2025-10-01 10:00:01")])
+    _append(late, data, "game_topic")
+    flagged = streams.run_item_burst_alerts(spark, data, out)
+    batch = topic.bursts(topic.window_stats(topic.parse_item_uses(
+        spark.read.parquet(os.path.join(data, "game_topic.parquet")))))
+    assert normalise(flagged.collect()) == normalise(batch.collect())
+    assert {(r.user, r.n, r.gap_ms) for r in flagged.collect()} == {("p1", 4, 750)}
+    store = SqliteKeyValue(os.path.join(out, "alerts.sqlite"))
+    assert sorted(v for _, v in store.items()) == ["750", "750"]
+    store.close()
