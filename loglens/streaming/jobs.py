@@ -53,6 +53,20 @@ def _run(df, mode, sink, out, trigger):
     return query
 
 
+def dedupe(df: DataFrame, keys: Sequence[str], time_col: str | None = None,
+           watermark: str | None = None) -> DataFrame:
+    """Drop repeated keys across batches.
+
+    Without a watermark every key is remembered, so every late record still
+    counts once.  With ``watermark`` (e.g. ``"2 days"``) on ``time_col``, keys
+    are forgotten once the watermark passes them and records later than the
+    watermark are dropped: bounded state in exchange for exactness.
+    """
+    if watermark and time_col:
+        return df.withWatermark(time_col, watermark).dropDuplicatesWithinWatermark(list(keys))
+    return df.dropDuplicates(list(keys))
+
+
 def _stream(spark, data_dir, table, max_files_per_trigger=None):
     from loglens.sources.tables import read_stream
     return read_stream(spark, data_dir, table, max_files_per_trigger)
@@ -84,13 +98,13 @@ def _game_events_stream(spark, data_dir):
     return parse_game_lines(lines).where("valid").drop("line", "valid")
 
 
-def run_user_last_login(spark, data_dir, out_dir=None, trigger=None):
+def run_user_last_login(spark, data_dir, out_dir=None, trigger=None, watermark=None):
     """Per user: logins, first and last login, merged into a keyed table per batch."""
     from loglens.plans.game import LOGIN
 
     out = _out(spark, out_dir, "user_last_login")
-    logins = (_game_events_stream(spark, data_dir).where(F.col("kind") == LOGIN)
-              .dropDuplicates(["path", "line_no"]))
+    logins = dedupe(_game_events_stream(spark, data_dir).where(F.col("kind") == LOGIN),
+                    ["path", "line_no"], "ts", watermark)
     table = logins.groupBy("user").agg(F.count("*").alias("logins"),
                                        F.min("ts").alias("first_login"),
                                        F.max("ts").alias("last_login"))
@@ -100,14 +114,15 @@ def run_user_last_login(spark, data_dir, out_dir=None, trigger=None):
         "user STRING, logins BIGINT, first_login TIMESTAMP, last_login TIMESTAMP"))
 
 
-def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None):
+def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None, watermark=None):
     """Distinct registering or logging-in users per UTC day, late lines in their own day."""
     from loglens.functions.times import utc_day
     from loglens.plans.game import LOGIN, REGISTER
 
     out = _out(spark, out_dir, "stream_daily_active_users")
-    active = (_game_events_stream(spark, data_dir).where(F.col("kind").isin(REGISTER, LOGIN))
-              .select(utc_day(F.col("ts")).alias("day"), "user").dropDuplicates(["day", "user"]))
+    active = dedupe(_game_events_stream(spark, data_dir).where(F.col("kind").isin(REGISTER, LOGIN))
+                    .select(utc_day(F.col("ts")).alias("day"), "user", "ts"),
+                    ["day", "user"], "ts", watermark).select("day", "user")
     dau = active.groupBy("day").agg(F.count("*").alias("dau"))
     sink = UpsertLog(f"{out}/output", ["day"])
     _run(dau, "update", sink, out, trigger)
@@ -116,14 +131,14 @@ def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None):
 
 # ---------------------------------------------------------------- cell log
 
-def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None):
+def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None, watermark=None):
     """Running dwell totals per (phone, site); events de-duplicated across batches."""
     from loglens.plans.cell import ENTER, LEAVE, parse_cell_lines, signed_time
 
     out = _out(spark, out_dir, "stream_site_dwell")
-    events = (parse_cell_lines(_stream(spark, data_dir, "cell_log")).where("valid")
-              .select("phone", "site", "ts", "kind")
-              .dropDuplicates(["phone", "site", "kind", "ts"]))
+    events = dedupe(parse_cell_lines(_stream(spark, data_dir, "cell_log")).where("valid")
+                    .select("phone", "site", "ts", "kind"),
+                    ["phone", "site", "kind", "ts"], "ts", watermark)
     totals = events.groupBy("phone", "site").agg(
         F.count_if(F.col("kind") == ENTER).alias("enters"),
         F.count_if(F.col("kind") == LEAVE).alias("leaves"),
@@ -139,14 +154,16 @@ def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None):
 
 # ---------------------------------------------------------------- click log
 
-def run_hourly_top_urls_per_host(spark, data_dir, out_dir=None, trigger=None, k=3):
+def run_hourly_top_urls_per_host(spark, data_dir, out_dir=None, trigger=None, k=3,
+                                 watermark=None):
     """Hits per (hour, url) kept in state; the top k per (hour, host) ranked on read."""
     from loglens.plans.clicks import hourly_top_urls, hourly_url_hits, parse_url_lines
 
     out = _out(spark, out_dir, "hourly_top_urls_per_host")
-    clicks = (parse_url_lines(_stream(spark, data_dir, "url_log"))
-              .where(F.col("valid") & F.col("ts").isNotNull())
-              .select("path", "line_no", "ts", "url", "host").dropDuplicates(["path", "line_no"]))
+    clicks = dedupe(parse_url_lines(_stream(spark, data_dir, "url_log"))
+                    .where(F.col("valid") & F.col("ts").isNotNull())
+                    .select("path", "line_no", "ts", "url", "host"),
+                    ["path", "line_no"], "ts", watermark)
     hits = hourly_url_hits(clicks)
     sink = UpsertLog(f"{out}/output", ["hour", "host", "url"])
     _run(hits, "update", sink, out, trigger)

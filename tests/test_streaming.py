@@ -100,3 +100,14 @@ def test_late_use_completes_a_burst(spark, scratch_dir):
     store = SqliteKeyValue(os.path.join(out, "alerts.sqlite"))
     assert sorted(v for _, v in store.items()) == ["750", "750"]
     store.close()
+
+
+def test_watermarked_dedupe_matches_when_nothing_is_late(spark, odd, scratch_dir):
+    # A watermark far wider than the data's time span drops nothing.
+    got = streams.run_stream_site_dwell(spark, odd, os.path.join(scratch_dir, "w"),
+                                        watermark="3650 days")
+    batch = cell.site_dwell(cell.cell_events(spark.read.parquet(os.path.join(odd, "cell_log.parquet"))))
+    assert normalise(got.collect()) == normalise(batch.collect())
+    logins = streams.run_user_last_login(spark, odd, os.path.join(scratch_dir, "u"),
+                                         watermark="3650 days")
+    assert logins.count() == streams.run_user_last_login(spark, odd).count()
