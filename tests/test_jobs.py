@@ -153,3 +153,45 @@ def test_components_match_union_find(spark):
            connected_components(df, "phone", "slot").collect()}
     assert got["p8"] == ("p1", 4) and got["p1"] == ("p1", 4)
     assert got["p4"] == ("p4", 1) and got["p6"] == ("p5", 2) and got["p7"] == ("p7", 1)
+
+
+def test_golden_dwell_two_phones_three_sites(spark):
+    # Two phones visiting three sites on one day, made up for the test.
+    visits = {
+        ("13000000001", S1): [("0824", "1700")],
+        ("13000000001", S2): [("0751", "0813"), ("1750", "2200")],
+        ("13000000001", S3): [("0812", "0819"), ("1710", "1716")],
+        ("13000000002", S1): [("0825", "1800")],
+        ("13000000002", S2): [("0750", "0810"), ("1820", "2300")],
+        ("13000000002", S3): [("0811", "0820"), ("1805", "1815")],
+    }
+    rows = []
+    for (phone, site), spans in visits.items():
+        for enter, leave in spans:
+            rows.append(f"{phone},20250327{enter}00,{site},1")
+            rows.append(f"{phone},20250327{leave}00,{site},0")
+    dwell = cell.site_dwell(cell.cell_events(lines(spark, rows)))
+    got = {(r.phone[-1], r.site[0]): r.dwell for r in dwell.collect()}
+    assert got == {("1", "A"): 30960, ("1", "B"): 16320, ("1", "C"): 780,
+                   ("2", "A"): 34500, ("2", "B"): 18000, ("2", "C"): 1140}
+    top = cell.top_sites_per_phone(dwell).collect()
+    assert sorted((r.phone[-1], r.site[0], r.rank) for r in top) == [
+        ("1", "A", 1), ("1", "B", 2), ("2", "A", 1), ("2", "B", 2)]
+
+
+def test_url_ties_keep_smallest_urls(spark):
+    from loglens.plans import clicks
+
+    # Four URLs of one host with equal hits, made up for the test.
+    log = lines(spark, [f"20251001000000\thttp://h.ex/{c}\t1.1.1.1\t200" for c in "dcba"])
+    top = clicks.top_urls_per_host(clicks.url_hits(clicks.clicks(log))).collect()
+    assert sorted((r.rank, r.url) for r in top) == [
+        (1, "http://h.ex/a"), (2, "http://h.ex/b"), (3, "http://h.ex/c")]
+
+
+def test_midnight_event_belongs_to_the_day_it_starts(spark):
+    log = lines(spark, ["2|2025年10月2日,星期四,00:00:00|1.1.1.1|alice|"])
+    row = game.with_day_bounds(game.game_events(log), 0).first()
+    assert row.day_start == datetime.datetime(2025, 10, 2) and row.day_end == datetime.datetime(2025, 10, 3)
+    shifted = game.with_day_bounds(game.game_events(log), -1).first()
+    assert shifted.day_start == datetime.datetime(2025, 10, 1)
