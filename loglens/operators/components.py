@@ -3,16 +3,19 @@
 Two nodes are linked when they belong to the same group (for phones: the same
 site in the same hour).  Pairs within a group are never listed: a busy group
 with m members would give m² pairs.  Instead labels flow over the
-node-group incidence table, which has one row per membership:
+node-group incidence table, which has one row per membership.  Each round:
 
-1. each group takes the smallest label of its members,
-2. each node takes the smallest label of its groups,
-3. each node jumps to the label of its label (pointer jumping), which halves
-   the remaining distance to the component minimum.
+1. each group takes the smallest label of its members, and each node the
+   smallest label of its groups;
+2. hooking: a node's old label (itself a node) also takes the smaller new
+   label, so whole trees move at once;
+3. pointer jumping: each node takes the label of its label.
 
-Labels only decrease, so the loop stops when a round changes nothing.  Every
-round is written to the shared folder and read back, which keeps the lineage
-short, so a lost executor never replays earlier rounds.
+Labels only decrease and always name a node of the same component, so the
+loop stops when a round changes nothing, at the smallest node of each
+component.  Hooking and jumping cut the rounds to a few even on long chains.
+Every round is written to the shared folder and read back, which keeps the
+lineage short, so a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -35,17 +38,22 @@ def connected_components(memberships: DataFrame, node: str, group: str,
         group_min = (edges.join(labels, "n").groupBy("g")
                      .agg(F.min("label").alias("glabel")))
         node_min = (edges.join(group_min, "g").groupBy("n")
-                    .agg(F.min("glabel").alias("label")))
-        hop = node_min.alias("a").join(
-            node_min.alias("b"), F.col("a.label") == F.col("b.n"), "left")
-        jumped = hop.select(
-            F.col("a.n").alias("n"),
+                    .agg(F.min("glabel").alias("cand")))
+        step = labels.join(node_min, "n").select(
+            "n", F.col("label").alias("old"), F.least("cand", "label").alias("label"))
+        hooks = (step.where(F.col("label") < F.col("old"))
+                 .groupBy(F.col("old").alias("hooked")).agg(F.min("label").alias("hook"))
+                 .withColumnRenamed("hooked", "n"))
+        hooked = step.join(hooks, "n", "left").select(
+            "n", "old", F.least("label", F.coalesce("hook", "label")).alias("label"))
+        jumped = hooked.alias("a").join(
+            hooked.alias("b"), F.col("a.label") == F.col("b.n"), "left").select(
+            F.col("a.n").alias("n"), F.col("a.old").alias("old"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         # Carry a change flag into the saved round so the convergence test is a
         # scan of it, not another join.
         updated = materialize(
-            jumped.join(labels.withColumnRenamed("label", "old"), "n")
-            .select("n", "label", (F.col("label") != F.col("old")).alias("changed")),
+            jumped.select("n", "label", (F.col("label") != F.col("old")).alias("changed")),
             f"components-round-{round_no}")
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("n", "label")

@@ -195,3 +195,18 @@ def test_midnight_event_belongs_to_the_day_it_starts(spark):
     assert row.day_start == datetime.datetime(2025, 10, 2) and row.day_end == datetime.datetime(2025, 10, 3)
     shifted = game.with_day_bounds(game.game_events(log), -1).first()
     assert shifted.day_start == datetime.datetime(2025, 10, 1)
+
+
+def test_components_on_a_long_chain(spark):
+    # A chain of 300 nodes where each slot links two neighbours, numbered so the
+    # smallest node sits in the middle; plus isolated pairs.  Made up for the test.
+    order = list(range(150, 300)) + list(range(0, 150))
+    names = [f"n{i:04d}" for i in order]
+    pairs = []
+    for i in range(len(names) - 1):
+        pairs += [(names[i], f"s{i}"), (names[i + 1], f"s{i}")]
+    pairs += [("x1", "t1"), ("x2", "t1"), ("y1", "t2")]
+    df = spark.createDataFrame(pairs, "phone STRING, slot STRING")
+    got = {r.phone: (r.component, r.size) for r in connected_components(df, "phone", "slot").collect()}
+    assert all(got[n] == ("n0000", 300) for n in names)
+    assert got["x2"] == ("x1", 2) and got["y1"] == ("y1", 1)
