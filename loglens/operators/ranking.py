@@ -27,3 +27,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     best = df.orderBy(*order).limit(k)
     # Number the k survivors; the window runs over at most k rows.
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
+    """Global sort by ``(column, "asc" | "desc")`` keys, in order of importance.
+
+    Spark range-partitions on sampled bounds and sorts each range, so the sort
+    spreads over tasks; nulls go first for ascending and last for descending keys.
+    """
+    order = [F.desc(c) if direction == "desc" else F.asc(c) for c, direction in keys]
+    return df.orderBy(*order)

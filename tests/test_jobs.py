@@ -210,3 +210,15 @@ def test_components_on_a_long_chain(spark):
     got = {r.phone: (r.component, r.size) for r in connected_components(df, "phone", "slot").collect()}
     assert all(got[n] == ("n0000", 300) for n in names)
     assert got["x2"] == ("x1", 2) and got["y1"] == ("y1", 1)
+
+
+def test_sort_rows_by_score_then_age(spark):
+    from loglens.operators.ranking import sort_rows
+
+    # Names, scores and ages made up for the test.
+    people = spark.createDataFrame([("a", 80, 23), ("b", 80, 24), ("c", 90, 25), ("d", 90, 20),
+                                    ("e", 80, 30)], "name STRING, score INT, age INT")
+    ranked = [r.name for r in sort_rows(people, [("score", "desc"), ("age", "desc")]).collect()]
+    assert ranked == ["c", "d", "e", "b", "a"]
+    by_age = [r.name for r in sort_rows(people, [("age", "desc")]).collect()]
+    assert by_age == ["e", "c", "b", "a", "d"]

@@ -111,3 +111,17 @@ def test_watermarked_dedupe_matches_when_nothing_is_late(spark, odd, scratch_dir
     logins = streams.run_user_last_login(spark, odd, os.path.join(scratch_dir, "u"),
                                          watermark="3650 days")
     assert logins.count() == streams.run_user_last_login(spark, odd).count()
+
+
+def test_topic_batches_resume_without_double_counting(spark, odd, scratch_dir):
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
+    records = spark.read.parquet(os.path.join(odd, "game_topic.parquet"))
+    first = records.where(F.col("offset") % 2 == 0)
+    _append(first, data, "game_topic")
+    streams.run_topic_resume_word_count(spark, data, out_dir=out)
+    # Second delivery: the remaining records plus redeliveries of the first.
+    _append(records.where(F.col("offset") % 2 == 1).unionByName(first), data, "game_topic")
+    resumed = streams.run_topic_resume_word_count(spark, data, out_dir=out)
+    batch = agent.word_count(records.dropDuplicates(["topic", "kafka_partition", "offset"])
+                             .where(F.col("value").isNotNull()), "value")
+    assert normalise(resumed.collect()) == normalise(batch.collect())
