@@ -64,17 +64,23 @@ def write_key_value(df: DataFrame, key: str, value: str,
     pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"))
 
     def write_partition(rows):
-        client = client_factory()
+        # The client is opened on the first row, so empty partitions (common
+        # in streaming updates) never connect to the store.
+        client = None
         try:
             batch = []
             for row in rows:
                 batch.append((row.k, row.v))
                 if len(batch) >= batch_size:
+                    client = client or client_factory()
                     _flush(client, batch)
                     batch = []
-            _flush(client, batch)
+            if batch:
+                client = client or client_factory()
+                _flush(client, batch)
         finally:
-            client.close()
+            if client is not None:
+                client.close()
 
     pairs.foreachPartition(write_partition)
 
