@@ -7,7 +7,9 @@ delivery to the sink is at-least-once.  Three ways to read the folders back:
 
 * ``Snapshots``: complete-mode results; the newest batch is the whole answer.
 * ``UpsertLog``: update-mode results; the newest version of each key wins,
-  which merges every batch into a keyed table (update or insert).
+  which merges every batch into a keyed table (update or insert).  Its
+  ``compact`` keeps reads proportional to recent batches on long-running
+  streams.
 * ``BatchLog``: independent per-batch results (stateless counts); readers
   add them up.
 """
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
 
@@ -57,23 +59,58 @@ class Snapshots(_BatchFolders):
 
 
 class UpsertLog(_BatchFolders):
+    """Changed keys per batch; the newest version of each key wins on read.
+
+    ``compact`` writes the newest version of every key as a base table stamped
+    with the newest batch id.  Readers then take the newest base plus the
+    batches after it, so partition pruning skips older batch folders.
+    """
+
     def __init__(self, root: str, keys: Sequence[str], skip_empty: bool = False):
         super().__init__(root, skip_empty)
         self.keys = list(keys)
+        self.base_root = f"{self.root}_base"
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The newest version of every key."""
+    def _newest_base(self, spark: SparkSession, schema: StructType) -> int | None:
+        full = StructType([*schema.fields, StructField(BATCH, LongType())])
+        try:
+            row = spark.read.schema(full).parquet(self.base_root).agg(F.max(BATCH)).first()
+        except Exception as err:  # no base written yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return None if row is None else row[0]
+
+    def _versions(self, spark: SparkSession, schema: StructType) -> DataFrame:
         rows = self._read(spark, schema)
+        base_id = self._newest_base(spark, schema)
+        if base_id is None:
+            return rows
+        full = StructType([*schema.fields, StructField(BATCH, LongType())])
+        base = spark.read.schema(full).parquet(self.base_root).where(F.col(BATCH) == base_id)
+        return base.unionByName(rows.where(F.col(BATCH) > base_id))
+
+    def _newest(self, versions: DataFrame, schema: StructType) -> DataFrame:
         values = [c for c in schema.fieldNames() if c not in self.keys]
-        newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, *[
-            F.col(f"_v.{c}").alias(c) for c in values])
+        newest = F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("_v")
+        return versions.groupBy(*self.keys).agg(newest).select(
+            *self.keys, *[F.col(f"_v.{c}").alias(c) for c in values + [BATCH]])
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The newest version of every key."""
+        return self._newest(self._versions(spark, schema), schema).drop(BATCH)
+
+    def compact(self, spark: SparkSession, schema: StructType) -> int | None:
+        """Write the current table as a new base; returns its batch id (None if empty)."""
+        newest = self._newest(self._versions(spark, schema), schema)
+        top = newest.agg(F.max(BATCH)).first()[0]
+        if top is None or top == self._newest_base(spark, schema):
+            return top
+        # The folder name carries the batch id; rows keep only keys and values.
+        newest.drop(BATCH).write.mode("overwrite").parquet(f"{self.base_root}/{BATCH}={top}")
+        return top
 
 
 class BatchLog(_BatchFolders):
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return self._read(spark, schema)
-
-
-def batch_schema(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH, IntegerType())])

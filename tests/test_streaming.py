@@ -125,3 +125,21 @@ def test_topic_batches_resume_without_double_counting(spark, odd, scratch_dir):
     batch = agent.word_count(records.dropDuplicates(["topic", "kafka_partition", "offset"])
                              .where(F.col("value").isNotNull()), "value")
     assert normalise(resumed.collect()) == normalise(batch.collect())
+
+
+def test_upsert_log_compaction_keeps_newest_versions(spark, scratch_dir):
+    from pyspark.sql.types import StructType
+
+    from loglens.streaming.sinks import UpsertLog
+
+    schema = StructType.fromDDL("k STRING, v BIGINT")
+    log = UpsertLog(os.path.join(scratch_dir, "log"), ["k"])
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert log.compact(spark, schema) == 1
+    log.write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    want = {("a", 2), ("b", 5), ("c", 1)}
+    assert {tuple(r) for r in log.read(spark, schema).collect()} == want
+    assert log.compact(spark, schema) == 2
+    log.write(spark.createDataFrame([("c", 7)], schema), 3)
+    assert {tuple(r) for r in log.read(spark, schema).collect()} == {("a", 2), ("b", 5), ("c", 7)}
