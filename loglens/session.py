@@ -40,25 +40,33 @@ def build_session(master: str | None = None, app_name: str = "loglens",
     return builder.getOrCreate()
 
 
+# Private folders for local-mode applications that name no shared folder,
+# by application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a folder every executor can reach (HDFS, S3,
-    a shared mount), so it is never invented here.  Only a local-mode session
-    without the setting gets a fresh private folder, which is enough for
-    single-machine runs and tests.
+    a shared mount), so it is never invented here.  Only a local-mode
+    application without the setting gets a private temporary folder (also used
+    for RDD checkpoints), which is enough for single-machine runs and tests.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+                  or spark.conf.get("spark.checkpoint.dir", None))
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
             "all executors before running jobs that checkpoint or stage data")
-    folder = tempfile.mkdtemp(prefix="loglens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_FOLDERS:
+        folder = tempfile.mkdtemp(prefix="loglens-")
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd-checkpoints"))
+        _LOCAL_FOLDERS[app] = folder
+    return _LOCAL_FOLDERS[app]
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

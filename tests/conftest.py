@@ -28,10 +28,8 @@ def spark():
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    # Use the shared folder the session names; only an unset one gets a scratch folder.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir",
-                         os.path.join(tempfile.mkdtemp(prefix="loglens-tests-"), "checkpoints"))
+    # Jobs use the shared folder the session names (spark.checkpoint.dir); a
+    # local session without one gets a private scratch folder from shared_dir.
     yield session
     session.stop()
 
