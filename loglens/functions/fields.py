@@ -35,13 +35,3 @@ def trim_spaces(col: Column) -> Column:
 def trim_blank(col: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
     return F.regexp_replace(col, r"^[ \t]+|[ \t]+\z", "")
-
-
-def is_digits(col: Column, min_len: int = 1, max_len: int | None = None) -> Column:
-    """True when ``col`` is only ASCII digits, of the given length range."""
-    upper = "" if max_len is None else str(max_len)
-    return F.coalesce(col.rlike(f"^[0-9]{{{min_len},{upper}}}\\z"), F.lit(False))
-
-
-def null_if_empty(col: Column) -> Column:
-    return F.when(col != "", col)

@@ -62,10 +62,6 @@ def floor_div(col: Column, divisor: int) -> Column:
     return ((col - F.pmod(col, F.lit(divisor))) / divisor).cast("bigint")
 
 
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
-
-
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(floor_div(F.unix_seconds(ts), SECONDS_PER_DAY).cast("int"))
@@ -84,7 +80,3 @@ def day_start(day: Column, offset_days: int = 0) -> Column:
     """Midnight UTC at the start of ``day`` plus ``offset_days`` calendar days."""
     return F.timestamp_seconds(
         (F.unix_date(day).cast("bigint") + offset_days) * SECONDS_PER_DAY)
-
-
-def millis_between(later: Column, earlier: Column) -> Column:
-    return F.unix_millis(later) - F.unix_millis(earlier)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -85,3 +86,25 @@ def test_window_times_sorted_and_complete(spark, odd):
     assert all(list(g.times) == sorted(g.times) for g in groups)
     assert sum(len(g.times) for g in groups) == 2 * uses.count()
     assert uses.where(F.col("ts").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("table,parse,rejects", [
+    ("access_log", geoip.parse_access_log_staged, geoip.access_rejects),
+    ("ip_rules", geoip.parse_ip_rules_staged, geoip.rule_rejects),
+])
+def test_quarantine_readers_agree_with_staged_quarantine(spark, odd, scratch_dir, table, parse, rejects):
+    from loglens.sources.tables import read_lines
+
+    lines = read_lines(spark, odd, table)
+    _, staged = parse(lines, os.path.join(scratch_dir, table))
+    assert sorted(staged.collect()) == sorted(rejects(lines).collect())
+
+
+def test_url_quarantine(spark, odd, scratch_dir):
+    from loglens.plans import clicks
+    from loglens.sources.tables import read_lines
+
+    lines = read_lines(spark, odd, "url_log")
+    _, staged = clicks.parse_url_log_staged(lines, os.path.join(scratch_dir, "url"))
+    direct = clicks.url_rejects(lines).collect()
+    assert sorted(staged.collect()) == sorted(direct) and len(direct) > 0
