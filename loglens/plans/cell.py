@@ -134,24 +134,45 @@ def signed_time(kind: Column, ts: Column) -> Column:
     return F.when(kind == ENTER, -seconds).otherwise(seconds)
 
 
+def packed_time(ts: Column) -> Column:
+    """The UTC time written as the number yyyyMMddHHmmss."""
+    day = utc_day(ts)
+    of_day = F.unix_seconds(ts) - F.unix_date(day).cast("bigint") * 86400
+    return (F.year(day).cast("bigint") * 10**10 + F.month(day) * 10**8 + F.dayofmonth(day) * 10**6
+            + (of_day / 3600).cast("bigint") * 10**4 + ((of_day % 3600) / 60).cast("bigint") * 100
+            + of_day % 60)
+
+
+def signed_packed_time(kind: Column, ts: Column) -> Column:
+    packed = packed_time(ts)
+    return F.when(kind == ENTER, -packed).otherwise(packed)
+
+
 def signed_events(events: DataFrame) -> DataFrame:
     return events.select("phone", "site", "kind", "ts",
                          signed_time(F.col("kind"), F.col("ts")).alias("signed_s"))
 
 
-def site_dwell(events: DataFrame) -> DataFrame:
-    """Per (phone, site): enters, leaves, balanced and dwell seconds.
+def site_dwell(events: DataFrame, basis: str = "seconds") -> DataFrame:
+    """Per (phone, site): enters, leaves, balanced and dwell.
 
-    A plain sum, so Spark combines partial sums before the shuffle and a phone
-    with a large share of the events costs no more than its number of sites.
+    ``basis="seconds"`` gives elapsed seconds, and null for unbalanced pairs.
+    ``basis="packed"`` subtracts times written as yyyyMMddHHmmss numbers and
+    keeps the sum for unbalanced pairs too: the figure older reports used,
+    which is not a duration (08:59 to 09:01 scores 4200, 09:10 to 09:40 scores
+    3000).  Either way it is a plain sum, so Spark combines partial sums before
+    the shuffle and a phone with a large share of the events costs no more than
+    its number of sites.
     """
+    signed = (signed_packed_time if basis == "packed" else signed_time)(F.col("kind"), F.col("ts"))
     agg = (events.groupBy("phone", "site").agg(
         F.count_if(F.col("kind") == ENTER).alias("enters"),
         F.count_if(F.col("kind") == LEAVE).alias("leaves"),
-        F.sum(signed_time(F.col("kind"), F.col("ts"))).alias("_sum")))
+        F.sum(signed).alias("_sum")))
     balanced = F.col("enters") == F.col("leaves")
+    dwell = F.col("_sum") if basis == "packed" else F.when(balanced, F.col("_sum"))
     return agg.select("phone", "site", "enters", "leaves", balanced.alias("balanced"),
-                      F.when(balanced, F.col("_sum")).cast("bigint").alias("dwell"))
+                      dwell.cast("bigint").alias("dwell"))
 
 
 def balanced_dwell(dwell: DataFrame) -> DataFrame:
@@ -318,6 +339,11 @@ def _read_csv(spark, path, schema, sep=","):
     return spark.read.schema(schema).option("sep", sep).option("quote", "\u0000").csv(path)
 
 
+def run_site_dwell_packed(spark, data_dir):
+    """Dwell on the packed-digit basis, comparable with older reports."""
+    return site_dwell(cell_events(_lines(spark, data_dir)), basis="packed")
+
+
 def run_top_sites_per_phone(spark, data_dir, out_dir=None, k=2):
     """Top sites per phone, written as comma-delimited text and read back."""
     from loglens.sinks.files import write_delimited
@@ -495,3 +521,11 @@ SITE_VISITS_PAIRED_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}, ordered AS (
 SELECT phone, site, ts AS enter_ts, next_ts AS leave_ts,
        CAST(epoch(next_ts) - epoch(ts) AS BIGINT) AS seconds
 FROM ordered WHERE kind = '1' AND next_kind = '0'"""
+
+SITE_DWELL_PACKED_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}, packed AS (
+  SELECT phone, site, kind, CAST(strftime(ts, '%Y%m%d%H%M%S') AS BIGINT) AS p FROM cell_events)
+SELECT phone, site, count(*) FILTER (WHERE kind = '1') AS enters,
+       count(*) FILTER (WHERE kind = '0') AS leaves,
+       count(*) FILTER (WHERE kind = '1') = count(*) FILTER (WHERE kind = '0') AS balanced,
+       sum(CASE WHEN kind = '1' THEN -p ELSE p END)::BIGINT AS dwell
+FROM packed GROUP BY phone, site"""

@@ -177,6 +177,10 @@ def test_golden_dwell_two_phones_three_sites(spark):
     top = cell.top_sites_per_phone(dwell).collect()
     assert sorted((r.phone[-1], r.site[0], r.rank) for r in top) == [
         ("1", "A", 1), ("1", "B", 2), ("2", "A", 1), ("2", "B", 2)]
+    packed = cell.site_dwell(cell.cell_events(lines(spark, rows)), basis="packed")
+    got = {(r.phone[-1], r.site[0]): r.dwell for r in packed.collect()}
+    assert got == {("1", "A"): 87600, ("1", "B"): 51200, ("1", "C"): 1300,
+                   ("2", "A"): 97500, ("2", "B"): 54000, ("2", "C"): 1900}
 
 
 def test_url_ties_keep_smallest_urls(spark):

@@ -16,6 +16,7 @@ CASES = [
     ("parse_cell_log", cell.run_parse_cell_log, cell.PARSE_CELL_LOG_SQL),
     ("signed_cell_events", cell.run_signed_cell_events, cell.SIGNED_CELL_EVENTS_SQL),
     ("site_dwell", cell.run_site_dwell, cell.SITE_DWELL_SQL),
+    ("site_dwell_packed", cell.run_site_dwell_packed, cell.SITE_DWELL_PACKED_SQL),
     ("top_sites_per_phone", cell.run_top_sites_per_phone, cell.TOP_SITES_PER_PHONE_SQL),
     ("top_sites_with_coords", cell.run_top_sites_with_coords, cell.TOP_SITES_WITH_COORDS_SQL),
     ("dwell_with_coords", cell.run_dwell_with_coords, cell.DWELL_WITH_COORDS_SQL),
