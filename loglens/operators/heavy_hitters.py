@@ -60,7 +60,11 @@ def heavy_hitters(df: DataFrame, col: str, capacity: int = 2000) -> tuple[DataFr
 
     ``estimates`` has columns (value, est); ``total`` is one row with ``n``.
     """
-    summaries = partition_summaries(df, col, capacity)
+    from loglens.session import materialize
+
+    # Saved once: both the estimates and the total read the same summaries, so
+    # the input is scanned and summarised a single time.
+    summaries = materialize(partition_summaries(df, col, capacity), "heavy-hitter-summaries")
     estimates = (summaries.where(F.col("v").isNotNull()).groupBy("v")
                  .agg(F.sum("n").alias("est")))
     total = summaries.where(F.col("v").isNull()).agg(F.sum("n").alias("n"))

@@ -67,5 +67,11 @@ def test_scans_read_only_needed_columns(spark, odd):
 
 
 def test_python_only_in_heavy_hitters(spark, odd):
-    plan = plan_of(clicks.run_approx_top_urls(spark, odd))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    from loglens.operators.heavy_hitters import partition_summaries
+
+    clicks_df = clicks.clicks(clicks._lines(spark, odd))
+    summaries = plan_of(partition_summaries(clicks_df, "url", 100))
+    assert "MapInPandas" in summaries and "BatchEvalPython" not in summaries
+    result = plan_of(clicks.run_approx_top_urls(spark, odd))
+    for word in ("MapInPandas", "BatchEvalPython", "ArrowEvalPython"):
+        assert word not in result, word
