@@ -90,22 +90,26 @@ def run_word_count_file(spark, data_dir, out_dir=None):
     """Word counts written as tab-delimited text lines ``word<TAB>n``.
 
     Words may themselves hold tabs, so the count is the text after the last tab
-    of a line.  The counts are returned as a table.
+    of a line.  The counts are saved once as a table; the text is written from
+    it and the table is returned, so the events are counted a single time.
     """
+    from loglens.session import materialize
     from loglens.sinks.files import write_delimited
 
     out = _out(spark, out_dir, "word_count_file")
-    counts = word_count(agent_lines(_events(spark, data_dir)))
+    counts = materialize(word_count(agent_lines(_events(spark, data_dir))), "word-counts")
     write_delimited(counts, f"{out}/text", "\t")
     return counts
 
 
 def run_word_count_sorted(spark, data_dir, out_dir=None):
     """Counts ordered by n then word, written in that order as text."""
+    from loglens.session import materialize
     from loglens.sinks.files import write_delimited
 
     out = _out(spark, out_dir, "word_count_sorted")
-    ordered = sorted_counts(word_count(agent_lines(_events(spark, data_dir))))
+    counts = materialize(word_count(agent_lines(_events(spark, data_dir))), "word-counts")
+    ordered = sorted_counts(counts)
     write_delimited(ordered, f"{out}/text", "\t")
     return ordered
 
