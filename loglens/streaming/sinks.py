@@ -51,11 +51,14 @@ class _BatchFolders:
 
 class Snapshots(_BatchFolders):
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """Rows of the newest batch."""
+        """Rows of the newest batch.
+
+        The newest batch id is looked up first, so the filter on it prunes the
+        read to that batch's folder instead of scanning every snapshot.
+        """
         all_rows = self._read(spark, schema)
-        newest = all_rows.agg(F.max(BATCH).alias("_newest"))
-        return (all_rows.join(F.broadcast(newest), F.col(BATCH) == F.col("_newest"), "left_semi")
-                .drop(BATCH))
+        newest = all_rows.agg(F.max(BATCH)).first()[0]
+        return all_rows.where(F.col(BATCH) == F.lit(newest)).drop(BATCH)
 
 
 class UpsertLog(_BatchFolders):
