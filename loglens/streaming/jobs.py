@@ -36,18 +36,32 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def start(df: DataFrame, mode: str, sink, out: str, trigger: dict | None = None,
-          name: str | None = None) -> StreamingQuery:
-    """Start ``df`` into a foreachBatch ``sink`` with its checkpoint under ``out``."""
+          name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``df`` into a foreachBatch ``sink`` with its checkpoint under ``out``.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    checkpoint (by default the session's shuffle partition count).  The query
+    runs on a copy of the session taken at start, so the setting applies to
+    this stream only; a restarted stream keeps the count of its checkpoint.
+    """
     writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
               .option("checkpointLocation", f"{out}/checkpoint")
               .trigger(**(trigger or AVAILABLE_NOW)))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
-
-
-def _run(df, mode, sink, out, trigger):
-    query = start(df, mode, sink, out, trigger)
+    if not state_partitions:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _run(df, mode, sink, out, trigger, state_partitions=None):
+    query = start(df, mode, sink, out, trigger, state_partitions=state_partitions)
     if (trigger or AVAILABLE_NOW) == AVAILABLE_NOW:
         query.awaitTermination()
     return query
@@ -74,7 +88,7 @@ def _stream(spark, data_dir, table, max_files_per_trigger=None):
 
 # ---------------------------------------------------------------- access log
 
-def run_stream_province_hits(spark, data_dir, out_dir=None, trigger=None):
+def run_stream_province_hits(spark, data_dir, out_dir=None, trigger=None, state_partitions=None):
     """Running requests per province over the access log, read as a stream."""
     from loglens.plans.geoip import ip_rules, parse_access_lines, with_province
     from loglens.sources.tables import read_lines
@@ -86,7 +100,7 @@ def run_stream_province_hits(spark, data_dir, out_dir=None, trigger=None):
     rules = ip_rules(read_lines(spark, data_dir, "ip_rules"))
     counts = with_province(requests, rules).groupBy("province").agg(F.count("*").alias("hits"))
     sink = UpsertLog(f"{out}/output", ["province"])
-    _run(counts, "update", sink, out, trigger)
+    _run(counts, "update", sink, out, trigger, state_partitions)
     return sink.read(spark, StructType.fromDDL("province STRING, hits BIGINT"))
 
 
@@ -98,7 +112,8 @@ def _game_events_stream(spark, data_dir):
     return parse_game_lines(lines).where("valid").drop("line", "valid")
 
 
-def run_user_last_login(spark, data_dir, out_dir=None, trigger=None, watermark=None):
+def run_user_last_login(spark, data_dir, out_dir=None, trigger=None, watermark=None,
+                        state_partitions=None):
     """Per user: logins, first and last login, merged into a keyed table per batch."""
     from loglens.plans.game import LOGIN
 
@@ -109,12 +124,13 @@ def run_user_last_login(spark, data_dir, out_dir=None, trigger=None, watermark=N
                                        F.min("ts").alias("first_login"),
                                        F.max("ts").alias("last_login"))
     sink = UpsertLog(f"{out}/output", ["user"])
-    _run(table, "update", sink, out, trigger)
+    _run(table, "update", sink, out, trigger, state_partitions)
     return sink.read(spark, StructType.fromDDL(
         "user STRING, logins BIGINT, first_login TIMESTAMP, last_login TIMESTAMP"))
 
 
-def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None, watermark=None):
+def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None, watermark=None,
+                                  state_partitions=None):
     """Distinct registering or logging-in users per UTC day, late lines in their own day."""
     from loglens.functions.times import utc_day
     from loglens.plans.game import LOGIN, REGISTER
@@ -125,13 +141,14 @@ def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None, w
                     ["day", "user"], "ts", watermark).select("day", "user")
     dau = active.groupBy("day").agg(F.count("*").alias("dau"))
     sink = UpsertLog(f"{out}/output", ["day"])
-    _run(dau, "update", sink, out, trigger)
+    _run(dau, "update", sink, out, trigger, state_partitions)
     return sink.read(spark, StructType.fromDDL("day DATE, dau BIGINT"))
 
 
 # ---------------------------------------------------------------- cell log
 
-def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None, watermark=None):
+def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None, watermark=None,
+                          state_partitions=None):
     """Running dwell totals per (phone, site); events de-duplicated across batches."""
     from loglens.plans.cell import ENTER, LEAVE, parse_cell_lines, signed_time
 
@@ -144,7 +161,7 @@ def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None, watermark
         F.count_if(F.col("kind") == LEAVE).alias("leaves"),
         F.sum(signed_time(F.col("kind"), F.col("ts"))).alias("signed_sum"))
     sink = UpsertLog(f"{out}/output", ["phone", "site"])
-    _run(totals, "update", sink, out, trigger)
+    _run(totals, "update", sink, out, trigger, state_partitions)
     latest = sink.read(spark, StructType.fromDDL(
         "phone STRING, site STRING, enters BIGINT, leaves BIGINT, signed_sum BIGINT"))
     balanced = F.col("enters") == F.col("leaves")
@@ -155,7 +172,7 @@ def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None, watermark
 # ---------------------------------------------------------------- click log
 
 def run_hourly_top_urls_per_host(spark, data_dir, out_dir=None, trigger=None, k=3,
-                                 watermark=None):
+                                 watermark=None, state_partitions=None):
     """Hits per (hour, url) kept in state; the top k per (hour, host) ranked on read."""
     from loglens.plans.clicks import hourly_top_urls, hourly_url_hits, parse_url_lines
 
@@ -166,7 +183,7 @@ def run_hourly_top_urls_per_host(spark, data_dir, out_dir=None, trigger=None, k=
                     ["path", "line_no"], "ts", watermark)
     hits = hourly_url_hits(clicks)
     sink = UpsertLog(f"{out}/output", ["hour", "host", "url"])
-    _run(hits, "update", sink, out, trigger)
+    _run(hits, "update", sink, out, trigger, state_partitions)
     latest = sink.read(spark, StructType.fromDDL(
         "hour TIMESTAMP, host STRING, url STRING, hits BIGINT"))
     return hourly_top_urls(latest, k)
@@ -181,7 +198,8 @@ def _agent_lines_stream(spark, data_dir):
     return events.select("agent", "seq", "received", decode_utf8(F.col("body")).alias("line"))
 
 
-def run_agent_batch_word_count(spark, data_dir, out_dir=None, trigger=None, interval_s=5):
+def run_agent_batch_word_count(spark, data_dir, out_dir=None, trigger=None, interval_s=5,
+                               state_partitions=None):
     """Word counts per arrival interval; each micro-batch counts only its own events."""
     from loglens.functions.text import tokens
     from loglens.functions.times import utc_floor
@@ -196,24 +214,26 @@ def run_agent_batch_word_count(spark, data_dir, out_dir=None, trigger=None, inte
                   .groupBy("interval_start", "word").agg(F.count("*").alias("n")))
         log.write(counts, batch_id)
 
-    _run(lines, "append", count_batch, out, trigger)
-    per_batch = log.read(spark, StructType.fromDDL("interval_start TIMESTAMP, word STRING, n BIGINT"))
+    _run(lines, "append", count_batch, out, trigger, state_partitions)
+    per_batch = log.read(spark, StructType.fromDDL(
+        "interval_start TIMESTAMP, word STRING, n BIGINT"))
     return per_batch.groupBy("interval_start", "word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def run_running_word_count(spark, data_dir, out_dir=None, trigger=None):
+def run_running_word_count(spark, data_dir, out_dir=None, trigger=None, state_partitions=None):
     """Cumulative word counts; every batch emits all words (complete mode)."""
     from loglens.plans.agent import word_count
 
     out = _out(spark, out_dir, "running_word_count")
     counts = word_count(_agent_lines_stream(spark, data_dir))
     sink = Snapshots(f"{out}/output")
-    _run(counts, "complete", sink, out, trigger)
+    _run(counts, "complete", sink, out, trigger, state_partitions)
     return sink.read(spark, StructType.fromDDL("word STRING, n BIGINT"))
 
 
 def run_sliding_word_count(spark, data_dir, out_dir=None, trigger=None,
-                           window="30 seconds", slide="10 seconds", watermark=None):
+                           window="30 seconds", slide="10 seconds", watermark=None,
+                           state_partitions=None):
     """Word counts per sliding window of receive time."""
     from loglens.functions.text import tokens
 
@@ -227,7 +247,7 @@ def run_sliding_word_count(spark, data_dir, out_dir=None, trigger=None,
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "word", "n"))
     sink = UpsertLog(f"{out}/output", ["window_start", "window_end", "word"])
-    _run(counts, "update", sink, out, trigger)
+    _run(counts, "update", sink, out, trigger, state_partitions)
     return sink.read(spark, StructType.fromDDL(
         "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, n BIGINT"))
 
@@ -243,20 +263,20 @@ def _topic_records(spark, data_dir, topics, source=None, max_files_per_trigger=N
 
 
 def run_topic_running_word_count(spark, data_dir, topics: Sequence[str] | None = GAME_TOPICS,
-                                 out_dir=None, trigger=None, source=None):
+                                 out_dir=None, trigger=None, source=None, state_partitions=None):
     """Cumulative word counts over record values of several topics."""
     from loglens.plans.agent import word_count
 
     out = _out(spark, out_dir, "topic_running_word_count")
     values = _topic_records(spark, data_dir, topics, source).where(F.col("value").isNotNull())
     sink = Snapshots(f"{out}/output")
-    _run(word_count(values, "value"), "complete", sink, out, trigger)
+    _run(word_count(values, "value"), "complete", sink, out, trigger, state_partitions)
     return sink.read(spark, StructType.fromDDL("word STRING, n BIGINT"))
 
 
 def run_topic_resume_word_count(spark, data_dir, topics: Sequence[str] | None = GAME_TOPICS,
                                 out_dir=None, trigger=None, source=None,
-                                max_files_per_trigger=1):
+                                max_files_per_trigger=1, state_partitions=None):
     """Per-batch word counts from the earliest offset, with capped intake.
 
     Offsets are committed to the checkpoint only after a batch's counts are
@@ -279,7 +299,7 @@ def run_topic_resume_word_count(spark, data_dir, topics: Sequence[str] | None =
                   .groupBy("word").agg(F.count("*").alias("n")))
         log.write(counts, batch_id)
 
-    _run(values, "append", count_batch, out, trigger)
+    _run(values, "append", count_batch, out, trigger, state_partitions)
     per_batch = log.read(spark, StructType.fromDDL("word STRING, n BIGINT"))
     return per_batch.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
@@ -290,7 +310,8 @@ def _item_uses_stream(spark, data_dir, source=None, topics=GAME_TOPICS):
     return item_uses_of(_topic_records(spark, data_dir, topics, source)).select("user", "ts")
 
 
-def run_item_use_window_times(spark, data_dir, out_dir=None, trigger=None, source=None):
+def run_item_use_window_times(spark, data_dir, out_dir=None, trigger=None, source=None,
+                              state_partitions=None):
     """Sorted use times per (sliding window, player), updated as records arrive."""
     from loglens.plans.topic import windowed
 
@@ -299,14 +320,14 @@ def run_item_use_window_times(spark, data_dir, out_dir=None, trigger=None, sourc
               .groupBy("window_start", "window_end", "user")
               .agg(F.collect_list("ts").alias("times")))
     sink = UpsertLog(f"{out}/output", ["window_start", "window_end", "user"])
-    _run(groups, "update", sink, out, trigger)
+    _run(groups, "update", sink, out, trigger, state_partitions)
     latest = sink.read(spark, StructType.fromDDL(
         "window_start TIMESTAMP, window_end TIMESTAMP, user STRING, times ARRAY<TIMESTAMP>"))
     return latest.withColumn("times", F.sort_array("times"))
 
 
 def run_item_burst_alerts(spark, data_dir, out_dir=None, trigger=None, source=None,
-                          client_factory=None):
+                          client_factory=None, state_partitions=None):
     """Streaming cheat detector: flags published to a key-value store per batch.
 
     State per (window, player) is three numbers (count, first, last use).
@@ -334,7 +355,7 @@ def run_item_burst_alerts(spark, data_dir, out_dir=None, trigger=None, source=No
                                       F.col("gap_ms").alias("v"))
         write_key_value(alerts, "k", "v", client_factory)
 
-    _run(stats, "update", publish, out, trigger)
+    _run(stats, "update", publish, out, trigger, state_partitions)
     latest = log.read(spark, StructType.fromDDL(
         "window_start TIMESTAMP, window_end TIMESTAMP, user STRING, n BIGINT, "
         "first TIMESTAMP, last TIMESTAMP"))

@@ -143,3 +143,13 @@ def test_upsert_log_compaction_keeps_newest_versions(spark, scratch_dir):
     assert log.compact(spark, schema) == 2
     log.write(spark.createDataFrame([("c", 7)], schema), 3)
     assert {tuple(r) for r in log.read(spark, schema).collect()} == {("a", 2), ("b", 5), ("c", 7)}
+
+
+def test_state_partitions_apply_to_one_stream_only(spark, odd, scratch_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = streams.run_stream_site_dwell(spark, odd, os.path.join(scratch_dir, "s"), state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.path.join(scratch_dir, "s", "checkpoint", "state")
+    assert sorted(d for d in os.listdir(os.path.join(state, "0")) if d.isdigit()) == ["0", "1", "2"]
+    batch = cell.site_dwell(cell.cell_events(spark.read.parquet(os.path.join(odd, "cell_log.parquet"))))
+    assert normalise(got.collect()) == normalise(batch.collect())
