@@ -23,18 +23,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.joins import broadcast_if_small
-from loglens.session import materialize
+from loglens.session import discard, materialize
 
 
-def connected_components(memberships: DataFrame, node: str, group: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Rows (node, component, size); component is the smallest node of its component."""
     edges = materialize(memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
                         .dropDuplicates(["n", "g"]), "components-edges")
-    labels = edges.select("n").distinct().withColumn("label", F.col("n"))
+    labels = materialize(edges.select("n").distinct().withColumn("label", F.col("n")), "components-labels")
 
-    for round_no in range(max_rounds):
+    changed = True
+    while changed:
         group_min = (edges.join(labels, "n").groupBy("g")
                      .agg(F.min("label").alias("glabel")))
         node_min = (edges.join(group_min, "g").groupBy("n")
@@ -54,14 +53,11 @@ def connected_components(memberships: DataFrame, node: str, group: str,
         # scan of it, not another join.
         updated = materialize(
             jumped.select("n", "label", (F.col("label") != F.col("old")).alias("changed")),
-            f"components-round-{round_no}")
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("n", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+            "components-round")
+        discard(labels)
+        labels = updated
+        changed = not labels.where("changed").isEmpty()
 
+    discard(edges)
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return (labels.join(broadcast_if_small(sizes), "label")
-            .select(F.col("n").alias(node), F.col("label").alias("component"), "size"))
+    return labels.join(sizes, "label").select(F.col("n").alias(node), F.col("label").alias("component"), "size")

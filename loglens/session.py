@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Times in the logs are UTC wall-clock
 # times, adaptive execution re-plans joins and coalesces small shuffles, and
@@ -74,16 +75,31 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, name: str):
+# Folders behind the tables that materialize() returned, for discard().
+_SAVED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
     This cuts the lineage like a checkpoint, computes ``df`` once (an uncached
     checkpoint computes it twice), and the written table survives the loss of
-    any executor.
+    any executor.  Spark also knows the size of a saved table, so it broadcasts
+    small ones in joins by itself and shuffles large ones.
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    saved = df.sparkSession.read.schema(df.schema).parquet(path)
+    _SAVED[saved] = path
+    return saved
+
+
+def discard(saved: DataFrame) -> None:
+    """Delete the files of a table that ``materialize`` returned, once nothing reads it any more."""
+    path = _SAVED.pop(saved)
+    jvm = saved.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(saved.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def require_local(spark: SparkSession, what: str) -> None:
