@@ -30,6 +30,11 @@ from pyspark.sql import functions as F
 from loglens.llm.words import Words, mix, split_words, text_slices, windows
 
 LAST = (1 << 63) - 1  # stands for a null id
+FLUSH_ROWS = 2_000_000  # windows that one task pairs up before it sends them
+
+# Hashes travel with their low 48 bits.  The bucket comes from other bits, so buckets of
+# any corpus hold few false pairs, and the automaton rejects those.
+SENT = np.uint64((1 << 48) - 1)
 
 
 class SuffixAutomaton:
@@ -96,6 +101,18 @@ def _numbers(column: pa.ChunkedArray | pa.Array, kind: type = np.int64) -> np.nd
     return np.concatenate([np.frombuffer(x.as_py(), kind) for x in column] or [np.zeros(0, kind)])
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _long(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The hashes that ``_short`` packed."""
+    packed = _numbers(column, np.uint8).reshape(-1, 6)
+    hashes = np.zeros((len(packed), 8), np.uint8)
+    hashes[:, :6] = packed
+    return hashes.view(np.uint64).reshape(-1)
+
+
 def _ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(LAST).to_numpy()
 
@@ -109,7 +126,9 @@ def _borrow(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     lenders = docs[new][np.cumsum(new) - 1] if len(order) else docs
     taken = docs != lenders
     taken[1:] &= (docs[1:] != docs[:-1]) | new[1:]
-    return order[taken], lenders[taken], order[new]
+    taken, lenders = order[taken], lenders[taken]
+    back = np.argsort(taken)
+    return taken[back], lenders[back], order[new]
 
 
 def _send(target: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
@@ -136,10 +155,6 @@ def _runs(mask: np.ndarray, *same: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from zip(at[np.r_[True, cut]].tolist(), at[np.r_[cut, True]].tolist(), strict=True)
 
 
-def _split_text(text: bytes) -> list[bytes]:
-    return [w for w in text.split()]  # bytes split at exactly the six separators
-
-
 class _Exchange:
     """The steps between the shuffles; ``buckets`` is the number of packed groups in each."""
 
@@ -149,41 +164,48 @@ class _Exchange:
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send one row per window to the window's bucket, and known borrowings along with them."""
         for batch in batches:
-            ids, hashes, rows = _ids(batch.column(0)), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            ids, hashes, docs = _ids(batch.column(0)), [], []
             for begin, end, data, offsets in text_slices(batch.column(1)):
                 found, first = windows(split_words(data, offsets), self.size)
                 hashes.append(found)
-                rows.append(np.repeat(np.arange(begin, end), np.diff(first)))
-            hashes, docs = np.concatenate(hashes), ids[np.concatenate(rows)]
-            taken, lenders, first = _borrow(hashes, docs)
-            first.sort()  # back to document order, so that a document's number is sent once for many windows
-            out = []
-            for to, (sent, owners) in _send(hashes[first] % np.uint64(self.buckets), hashes[first], docs[first]):
-                owners = np.frombuffer(owners, np.int64)
-                change = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-                out.append((to, [sent, owners[change].tobytes(), np.diff(change, append=len(owners)).tobytes(), None, None, None]))
-            for to, known in _send(hashes[taken] % np.uint64(self.buckets), docs[taken], lenders, hashes[taken]):
-                out.append((to, [b"", b"", b"", *known]))
-            yield _batch(out, ["bucket", "hashes", "docs", "counts", "doc", "lender", "hash"])
+                docs.append(np.repeat(ids[begin:end], np.diff(first)))
+                if end == len(ids) or sum(map(len, hashes)) >= FLUSH_ROWS:
+                    yield self._pair_up(np.concatenate(hashes), np.concatenate(docs))
+                    hashes, docs = [], []
+
+    def _pair_up(self, hashes: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+        bucket, hashes = (hashes >> np.uint64(32)) % np.uint64(self.buckets), hashes & SENT
+        taken, lenders, first = _borrow(hashes, docs)
+        first.sort()  # back to document order, so that a document's number is sent once for many windows
+        out = []
+        for to, (sent, owners) in _send(bucket[first], _short(hashes[first]), docs[first]):
+            owners = np.frombuffer(owners, np.int64)
+            change = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+            out.append((to, [sent, owners[change].tobytes(), np.diff(change, append=len(owners)).tobytes(), None, None, None]))
+        for to, known in _send(bucket[taken], docs[taken], lenders, _short(hashes[taken])):
+            out.append((to, [b"", b"", b"", *known]))
+        return _batch(out, ["bucket", "hashes", "docs", "counts", "doc", "lender", "hash"])
 
     def pair(self, table: pa.Table) -> pa.Table:
         """Tell borrowing and lending documents about their shared windows."""
-        hashes = _numbers(table["hashes"], np.uint64)
+        hashes = _long(table["hashes"])
         docs = np.repeat(_numbers(table["docs"]), _numbers(table["counts"]))
         taken, lenders, _ = _borrow(hashes, docs)
         doc = np.concatenate([docs[taken], _numbers(table["doc"].drop_null())])
         lender = np.concatenate([lenders, _numbers(table["lender"].drop_null())])
-        window = np.concatenate([hashes[taken], _numbers(table["hash"].drop_null(), np.uint64)])
+        window = np.concatenate([hashes[taken], _long(table["hash"].drop_null())])
         # A lender gets a row with itself as lender.
         _, once = np.unique(mix(window) ^ lender.view(np.uint64), return_index=True)
         doc, lender, window = (np.concatenate(x) for x in (
             (doc, lender[once]), (lender, lender[once]), (window, window[once])))
-        return pa.Table.from_batches([_batch(list(_send(doc % self.buckets, doc, lender, window)),
+        order = np.lexsort((lender, doc))  # long runs of equal numbers compress well
+        doc, lender, window = doc[order], lender[order], window[order]
+        return pa.Table.from_batches([_batch(list(_send(doc % self.buckets, doc, lender, _short(window))),
                                              ["bucket", "doc", "lender", "hash"])])
 
     def passages(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
         """Cut borrowed and lent passages out of the texts of one bucket."""
-        doc, lender, window = _numbers(shared["doc"]), _numbers(shared["lender"]), _numbers(shared["hash"], np.uint64)
+        doc, lender, window = _numbers(shared["doc"]), _numbers(shared["lender"]), _long(shared["hash"])
         keys, ids = mix(window ^ mix(doc.view(np.uint64))), _ids(docs["id"])
         order = np.argsort(keys)
         order, lent = order[doc[order] != lender[order]], np.unique(keys[doc == lender])
@@ -195,7 +217,7 @@ class _Exchange:
             words = split_words(data, offsets)
             found, first = windows(words, self.size)
             rows = np.repeat(np.arange(begin, end), np.diff(first))
-            key = mix(found ^ mix(ids[rows].view(np.uint64)))
+            key = mix((found & SENT) ^ mix(ids[rows].view(np.uint64)))
             word = np.arange(len(found)) - first[rows - begin] + words.first[rows - begin]
             for a, b in _runs(np.isin(key, lent), rows):
                 out.append((int(ids[rows[a]]), self._text(words, word[a], word[b]), None, None))
@@ -226,12 +248,12 @@ class _Exchange:
             else:
                 groups[owner][1].append((passage, docs, starts))
         doc, start, end = [], [], []
-        for lent, borrowed in groups.values():
+        for lent, borrowed in groups.values():  # bytes.split() knows exactly the six separators of words
             automaton = SuffixAutomaton()
             for passage in sorted(lent):
-                automaton.add(_split_text(passage))
+                automaton.add(passage.split())
             for passage, docs, starts in borrowed:
-                for a, b in automaton.repeats(_split_text(passage), self.size):
+                for a, b in automaton.repeats(passage.split(), self.size):
                     doc += docs
                     start += [a + s for s in starts]
                     end += [b + s for s in starts]
