@@ -9,9 +9,10 @@ IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 IPV4_MAX = 4294967295
 
 # Host of an absolute URL: a scheme (a letter, then letters, digits, '+', '.',
-# '-'), '://', optional user info ending in '@', then either a bracketed IPv6
+# '-'), '://', optional user info ending in '@' (never given back, so a URL with
+# user info alone has no host), then either a bracketed IPv6
 # literal or the text up to the first '/', '?', '#' or ':'.
-URL_HOST = (r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?"
+URL_HOST = (r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?+"
             r"(\[[^\]]*\]|[^\[/?#:][^/?#:]*)")
 
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from loglens.functions.fields import field, split_fields, trim_spaces
 from loglens.functions.times import parse_packed, utc_day, utc_hour
-from loglens.operators.joins import broadcast_if_small
 from loglens.operators.quarantine import distinct_lines, stage
 from loglens.operators.ranking import top_k_per_group
 from loglens.operators.sequence import with_next
+from loglens.session import materialize
 
 ENTER = "1"
 LEAVE = "0"
@@ -186,11 +186,9 @@ def top_sites_per_phone(dwell: DataFrame, k: int = 2) -> DataFrame:
     return ranked.select("phone", "site", "dwell", "rank")
 
 
-def dwell_with_coords(dwell: DataFrame, sites: DataFrame,
-                      max_broadcast_rows: int | None = None) -> DataFrame:
+def dwell_with_coords(dwell: DataFrame, sites: DataFrame) -> DataFrame:
     """Balanced dwell totals at listed sites, with the site coordinates."""
-    directory = (broadcast_if_small(sites) if max_broadcast_rows is None
-                 else broadcast_if_small(sites, max_broadcast_rows))
+    directory = materialize(sites, "site-directory")
     return (balanced_dwell(dwell).join(directory, "site", "inner")
             .select("phone", "site", "dwell", "lat", "lon"))
 
@@ -272,7 +270,7 @@ def file_line_counts(lines: DataFrame) -> DataFrame:
 
 def unlisted_sites(events: DataFrame, sites: DataFrame) -> DataFrame:
     """Event sites missing from the directory, with event and phone counts."""
-    missing = events.join(broadcast_if_small(sites.select("site")), "site", "left_anti")
+    missing = events.join(materialize(sites.select("site"), "listed-sites"), "site", "left_anti")
     per_phone = missing.groupBy("site", "phone").agg(F.count("*").alias("n"))
     return per_phone.groupBy("site").agg(
         F.sum("n").cast("bigint").alias("events"), F.count("*").alias("phones"))

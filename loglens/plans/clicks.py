@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from loglens.functions.fields import field, split_fields
 from loglens.functions.net import url_host
 from loglens.functions.times import parse_packed, utc_day, utc_hour
-from loglens.operators.joins import broadcast_if_small
 from loglens.operators.quarantine import distinct_lines, stage
 from loglens.operators.ranking import top_k, top_k_per_group
 
@@ -91,7 +90,7 @@ def top_urls_per_host(hits: DataFrame, k: int = 3) -> DataFrame:
 def top_urls_for_hosts(hits: DataFrame, hosts: Sequence[str] | DataFrame, k: int = 3) -> DataFrame:
     """The ranking restricted to the given hosts (a list, or a one-column table)."""
     if isinstance(hosts, DataFrame):
-        wanted = broadcast_if_small(hosts.select(F.col(hosts.columns[0]).alias("host")).distinct())
+        wanted = hosts.select(F.col(hosts.columns[0]).alias("host")).distinct()
         chosen = hits.join(wanted, "host", "left_semi")
     else:
         chosen = hits.where(F.col("host").isin(list(hosts))) if hosts else hits.where(F.lit(False))
@@ -127,20 +126,18 @@ def hourly_top_urls(hourly_hits: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("hour", "host", "url", "hits", "rank")
 
 
-def approx_top_urls(valid_clicks: DataFrame, support: float = 0.0075,
-                    capacity: int = 2000) -> DataFrame:
+def approx_top_urls(valid_clicks: DataFrame, support: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """URLs whose estimated share of clicks is at least ``support``.
 
-    Estimates undercount by at most N / (capacity + 1); with the defaults that
-    is 0.05% of N, so every URL with 1% of clicks is reported and none under
-    0.5% is.
+    One pass keeps ``tracked`` counters per task.  With the defaults, estimates are
+    off by less than 0.1% of all clicks, so every URL with 1% of clicks is reported
+    and none under 0.5% is.
     """
-    from loglens.operators.heavy_hitters import heavy_hitters
-
-    estimates, total = heavy_hitters(valid_clicks, "url", capacity)
-    n = total.first()["n"] or 0
-    return (estimates.where(F.col("est") >= F.lit(support * n))
-            .select(F.col("v").alias("url"), F.col("est").cast("double").alias("hits_est")))
+    at_most = int(1 / support) + 1  # no more URLs can have that share
+    found = valid_clicks.agg(F.expr(f"approx_top_k(url, {2 * at_most}, {tracked})").alias("top"),
+                             F.count("*").alias("n"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= support * F.col("n"))
+            .select(F.col("t.item").alias("url"), F.col("t.count").cast("double").alias("hits_est")))
 
 
 def route_groups(valid_clicks: DataFrame, routes: Sequence[tuple[str, int]],
@@ -259,14 +256,15 @@ url_parts AS (
   FROM url_log
 ), url_typed AS (
   SELECT DISTINCT path, line_no, line, len(f) AS nf, f[1] AS ts_text, f[2] AS url,
-         nullif(regexp_extract(f[2],
-           '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^\[/?#:][^/?#:]*)', 1), '') AS host
+         nullif(regexp_extract(
+           regexp_replace(split_part(split_part(split_part(f[2], '/', 3), '?', 1), '#', 1), '^[^@]*@', ''),
+           '^(\[[^\]]*\]|[^\[:][^:]*)', 1), '') AS host
   FROM url_parts
 ), clicks AS (
   SELECT path, line_no,
          CASE WHEN regexp_full_match(ts_text, '[0-9]{14}')
               THEN try_strptime(ts_text, '%Y%m%d%H%M%S') END AS ts, url, host
-  FROM url_typed WHERE nf >= 2 AND host IS NOT NULL
+  FROM url_typed WHERE nf >= 2 AND host IS NOT NULL AND regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.\-]*://')
 ), hits AS (
   SELECT host, url, count(*) AS hits FROM clicks GROUP BY host, url
 )"""

@@ -35,7 +35,7 @@ def parse_game_lines(lines: DataFrame) -> DataFrame:
     fields = split.select("path", "line_no", "line", (F.size(f) >= 4).alias("_n"),
                           trim_spaces(field(f, 0)).alias("_kind"), field(f, 1).alias("_ts"),
                           field(f, 2).alias("ip_text"), field(f, 3).alias("user"))
-    kind_num = F.when(F.col("_kind").rlike(r"^[0-9]{1,9}\z"), F.col("_kind").try_cast("int"))
+    kind_num = F.when(F.col("_kind").rlike(r"^[0-9]+\z"), F.col("_kind").try_cast("int"))
     typed = fields.select("path", "line_no", "line", "_n", kind_num.alias("_k"),
                           parse_cn_weekday(F.col("_ts")).alias("ts"), "user", "ip_text")
     valid = F.coalesce(F.col("_n") & (F.col("_k") <= 12) & F.col("ts").isNotNull()
@@ -308,7 +308,7 @@ game_parts AS (
                              lpad(p.h, 2, '0'), lpad(p.mi, 2, '0'), lpad(p.s, 2, '0')),
                       '%Y-%m-%d %H:%M:%S') AS ts
   FROM game_typed
-  WHERE nf >= 4 AND regexp_full_match(kind_text, '[0-9]{1,9}') AND CAST(kind_text AS BIGINT) <= 12
+  WHERE nf >= 4 AND regexp_full_match(kind_text, '[0-9]+') AND CAST(kind_text AS BIGINT) <= 12
     AND user <> '' AND p.y <> ''
 ), events AS (
   SELECT *, CAST(ts AS DATE) AS day FROM game_events WHERE ts IS NOT NULL

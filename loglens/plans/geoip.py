@@ -31,8 +31,8 @@ BLOCK_BITS = 16
 def parse_rule_lines(lines: DataFrame) -> DataFrame:
     f = split_fields(F.col("line"), "|", drop_trailing_empty=False)
     start_text, end_text = field(f, 2), field(f, 3)
-    start = F.when(start_text.rlike(r"^[0-9]{1,10}\z"), start_text.try_cast("bigint"))
-    end = F.when(end_text.rlike(r"^[0-9]{1,10}\z"), end_text.try_cast("bigint"))
+    start = F.when(start_text.rlike(r"^[0-9]+\z"), start_text.try_cast("bigint"))
+    end = F.when(end_text.rlike(r"^[0-9]+\z"), end_text.try_cast("bigint"))
     province = trim_spaces(field(f, 6))
     valid = F.coalesce((F.size(f) >= 7) & (start <= IPV4_MAX) & (end <= IPV4_MAX)
                        & (start <= end), F.lit(False))
@@ -157,10 +157,10 @@ def host_daily_traffic(lines: DataFrame) -> DataFrame:
                           field(f, 2).alias("host"), field(f, 4).alias("status"),
                           field(f, 5).alias("bytes"))
     ok = (fields.where(F.col("ts").isNotNull() & (F.col("host") != "")
-                       & F.col("status").rlike(r"^[0-9]{3}\z") & F.col("bytes").rlike(r"^[0-9]{1,18}\z"))
+                       & F.col("status").rlike(r"^[0-9]{3}\z") & F.col("bytes").rlike(r"^[0-9]+\z"))
           .dropDuplicates(["path", "line_no"]))
     return ok.groupBy(utc_day(F.col("ts")).alias("day"), "host").agg(
-        F.count("*").alias("requests"), F.sum(F.col("bytes").cast("bigint")).alias("bytes"),
+        F.count("*").alias("requests"), F.sum(F.col("bytes").cast("decimal(38,0)")).cast("decimal(38,0)").alias("bytes"),
         F.count_if(F.col("status").startswith("5")).alias("server_errors"))
 
 
@@ -231,7 +231,7 @@ def run_province_hits_to_db(spark, data_dir, out_dir=None, url=LOCAL_DB_URL,
     result = spark.read.parquet(f"{out}/counts").orderBy(
         F.desc("hits"), F.asc_nulls_last("province"))
     append_with_load_date(
-        result.select(F.col("province").alias("location"), F.col("hits").cast("int").alias("count")),
+        result.select(F.col("province").alias("location"), F.col("hits").alias("count")),
         url, table, load_date or datetime.date.today())
     return result
 
@@ -263,7 +263,7 @@ rule_parts AS (
   SELECT CAST(f[3] AS BIGINT) AS ip_start, CAST(f[4] AS BIGINT) AS ip_end,
          nullif(trim(f[7], ' '), '') AS province
   FROM rule_parts
-  WHERE len(f) >= 7 AND regexp_full_match(f[3], '[0-9]{1,10}') AND regexp_full_match(f[4], '[0-9]{1,10}')
+  WHERE len(f) >= 7 AND regexp_full_match(f[3], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
     AND CAST(f[3] AS BIGINT) <= 4294967295 AND CAST(f[4] AS BIGINT) <= 4294967295
     AND CAST(f[3] AS BIGINT) <= CAST(f[4] AS BIGINT)
 ), access_parts AS (
@@ -318,7 +318,7 @@ WITH parts AS (
   SELECT try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS ts, f[3] AS host, f[5] AS status, f[6] AS bytes
   FROM parts
   WHERE regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-    AND f[3] <> '' AND regexp_full_match(f[5], '[0-9]{3}') AND regexp_full_match(f[6], '[0-9]{1,18}')
+    AND f[3] <> '' AND regexp_full_match(f[5], '[0-9]{3}') AND regexp_full_match(f[6], '[0-9]+')
 )
 SELECT CAST(ts AS DATE) AS day, host, count(*) AS requests, sum(CAST(bytes AS BIGINT))::BIGINT AS bytes,
        count(*) FILTER (WHERE status LIKE '5%') AS server_errors

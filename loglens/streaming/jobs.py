@@ -8,11 +8,10 @@ to its own folder under ``<out>/output`` (see ``loglens.streaming.sinks``).
 restarting with the same ``out_dir`` resumes from the checkpoint, so records
 already processed are neither lost nor counted twice.
 
-No job sets a watermark by default: every record counts however late it
+No job sets a watermark: every record counts however late it
 arrives, so de-duplication and aggregation state is kept for all keys.  State
 lives in the RocksDB state store (see ``loglens.session``), which keeps it on
-local disk and in the checkpoint, not on the JVM heap.  Pass ``watermark`` to
-bound state when late records may be dropped.
+local disk and in the checkpoint, not on the JVM heap.
 """
 
 from __future__ import annotations
@@ -67,17 +66,8 @@ def _run(df, mode, sink, out, trigger, state_partitions=None):
     return query
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], time_col: str | None = None,
-           watermark: str | None = None) -> DataFrame:
-    """Drop repeated keys across batches.
-
-    Without a watermark every key is remembered, so every late record still
-    counts once.  With ``watermark`` (e.g. ``"2 days"``) on ``time_col``, keys
-    are forgotten once the watermark passes them and records later than the
-    watermark are dropped: bounded state in exchange for exactness.
-    """
-    if watermark and time_col:
-        return df.withWatermark(time_col, watermark).dropDuplicatesWithinWatermark(list(keys))
+def dedupe(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop repeated keys across batches; every key is remembered, so late records count once too."""
     return df.dropDuplicates(list(keys))
 
 
@@ -112,14 +102,13 @@ def _game_events_stream(spark, data_dir):
     return parse_game_lines(lines).where("valid").drop("line", "valid")
 
 
-def run_user_last_login(spark, data_dir, out_dir=None, trigger=None, watermark=None,
-                        state_partitions=None):
+def run_user_last_login(spark, data_dir, out_dir=None, trigger=None, state_partitions=None):
     """Per user: logins, first and last login, merged into a keyed table per batch."""
     from loglens.plans.game import LOGIN
 
     out = _out(spark, out_dir, "user_last_login")
     logins = dedupe(_game_events_stream(spark, data_dir).where(F.col("kind") == LOGIN),
-                    ["path", "line_no"], "ts", watermark)
+                    ["path", "line_no"])
     table = logins.groupBy("user").agg(F.count("*").alias("logins"),
                                        F.min("ts").alias("first_login"),
                                        F.max("ts").alias("last_login"))
@@ -129,8 +118,7 @@ def run_user_last_login(spark, data_dir, out_dir=None, trigger=None, watermark=N
         "user STRING, logins BIGINT, first_login TIMESTAMP, last_login TIMESTAMP"))
 
 
-def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None, watermark=None,
-                                  state_partitions=None):
+def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None, state_partitions=None):
     """Distinct registering or logging-in users per UTC day, late lines in their own day."""
     from loglens.functions.times import utc_day
     from loglens.plans.game import LOGIN, REGISTER
@@ -138,7 +126,7 @@ def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None, w
     out = _out(spark, out_dir, "stream_daily_active_users")
     active = dedupe(_game_events_stream(spark, data_dir).where(F.col("kind").isin(REGISTER, LOGIN))
                     .select(utc_day(F.col("ts")).alias("day"), "user", "ts"),
-                    ["day", "user"], "ts", watermark).select("day", "user")
+                    ["day", "user"]).select("day", "user")
     dau = active.groupBy("day").agg(F.count("*").alias("dau"))
     sink = UpsertLog(f"{out}/output", ["day"])
     _run(dau, "update", sink, out, trigger, state_partitions)
@@ -147,15 +135,14 @@ def run_stream_daily_active_users(spark, data_dir, out_dir=None, trigger=None, w
 
 # ---------------------------------------------------------------- cell log
 
-def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None, watermark=None,
-                          state_partitions=None):
+def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None, state_partitions=None):
     """Running dwell totals per (phone, site); events de-duplicated across batches."""
     from loglens.plans.cell import ENTER, LEAVE, parse_cell_lines, signed_time
 
     out = _out(spark, out_dir, "stream_site_dwell")
     events = dedupe(parse_cell_lines(_stream(spark, data_dir, "cell_log")).where("valid")
                     .select("phone", "site", "ts", "kind"),
-                    ["phone", "site", "kind", "ts"], "ts", watermark)
+                    ["phone", "site", "kind", "ts"])
     totals = events.groupBy("phone", "site").agg(
         F.count_if(F.col("kind") == ENTER).alias("enters"),
         F.count_if(F.col("kind") == LEAVE).alias("leaves"),
@@ -172,7 +159,7 @@ def run_stream_site_dwell(spark, data_dir, out_dir=None, trigger=None, watermark
 # ---------------------------------------------------------------- click log
 
 def run_hourly_top_urls_per_host(spark, data_dir, out_dir=None, trigger=None, k=3,
-                                 watermark=None, state_partitions=None):
+                                 state_partitions=None):
     """Hits per (hour, url) kept in state; the top k per (hour, host) ranked on read."""
     from loglens.plans.clicks import hourly_top_urls, hourly_url_hits, parse_url_lines
 
@@ -180,7 +167,7 @@ def run_hourly_top_urls_per_host(spark, data_dir, out_dir=None, trigger=None, k=
     clicks = dedupe(parse_url_lines(_stream(spark, data_dir, "url_log"))
                     .where(F.col("valid") & F.col("ts").isNotNull())
                     .select("path", "line_no", "ts", "url", "host"),
-                    ["path", "line_no"], "ts", watermark)
+                    ["path", "line_no"])
     hits = hourly_url_hits(clicks)
     sink = UpsertLog(f"{out}/output", ["hour", "host", "url"])
     _run(hits, "update", sink, out, trigger, state_partitions)
@@ -232,15 +219,12 @@ def run_running_word_count(spark, data_dir, out_dir=None, trigger=None, state_pa
 
 
 def run_sliding_word_count(spark, data_dir, out_dir=None, trigger=None,
-                           window="30 seconds", slide="10 seconds", watermark=None,
-                           state_partitions=None):
+                           window="30 seconds", slide="10 seconds", state_partitions=None):
     """Word counts per sliding window of receive time."""
     from loglens.functions.text import tokens
 
     out = _out(spark, out_dir, "sliding_word_count")
     lines = _agent_lines_stream(spark, data_dir)
-    if watermark:
-        lines = lines.withWatermark("received", watermark)
     counts = (lines.select("received", F.explode(tokens(F.col("line"))).alias("word"))
               .groupBy(F.window("received", window, slide).alias("w"), "word")
               .agg(F.count("*").alias("n"))
@@ -269,8 +253,8 @@ def run_topic_running_word_count(spark, data_dir, topics: Sequence[str] | None =
 
     out = _out(spark, out_dir, "topic_running_word_count")
     values = _topic_records(spark, data_dir, topics, source).where(F.col("value").isNotNull())
-    sink = Snapshots(f"{out}/output")
-    _run(word_count(values, "value"), "complete", sink, out, trigger, state_partitions)
+    sink = UpsertLog(f"{out}/output", ["word"])
+    _run(word_count(values, "value"), "update", sink, out, trigger, state_partitions)
     return sink.read(spark, StructType.fromDDL("word STRING, n BIGINT"))
 
 

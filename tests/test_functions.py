@@ -32,11 +32,13 @@ def test_url_hosts(spark):
     assert one(spark, url_host, "a.ex.com/x") is None
     assert one(spark, url_host, "http:/ / a.ex.com/x") is None
     assert one(spark, url_host, "") is None
+    for no_host in ("http://guest@/x", "http://u:p@/x", "http://guest@:80/x"):
+        assert one(spark, url_host, no_host) is None, no_host
 
 
 def test_ipv4_numbers(spark):
     # Addresses here are made up for the test.
-    assert one(spark, ipv4_number, "123.197.64.48") == 2076524592
+    assert one(spark, ipv4_number, "81.12.200.7") == 1359792135
     assert one(spark, ipv4_number, "0.0.0.0") == 0
     assert one(spark, ipv4_number, "255.255.255.255") == 4294967295
     for bad in ("1.2.3", "1.2.3.256", "-", "::1", " 1.2.3.4", "1.2.3.4.5", "1.2.3.0004"):
@@ -44,7 +46,7 @@ def test_ipv4_numbers(spark):
 
 
 def test_times(spark):
-    assert one(spark, parse_cn_weekday, "2016年2月1日,星期一,10:01:08") == datetime.datetime(2016, 2, 1, 10, 1, 8)
+    assert one(spark, parse_cn_weekday, "2024年3月5日,星期二,07:09:11") == datetime.datetime(2024, 3, 5, 7, 9, 11)
     assert one(spark, parse_cn_weekday, "2025年10月05日,星期日,13:53:16") == datetime.datetime(2025, 10, 5, 13, 53, 16)
     assert one(spark, parse_cn_weekday, "2025-10-05 13:53:16") is None
     assert one(spark, parse_cn_weekday, "2025年2月30日,星期日,13:53:16") is None

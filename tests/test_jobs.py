@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators.components import connected_components
-from loglens.operators.heavy_hitters import heavy_hitters
 from loglens.operators.joins import range_lookup
 from loglens.operators.sequence import with_next
 from loglens.plans import cell, game, geoip, topic
@@ -135,13 +134,14 @@ def test_burst_scores(spark):
 
 
 def test_heavy_hitters_bounds(spark):
+    from loglens.plans import clicks
+
     values = ["hot"] * 500 + ["warm"] * 120 + [f"cold{i}" for i in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "url STRING").repartition(4)
-    estimates, total = heavy_hitters(df, "url", capacity=100)
-    est = {r.v: r.est for r in estimates.collect()}
-    n = total.first()["n"]
-    assert n == len(values)
-    assert abs(est["hot"] - 500) <= n / 101 and abs(est.get("warm", 0) - 120) <= n / 101
+    est = {r.url: r.hits_est for r in clicks.approx_top_urls(df, 0.03, tracked=1000).collect()}
+    n = len(values)
+    assert set(est) == {"hot", "warm"}
+    assert abs(est["hot"] - 500) <= n / 101 and abs(est["warm"] - 120) <= n / 101
 
 
 def test_components_match_union_find(spark):
@@ -158,29 +158,29 @@ def test_components_match_union_find(spark):
 def test_golden_dwell_two_phones_three_sites(spark):
     # Two phones visiting three sites on one day, made up for the test.
     visits = {
-        ("13000000001", S1): [("0824", "1700")],
-        ("13000000001", S2): [("0751", "0813"), ("1750", "2200")],
-        ("13000000001", S3): [("0812", "0819"), ("1710", "1716")],
-        ("13000000002", S1): [("0825", "1800")],
-        ("13000000002", S2): [("0750", "0810"), ("1820", "2300")],
-        ("13000000002", S3): [("0811", "0820"), ("1805", "1815")],
+        ("13000000001", S1): [("0630", "0705")],
+        ("13000000001", S2): [("0710", "1140")],
+        ("13000000001", S3): [("1200", "1245"), ("1300", "1530")],
+        ("13000000002", S1): [("0915", "0950"), ("2000", "2310")],
+        ("13000000002", S2): [("1000", "1020")],
+        ("13000000002", S3): [("1030", "1945")],
     }
     rows = []
     for (phone, site), spans in visits.items():
         for enter, leave in spans:
-            rows.append(f"{phone},20250327{enter}00,{site},1")
-            rows.append(f"{phone},20250327{leave}00,{site},0")
+            rows.append(f"{phone},20251014{enter}00,{site},1")
+            rows.append(f"{phone},20251014{leave}00,{site},0")
     dwell = cell.site_dwell(cell.cell_events(lines(spark, rows)))
     got = {(r.phone[-1], r.site[0]): r.dwell for r in dwell.collect()}
-    assert got == {("1", "A"): 30960, ("1", "B"): 16320, ("1", "C"): 780,
-                   ("2", "A"): 34500, ("2", "B"): 18000, ("2", "C"): 1140}
+    assert got == {("1", "A"): 2100, ("1", "B"): 16200, ("1", "C"): 11700,
+                   ("2", "A"): 13500, ("2", "B"): 1200, ("2", "C"): 33300}
     top = cell.top_sites_per_phone(dwell).collect()
     assert sorted((r.phone[-1], r.site[0], r.rank) for r in top) == [
-        ("1", "A", 1), ("1", "B", 2), ("2", "A", 1), ("2", "B", 2)]
+        ("1", "B", 1), ("1", "C", 2), ("2", "A", 2), ("2", "C", 1)]
     packed = cell.site_dwell(cell.cell_events(lines(spark, rows)), basis="packed")
     got = {(r.phone[-1], r.site[0]): r.dwell for r in packed.collect()}
-    assert got == {("1", "A"): 87600, ("1", "B"): 51200, ("1", "C"): 1300,
-                   ("2", "A"): 97500, ("2", "B"): 54000, ("2", "C"): 1900}
+    assert got == {("1", "A"): 7500, ("1", "B"): 43000, ("1", "C"): 27500,
+                   ("2", "A"): 34500, ("2", "B"): 2000, ("2", "C"): 91500}
 
 
 def test_url_ties_keep_smallest_urls(spark):
@@ -220,12 +220,12 @@ def test_sort_rows_by_score_then_age(spark):
     from loglens.operators.ranking import sort_rows
 
     # Names, scores and ages made up for the test.
-    people = spark.createDataFrame([("a", 80, 23), ("b", 80, 24), ("c", 90, 25), ("d", 90, 20),
-                                    ("e", 80, 30)], "name STRING, score INT, age INT")
+    people = spark.createDataFrame([("kim", 71, 41), ("lou", 71, 19), ("mia", 64, 33), ("ned", 88, 27),
+                                    ("oto", 71, 35)], "name STRING, score INT, age INT")
     ranked = [r.name for r in sort_rows(people, [("score", "desc"), ("age", "desc")]).collect()]
-    assert ranked == ["c", "d", "e", "b", "a"]
+    assert ranked == ["ned", "kim", "oto", "lou", "mia"]
     by_age = [r.name for r in sort_rows(people, [("age", "desc")]).collect()]
-    assert by_age == ["e", "c", "b", "a", "d"]
+    assert by_age == ["kim", "oto", "mia", "ned", "lou"]
 
 
 def test_staging_without_rejects_or_rows(spark, scratch_dir):

@@ -15,11 +15,11 @@ def test_positions_are_exact_and_dense(spark):
 
 
 def test_zip_pairs_rows_in_order(spark):
-    # Words and numbers as in a small inline example, made up for the test.
-    words = spark.createDataFrame([(0, "java"), (1, "php"), (2, "Hadoop")], "i INT, word STRING")
-    nums = spark.createDataFrame([(10, 2), (11, 2), (12, 3)], "j INT, n INT")
+    # Words and numbers made up for the test.
+    words = spark.createDataFrame([(4, "birch"), (9, "cedar"), (7, "maple")], "i INT, word STRING")
+    nums = spark.createDataFrame([(231, 1), (100, 8), (230, 5)], "j INT, n INT")
     got = [(r.word, r.n) for r in zip_by_position(words, nums, ["i"], ["j"]).collect()]
-    assert got == [("java", 2), ("php", 2), ("Hadoop", 3)]
+    assert got == [("birch", 8), ("maple", 5), ("cedar", 1)]
 
 
 def test_zip_rejects_unequal_lengths(spark):

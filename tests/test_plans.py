@@ -66,12 +66,7 @@ def test_scans_read_only_needed_columns(spark, odd):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-def test_python_only_in_heavy_hitters(spark, odd):
-    from loglens.operators.heavy_hitters import partition_summaries
-
-    clicks_df = clicks.clicks(clicks._lines(spark, odd))
-    summaries = plan_of(partition_summaries(clicks_df, "url", 100))
-    assert "MapInPandas" in summaries and "BatchEvalPython" not in summaries
+def test_heavy_hitters_run_no_python(spark, odd):
     result = plan_of(clicks.run_approx_top_urls(spark, odd))
     for word in ("MapInPandas", "BatchEvalPython", "ArrowEvalPython"):
         assert word not in result, word

@@ -102,15 +102,17 @@ def test_late_use_completes_a_burst(spark, scratch_dir):
     store.close()
 
 
-def test_watermarked_dedupe_matches_when_nothing_is_late(spark, odd, scratch_dir):
-    # A watermark far wider than the data's time span drops nothing.
-    got = streams.run_stream_site_dwell(spark, odd, os.path.join(scratch_dir, "w"),
-                                        watermark="3650 days")
-    batch = cell.site_dwell(cell.cell_events(spark.read.parquet(os.path.join(odd, "cell_log.parquet"))))
-    assert normalise(got.collect()) == normalise(batch.collect())
-    logins = streams.run_user_last_login(spark, odd, os.path.join(scratch_dir, "u"),
-                                         watermark="3650 days")
-    assert logins.count() == streams.run_user_last_login(spark, odd).count()
+def test_late_records_always_count(spark, scratch_dir):
+    # Lines made up for the test; the second file arrives a day late.
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
+    site = "A" * 32
+    for day, kind in (("02", 1), ("01", 1), ("01", 0), ("02", 0)):
+        hour = "08" if kind else "09"
+        spark.createDataFrame([(f"f{day}", kind, f"13000000001,202510{day}{hour}0000,{site},{kind}")],
+                              "path STRING, line_no BIGINT, line STRING").coalesce(1).write.mode("append").parquet(
+            os.path.join(data, "cell_log.parquet"))
+        got = streams.run_stream_site_dwell(spark, data, out)
+    assert [r.dwell for r in got.collect()] == [7200]
 
 
 def test_topic_batches_resume_without_double_counting(spark, odd, scratch_dir):
