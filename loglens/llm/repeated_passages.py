@@ -135,7 +135,7 @@ def _send(target: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[
     """Pack the values for each target."""
     order = np.argsort(target, kind="stable")
     targets, first = np.unique(target[order], return_index=True)
-    for to, a, b in zip(targets.tolist(), first, [*first[1:], len(order)], strict=True):
+    for to, a, b in zip(targets.tolist(), first, np.append(first, len(order))[1:], strict=True):
         yield to, [c[order[a:b]].tobytes() for c in columns]
 
 
@@ -181,7 +181,7 @@ class _Exchange:
         for to, (sent, owners) in _send(bucket[first], _short(hashes[first]), docs[first]):
             owners = np.frombuffer(owners, np.int64)
             change = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-            out.append((to, [sent, owners[change].tobytes(), np.diff(change, append=len(owners)).tobytes(), None, None, None]))
+            out.append((to, [sent, owners[change].tobytes(), np.diff(change, append=len(owners)).astype(np.int32).tobytes(), None, None, None]))
         for to, known in _send(bucket[taken], docs[taken], lenders, _short(hashes[taken])):
             out.append((to, [b"", b"", b"", *known]))
         return _batch(out, ["bucket", "hashes", "docs", "counts", "doc", "lender", "hash"])
@@ -189,7 +189,7 @@ class _Exchange:
     def pair(self, table: pa.Table) -> pa.Table:
         """Tell borrowing and lending documents about their shared windows."""
         hashes = _long(table["hashes"])
-        docs = np.repeat(_numbers(table["docs"]), _numbers(table["counts"]))
+        docs = np.repeat(_numbers(table["docs"]), _numbers(table["counts"], np.int32))
         taken, lenders, _ = _borrow(hashes, docs)
         doc = np.concatenate([docs[taken], _numbers(table["doc"].drop_null())])
         lender = np.concatenate([lenders, _numbers(table["lender"].drop_null())])
@@ -296,7 +296,7 @@ class _Exchange:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 13,
-                   bucket_bytes: int = 4 << 20) -> DataFrame:
+                   bucket_bytes: int = 8 << 20) -> DataFrame:
     """Add n_words, n_removed and kept_text to every row.
 
     Removes each word that is part of ``size`` consecutive words which a document
