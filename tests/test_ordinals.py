@@ -27,3 +27,19 @@ def test_zip_rejects_unequal_lengths(spark):
     b = spark.createDataFrame([(1,), (2,)], "i INT")
     with pytest.raises(ValueError):
         zip_by_position(a, b, ["i"], ["i"])
+
+
+def test_load_report_equals_sql(spark):
+    import os
+
+    import duckdb
+
+    from loglens.plans import load
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    with duckdb.connect() as db:
+        for table in ("load_labels", "load_values"):
+            db.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        want = db.execute(f"SELECT label_no, site, value_no, mbits FROM ({load.LOAD_REPORT_SQL}) ORDER BY 1").fetchall()
+    got = load.run_load_report(spark, folder).select("label_no", "site", "value_no", "mbits").orderBy("label_no")
+    assert list(map(tuple, got.collect())) == want
