@@ -24,10 +24,12 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     """Add ``next_col``: a struct of ``carry`` taken from the following row.
 
     Rows follow each other within ``keys`` in ascending ``order``; ``bucket``
-    must not decrease along that order.  The last row of a key gets null.
+    must not decrease along that order.  The last row of a key gets null.  Rows
+    with a null key or bucket follow nothing and are left out; saying so before the
+    two branches part keeps them equal, so Spark reads the input once for both.
     """
     keys = list(keys)
-    rows = df.withColumn("_bucket", bucket)
+    rows = df.withColumn("_bucket", bucket).dropna(subset=[*keys, "_bucket"])
     piece = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     rows = rows.withColumn("_next", F.lead(F.struct(*carry)).over(piece))
 

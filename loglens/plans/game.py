@@ -92,14 +92,41 @@ def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("day", utc_day(F.col("ts")))
 
 
+def user_days(events: DataFrame) -> DataFrame:
+    """Per (day, user): register lines, and whether the user logged in."""
+    return _dated(events).groupBy("day", "user").agg(
+        F.count_if(F.col("kind") == REGISTER).alias("regs"),
+        F.max(F.col("kind") == LOGIN).alias("login"))
+
+
 def daily_counts(events: DataFrame) -> DataFrame:
     """Per day with a valid event: dnu (register lines) and dau (distinct active users)."""
-    dated = _dated(events)
-    per_user = dated.groupBy("day", "user").agg(
-        F.count_if(F.col("kind") == REGISTER).alias("regs"),
-        F.max(F.col("kind").isin(REGISTER, LOGIN)).alias("active"))
-    return per_user.groupBy("day").agg(
-        F.sum("regs").cast("bigint").alias("dnu"), F.count_if("active").alias("dau"))
+    return user_days(events).groupBy("day").agg(
+        F.sum("regs").cast("bigint").alias("dnu"),
+        F.count_if(F.col("login") | (F.col("regs") > 0)).alias("dau"))
+
+
+def returning_users(events: DataFrame, max_n: int) -> DataFrame:
+    """Per day: dnu, dau, and for n = 0..max_n the cohort of n days before and who returned.
+
+    ``cohorts[n]`` counts the register lines of n days before and ``retained[n]`` those
+    whose user logs in on the day.  Each (day, user) hands its register lines on to
+    the following days, where they meet the user's own row in one aggregation: no
+    join, and no user's days are ever paired with each other.  ``seen`` tells days with
+    an event from days that only got lines handed on.
+    """
+    ages = F.when(F.col("regs") > 0, F.sequence(F.lit(0), F.lit(max_n))).otherwise(F.array(F.lit(0)))
+    handed = user_days(events).withColumn("n", F.explode(ages))
+    own = F.col("n") == 0
+    met = handed.groupBy(F.date_add("day", F.col("n")).alias("day"), "user").agg(
+        F.max(own).alias("seen"), F.max(own & F.col("login")).alias("login"),
+        *[F.sum(F.when(F.col("n") == n, F.col("regs")).otherwise(0)).alias(f"_{n}") for n in range(max_n + 1)])
+    counts = [F.sum(f"_{n}").cast("bigint") for n in range(max_n + 1)]
+    kept = [F.sum(F.when(F.col("login"), F.col(f"_{n}")).otherwise(0)).cast("bigint") for n in range(max_n + 1)]
+    return met.groupBy("day").agg(
+        F.max("seen").alias("seen"), F.sum("_0").cast("bigint").alias("dnu"),
+        F.count_if(F.col("login") | (F.col("_0") > 0)).alias("dau"),
+        F.array(*counts).alias("cohorts"), F.array(*kept).alias("retained"))
 
 
 def daily_new_users(events: DataFrame) -> DataFrame:
@@ -129,50 +156,34 @@ def retained_cohort_rows(events: DataFrame) -> DataFrame:
     return kept.select("day", "path", "line_no", "user")
 
 
-def next_day_retention(events: DataFrame) -> DataFrame:
-    """Per day with a valid event: cohort (yesterday's register lines), retained, rate."""
-    days = _dated(events).select("day").distinct()
-    regs = _registrations(events)
-    cohorts = regs.groupBy(F.date_add("reg_day", 1).alias("day")).agg(F.count("*").alias("cohort"))
-    retained = retained_cohort_rows(events).groupBy("day").agg(F.count("*").alias("retained"))
-    joined = days.join(cohorts, "day", "left").join(retained, "day", "left")
-    cohort = F.coalesce("cohort", F.lit(0)).cast("bigint")
-    kept = F.coalesce("retained", F.lit(0)).cast("bigint")
-    return joined.select("day", cohort.alias("cohort"), kept.alias("retained"),
-                         F.when(cohort > 0, kept / cohort).cast("double").alias("rate"))
-
-
 def game_daily_kpis(events: DataFrame, day=None) -> DataFrame:
     """The daily report: dnu, dau, cohort, retained and rate for every day (or one)."""
-    report = daily_counts(events).join(next_day_retention(events), "day", "inner").select(
-        "day", "dnu", "dau", "cohort", "retained", "rate")
+    cohort, kept = F.col("cohorts")[1], F.col("retained")[1]
+    report = returning_users(events, 1).where("seen").select(
+        "day", "dnu", "dau", cohort.alias("cohort"), kept.alias("retained"),
+        F.when(cohort > 0, kept / cohort).cast("double").alias("rate"))
     if day is not None:
         report = report.where(F.col("day") == F.lit(day).cast("date"))
     return report
 
 
+def next_day_retention(events: DataFrame) -> DataFrame:
+    """Per day with a valid event: cohort (yesterday's register lines), retained, rate."""
+    return game_daily_kpis(events).select("day", "cohort", "retained", "rate")
+
+
 def retention_curve(events: DataFrame, max_n: int = 7) -> DataFrame:
     """N-day retention per registration day for n = 1..max_n (up to the last day)."""
-    regs = _registrations(events)
-    logins = _login_days(events)
-    gaps = (regs.join(logins, "user")
-            .select("path", "line_no", "reg_day",
-                    F.datediff("login_day", "reg_day").alias("n"))
-            .where((F.col("n") >= 1) & (F.col("n") <= max_n)).distinct())
-    retained = gaps.groupBy("reg_day", "n").agg(F.count("*").alias("retained"))
-    # One row per calendar day: its register lines, and the last day of the log
-    # from a window over this day table (a row per day, not per event).
-    per_day = _dated(events).groupBy("day").agg(
-        F.count_if(F.col("kind") == REGISTER).alias("cohort"))
-    per_day = per_day.withColumn("last", F.max("day").over(Window.partitionBy()))
-    curve = (per_day.where(F.col("cohort") > 0).withColumnRenamed("day", "reg_day")
-             .withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(max_n))))
-             .where(F.date_add("reg_day", F.col("n")) <= F.col("last")))
-    out = curve.join(retained, ["reg_day", "n"], "left")
-    kept = F.coalesce("retained", F.lit(0)).cast("bigint")
-    return out.select(F.col("reg_day").alias("cohort_day"), F.col("n").cast("int").alias("n"),
-                      F.col("cohort").cast("bigint").alias("cohort"), kept.alias("retained"),
-                      (kept / F.col("cohort")).cast("double").alias("rate"))
+    days = returning_users(events, max_n)
+    # The last day of the log, from a window over one row per day.
+    dated = days.withColumn("last", F.max(F.when(F.col("seen"), F.col("day"))).over(Window.partitionBy()))
+    n = F.col("n")
+    return (dated.where(F.col("day") <= F.col("last"))
+            .withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(max_n))))
+            .select(F.date_sub("day", n).alias("cohort_day"), "n", F.get("cohorts", n).alias("cohort"),
+                    F.get("retained", n).alias("retained"))
+            .where(F.col("cohort") > 0)
+            .withColumn("rate", (F.col("retained") / F.col("cohort")).cast("double")))
 
 
 def game_sessions(events: DataFrame) -> DataFrame:
