@@ -29,7 +29,9 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     two branches part keeps them equal, so Spark reads the input once for both.
     """
     keys = list(keys)
-    rows = df.withColumn("_bucket", bucket).dropna(subset=[*keys, "_bucket"])
+    rows = df.withColumn("_bucket", bucket)
+    for col in [*keys, "_bucket"]:
+        rows = rows.where(F.col(col).isNotNull())
     piece = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     rows = rows.withColumn("_next", F.lead(F.struct(*carry)).over(piece))
 
