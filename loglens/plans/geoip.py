@@ -13,15 +13,18 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.fields import field, split_fields, trim_spaces
 from loglens.functions.net import IPV4_MAX, ipv4_number
-from loglens.functions.times import parse_iso, utc_day
+from loglens.functions.times import floor_div, parse_iso, utc_day
 from loglens.operators.joins import range_lookup
 from loglens.operators.quarantine import distinct_lines, stage
+from loglens.operators.ranking import top_k_per_group
 from loglens.operators.sequence import with_next
+from loglens.plans.clicks import CLICKS_SQL_CTE, parse_url_lines
+from loglens.session import materialize
 
 BLOCK_BITS = 16
 
@@ -164,6 +167,46 @@ def host_daily_traffic(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("status").startswith("5")).alias("server_errors"))
 
 
+def web_sessions(lines: DataFrame, silence_s: int = 1800) -> DataFrame:
+    """Visits per address: requests at most ``silence_s`` apart, with their distinct pages.
+
+    Requests of one address within one slot of ``silence_s`` always belong together,
+    so they are reduced to a row per slot and page first.  Only the slots of an
+    address are put in order, which keeps the busiest address small.
+    """
+    requests = (parse_access_lines(lines).where(F.col("valid") & F.col("ts").isNotNull())
+                .select("path", "line_no", "ip_num", F.unix_seconds("ts").alias("s"),
+                        field(split_fields(F.col("line"), "|", drop_trailing_empty=False), 3).alias("page"))
+                .dropDuplicates(["path", "line_no"]))
+    pages = materialize(requests.groupBy("ip_num", floor_div(F.col("s"), silence_s).alias("slot"), "page").agg(
+        F.min("s").alias("first"), F.max("s").alias("last"), F.count("*").alias("n")), "request-slots")
+    in_order = Window.partitionBy("ip_num").orderBy("slot")
+    slots = pages.groupBy("ip_num", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    before = F.lag("last").over(in_order)
+    starts = slots.withColumn("start", F.when(before.isNull() | (F.col("first") - before > silence_s), F.col("first")))
+    sessions = starts.select("ip_num", "slot", F.last("start", ignorenulls=True).over(in_order).alias("start"))
+    per_page = pages.join(sessions, ["ip_num", "slot"]).groupBy("ip_num", "start", "page").agg(
+        F.max("last").alias("last"), F.sum("n").alias("n"))
+    return per_page.groupBy("ip_num", "start").agg(
+        F.max("last").alias("last"), F.sum("n").cast("bigint").alias("requests"), F.count("page").alias("pages")).select(
+        "ip_num", F.timestamp_seconds("start").alias("session_start"), F.timestamp_seconds("last").alias("session_end"),
+        "requests", "pages")
+
+
+def province_top_hosts(click_lines: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
+    """The k hosts that visitors from each province click most; null is a province of its own.
+
+    Clicks are counted per (address, host) before the lookup.
+    """
+    client = field(split_fields(F.col("line"), "\t", drop_trailing_empty=False), 2)
+    per_client = (parse_url_lines(click_lines).where("valid")
+                  .select("path", "line_no", "host", ipv4_number(trim_spaces(client)).alias("ip_num"))
+                  .dropDuplicates(["path", "line_no"])
+                  .groupBy("ip_num", "host").agg(F.count("*").alias("n")))
+    clicks = with_province(per_client, rules).groupBy("province", "host").agg(F.sum("n").cast("bigint").alias("clicks"))
+    return top_k_per_group(clicks, ["province"], [F.desc("clicks"), F.asc("host")], k)
+
+
 # ---------------------------------------------------------------- jobs
 
 def _lines(spark, data_dir, name):
@@ -236,6 +279,14 @@ def run_province_hits_to_db(spark, data_dir, out_dir=None, url=LOCAL_DB_URL,
     return result
 
 
+def run_web_sessions(spark, data_dir):
+    return web_sessions(_lines(spark, data_dir, "access_log"))
+
+
+def run_province_top_hosts(spark, data_dir, k=3):
+    return province_top_hosts(_lines(spark, data_dir, "url_log"), ip_rules(_lines(spark, data_dir, "ip_rules")), k)
+
+
 def run_province_daily_hits(spark, data_dir):
     return province_daily_hits(_located(spark, data_dir))
 
@@ -323,3 +374,24 @@ WITH parts AS (
 SELECT CAST(ts AS DATE) AS day, host, count(*) AS requests, sum(CAST(bytes AS BIGINT))::BIGINT AS bytes,
        count(*) FILTER (WHERE status LIKE '5%') AS server_errors
 FROM typed WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+WEB_SESSIONS_SQL = f"""WITH {GEO_SQL_CTE}, timed AS (
+  SELECT r.ip_num, r.ts, o.f[4] AS page,
+         epoch(r.ts) - epoch(lag(r.ts) OVER (PARTITION BY r.ip_num ORDER BY r.ts)) AS gap
+  FROM requests r JOIN access_ok o USING (path, line_no) WHERE r.ts IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE gap > 1800) OVER (PARTITION BY ip_num ORDER BY ts) AS session FROM timed)
+SELECT ip_num, min(ts), max(ts), count(*), count(DISTINCT page) FROM numbered GROUP BY ip_num, session"""
+
+PROVINCE_TOP_HOSTS_SQL = f"""WITH {GEO_SQL_CTE}, {CLICKS_SQL_CTE}, client AS (
+  SELECT DISTINCT path, line_no, trim(string_split(line, chr(9))[3], ' ') AS ip FROM url_log
+), numbered AS (
+  SELECT host, CASE WHEN regexp_full_match(ip, '([0-9]{{1,3}}\\.){{3}}[0-9]{{1,3}}')
+                     AND list_max(list_transform(string_split(ip, '.'), lambda x: TRY_CAST(x AS BIGINT))) <= 255
+                THEN list_reduce(list_transform(string_split(ip, '.'), lambda x: TRY_CAST(x AS BIGINT)), lambda a, b: a * 256 + b) END AS n
+  FROM clicks JOIN client USING (path, line_no)
+), per_host AS (
+  SELECT province, host, count(*) AS clicks
+  FROM numbered LEFT JOIN rules ON n BETWEEN ip_start AND ip_end GROUP BY ALL)
+SELECT province, host, clicks, row_number() OVER (PARTITION BY province ORDER BY clicks DESC, host) AS rank
+FROM per_host QUALIFY rank <= 3"""

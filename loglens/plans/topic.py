@@ -96,6 +96,22 @@ def topic_offset_audit(topic_rows: DataFrame) -> DataFrame:
                 "min_offset", "max_offset", "tombstones", "max_received"))
 
 
+def resume_positions(topic_rows: DataFrame, saved: DataFrame) -> DataFrame:
+    """Where a reader of each partition starts again, given its saved positions.
+
+    Returns topic, kafka_partition, saved_offset, start_offset and lost.  A partition
+    starts at its smallest offset when nothing was saved or when the saved offset has
+    expired; ``lost`` counts the offsets between the two.
+    """
+    smallest = topic_rows.groupBy("topic", "kafka_partition").agg(F.min("offset").alias("first"))
+    known = saved.dropDuplicates(["topic", "kafka_partition"]).select(
+        "topic", "kafka_partition", F.col("next_offset").alias("saved_offset"))
+    start = F.greatest("saved_offset", "first")
+    return smallest.join(known, ["topic", "kafka_partition"], "left").select(
+        "topic", "kafka_partition", "saved_offset", start.alias("start_offset"),
+        F.coalesce(start - F.col("saved_offset"), F.lit(0)).cast("bigint").alias("lost"))
+
+
 def windowed(uses: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
     """Each use in every sliding window holding it: window_start, window_end, user, ts."""
     return uses.select(F.window("ts", window, slide).alias("w"), "user", "ts").select(
@@ -120,10 +136,15 @@ def gap_ms(n: Column, first: Column, last: Column) -> Column:
     return (span / n).cast("bigint")
 
 
+def score_bursts(stats: DataFrame, min_uses: int = MIN_USES, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
+    """Window statistics with ``gap_ms`` and whether the group is ``flagged``."""
+    scored = stats.withColumn("gap_ms", gap_ms(F.col("n"), F.col("first"), F.col("last")))
+    return scored.withColumn("flagged", (F.col("n") >= min_uses) & (F.col("gap_ms") < max_gap_ms))
+
+
 def bursts(stats: DataFrame, min_uses: int = MIN_USES, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
     """Flagged (window, user) groups from window statistics."""
-    scored = stats.withColumn("gap_ms", gap_ms(F.col("n"), F.col("first"), F.col("last")))
-    return (scored.where((F.col("n") >= min_uses) & (F.col("gap_ms") < max_gap_ms))
+    return (score_bursts(stats, min_uses, max_gap_ms).where("flagged")
             .select("window_start", "window_end", "user", F.col("n").cast("bigint").alias("n"),
                     "gap_ms"))
 
@@ -218,4 +239,20 @@ ITEM_BURSTS_SQL = f"""WITH {TOPIC_SQL_CTE}, watched AS (
   SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, user, count(*) AS n,
          CAST(trunc((epoch_ms(max(ts)) - epoch_ms(min(ts))) / count(*)) AS BIGINT) AS gap_ms
   FROM placed GROUP BY 1, 2, 3)
-SELECT window_start::TIMESTAMP, window_end::TIMESTAMP, user, n, gap_ms FROM stats WHERE n > 3 AND gap_ms < 1000"""
+SELECT window_start::TIMESTAMP AS window_start, window_end::TIMESTAMP AS window_end, user, n, gap_ms FROM stats WHERE n > 3 AND gap_ms < 1000"""
+
+ALERT_KEYS_SQL = f"""
+SELECT user || '_' || epoch_ms(window_end) AS key, CAST(gap_ms AS VARCHAR) AS value FROM ({ITEM_BURSTS_SQL})"""
+
+TOPIC_RESUME_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, kafka_partition, "offset" AS o FROM chat_topic
+), starts AS (
+  SELECT r.topic, r.kafka_partition, any_value(c.next_offset) AS saved, min(o) AS first
+  FROM recs r LEFT JOIN chat_offsets c ON c.topic = r.topic AND c.kafka_partition = r.kafka_partition GROUP BY ALL
+), placed AS (
+  SELECT *, CASE WHEN saved IS NULL OR saved < first THEN first ELSE saved END AS start FROM starts)
+SELECT p.topic, p.kafka_partition, saved, start, CASE WHEN saved < first THEN first - saved ELSE 0 END AS lost,
+       count(*) FILTER (WHERE o >= start) AS records, coalesce(max(o) FILTER (WHERE o >= start) + 1, start) AS end_offset
+FROM placed p JOIN recs r ON r.topic = p.topic AND r.kafka_partition = p.kafka_partition
+GROUP BY p.topic, p.kafka_partition, saved, start, first"""

@@ -85,21 +85,29 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like a checkpoint, computes ``df`` once (an uncached
     checkpoint computes it twice), and the written table survives the loss of
     any executor.  Spark also knows the size of a saved table, so it broadcasts
-    small ones in joins by itself and shuffles large ones.
+    small ones in joins by itself and shuffles large ones.  The files go when the
+    application ends, or earlier with ``discard``.
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
+    files, folder = _folder(df.sparkSession, path)
+    files.deleteOnExit(folder)
     saved = df.sparkSession.read.schema(df.schema).parquet(path)
     _SAVED[saved] = path
     return saved
 
 
+def _folder(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that file system takes it."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(context._jsc.hadoopConfiguration()), folder
+
+
 def discard(saved: DataFrame) -> None:
     """Delete the files of a table that ``materialize`` returned, once nothing reads it any more."""
-    path = _SAVED.pop(saved)
-    jvm = saved.sparkSession.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(saved.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    files, folder = _folder(saved.sparkSession, _SAVED.pop(saved))
+    files.delete(folder, True)
 
 
 def require_local(spark: SparkSession, what: str) -> None:

@@ -2,7 +2,7 @@
 
 Executors write straight to the store, one client per partition, so no rows
 pass through the Spark driver.  The store is reached through a client factory:
-any callable returning an object with ``set(key, value)`` and ``close()``.
+any callable returning an object with ``set(key, value)``, ``delete(key)`` and ``close()``.
 ``SqliteKeyValue`` is a file-backed store for single-machine runs and tests; a
 Redis client (``redis.Redis(...)``) fits the same interface when installed.
 """
@@ -13,7 +13,8 @@ import sys
 import sqlite3
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
@@ -36,6 +37,9 @@ class SqliteKeyValue:
     def set_many(self, pairs: list[tuple[str, str | None]]) -> None:
         self._conn.executemany("INSERT OR REPLACE INTO kv (k, v) VALUES (?, ?)", pairs)
 
+    def delete(self, key: str) -> None:
+        self._conn.execute("DELETE FROM kv WHERE k = ?", (key,))
+
     def get(self, key: str) -> str | None:
         row = self._conn.execute("SELECT v FROM kv WHERE k = ?", (key,)).fetchone()
         return None if row is None else row[0]
@@ -43,6 +47,10 @@ class SqliteKeyValue:
     def items(self) -> list[tuple[str, str | None]]:
         return self._conn.execute("SELECT k, v FROM kv ORDER BY k").fetchall()
 
+    def slice(self, part: int, parts: int) -> list[tuple[str, str | None]]:
+        """One of ``parts`` disjoint shares of the entries."""
+        return self._conn.execute("SELECT k, v FROM kv WHERE rowid % ? = ?", (parts, part)).fetchall()
+
     def close(self) -> None:
         self._conn.commit()
         self._conn.close()
@@ -59,9 +67,14 @@ class SqliteFactory:
 
 
 def write_key_value(df: DataFrame, key: str, value: str,
-                    client_factory: Callable[[], object], batch_size: int = 1000) -> None:
-    """Set one entry per row from the executors; re-running rewrites the same entries."""
-    pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"))
+                    client_factory: Callable[[], object], batch_size: int = 1000,
+                    present: str | None = None) -> None:
+    """Set one entry per row from the executors; re-running rewrites the same entries.
+
+    ``present`` may name a boolean column; the keys of rows where it is false are deleted.
+    """
+    pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"),
+                      (F.col(present) if present else F.lit(True)).alias("present"))
 
     def write_partition(rows):
         # The client is opened on the first row, so empty partitions (common
@@ -70,6 +83,10 @@ def write_key_value(df: DataFrame, key: str, value: str,
         try:
             batch = []
             for row in rows:
+                if not row.present:
+                    client = client or client_factory()
+                    client.delete(row.k)
+                    continue
                 batch.append((row.k, row.v))
                 if len(batch) >= batch_size:
                     client = client or client_factory()
@@ -93,3 +110,17 @@ def _flush(client, batch):
     else:
         for k, v in batch:
             client.set(k, v)
+
+
+def read_key_value(spark: SparkSession, client_factory: Callable[[], object], parts: int = 8) -> DataFrame:
+    """Entries of a store whose clients offer ``slice``, one share per task: key, value."""
+    def read(batches):
+        client = client_factory()
+        try:
+            for batch in batches:
+                for part in batch["id"]:
+                    yield pd.DataFrame(client.slice(int(part), parts), columns=["key", "value"], dtype=object)
+        finally:
+            client.close()
+
+    return spark.range(0, parts, numPartitions=parts).mapInPandas(read, "key STRING, value STRING")

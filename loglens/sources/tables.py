@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from loglens.session import materialize
 
 LINE_TABLES = ("cell_log", "cell_sites", "url_log", "ip_rules", "access_log",
                "game_log", "person_lines")
@@ -31,22 +34,36 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select("path", "line_no", "line")
 
 
-def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Plain text files as ``(path, line_no, line)``, one row per line.
+def text_blocks(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Lines of plain text files as ``(path, block, line)``; ``block`` is the offset of the file part read.
 
-    Line numbers follow read order within each file, so they are exact when
-    every file is read as one split (files below
-    ``spark.sql.files.maxPartitionBytes``).  Large logs should be landed as line
-    tables, with line numbers written by the collector, before analysis.
+    Only U+000A ends a line.  Folders are read with all folders below them.
     """
-    from pyspark.sql import Window
-
-    raw = (spark.read.text(paths)
-           .withColumn("path", F.col("_metadata.file_path"))
-           .withColumn("_pos", F.monotonically_increasing_id()))
-    numbered = raw.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("path").orderBy("_pos")).cast("bigint"))
-    return numbered.select("path", "line_no", F.col("value").alias("line"))
+    # Spark gives file names as URIs, where a plus stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return (reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(paths)
+            .select(path.alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                    F.col("value").alias("line")))
+
+
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """``(path, line_no, line)`` of freshly read text blocks.
+
+    One task reads a block from front to back, so a line's number is its place in the
+    block plus the lines of the blocks before it.  The parts of a large file
+    stay in their tasks; only a row per block is put in order.
+    """
+    rows = materialize(blocks.withColumn("_id", F.monotonically_increasing_id()), "text-lines")
+    sizes = rows.groupBy("path", "block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("path").orderBy("block")) - F.col("_n")
+    starts = sizes.select("path", "block", (before + 1 - F.col("_first")).alias("_shift"))
+    return rows.join(starts, ["path", "block"]).select(
+        "path", (F.col("_id") + F.col("_shift")).cast("bigint").alias("line_no"), "line")
+
+
+def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Plain text files as ``(path, line_no, line)``, one row per line."""
+    return number_lines(text_blocks(spark.read, paths))
 
 
 def stream_glob(path: str) -> str:

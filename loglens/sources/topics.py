@@ -15,23 +15,23 @@ from pyspark.sql import functions as F
 from loglens.sources.tables import read_stream
 
 
-def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
-                       starting_offsets: str = "earliest",
-                       max_offsets_per_trigger: int | None = None,
-                       fail_on_data_loss: bool = False) -> DataFrame:
-    """Records of ``topics`` from Kafka, keys and values decoded as UTF-8 strings.
+def kafka_options(bootstrap_servers: str, topics: Sequence[str], starting_offsets: str = "earliest",
+                  max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = False) -> dict[str, str]:
+    """Settings of a Kafka reader.
 
     ``fail_on_data_loss=False`` lets a restart whose saved offsets have expired
     continue from the earliest offsets still available.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topics),
+               "startingOffsets": starting_offsets, "failOnDataLoss": str(fail_on_data_loss).lower()}
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load().select(
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
+def kafka_topic_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """Records from Kafka, keys and values decoded as UTF-8 strings."""
+    return spark.readStream.format("kafka").options(**options).load().select(
         "topic", F.col("partition").alias("kafka_partition"), "offset",
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("received"))
@@ -43,9 +43,9 @@ def rate_cap(records_per_second: int, trigger_seconds: float, partitions: int) -
 
 
 def stored_topic_stream(spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, table: str = "game_topic") -> DataFrame:
     """Replay stored topic records as a stream, optionally limited to ``topics``."""
-    df = read_stream(spark, data_dir, "game_topic", max_files_per_trigger)
+    df = read_stream(spark, data_dir, table, max_files_per_trigger)
     return df.where(F.col("topic").isin(list(topics))) if topics else df
 
 

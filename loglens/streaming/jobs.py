@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loglens.plans.topic import GAME_TOPICS
+from loglens.sources.topics import kafka_options, kafka_topic_stream, rate_cap
 from loglens.streaming.sinks import BatchLog, Snapshots, UpsertLog
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -258,36 +259,75 @@ def run_topic_running_word_count(spark, data_dir, topics: Sequence[str] | None =
     return sink.read(spark, StructType.fromDDL("word STRING, n BIGINT"))
 
 
+def capped_options(kafka_servers: str, topics: Sequence[str], partitions: int, batch_seconds: float,
+                   per_second: int = 100) -> dict[str, str]:
+    """Reader settings that take at most ``per_second`` records a second from each partition."""
+    return kafka_options(kafka_servers, topics,
+                         max_offsets_per_trigger=rate_cap(per_second, batch_seconds, partitions))
+
+
 def run_topic_resume_word_count(spark, data_dir, topics: Sequence[str] | None = GAME_TOPICS,
-                                out_dir=None, trigger=None, source=None,
-                                max_files_per_trigger=1, state_partitions=None):
+                                out_dir=None, trigger=None, source=None, max_files_per_trigger=1,
+                                state_partitions=None, kafka_servers=None, kafka_partitions=1, batch_seconds=5):
     """Per-batch word counts from the earliest offset, with capped intake.
 
     Offsets are committed to the checkpoint only after a batch's counts are
     written, and a restart resumes from them; empty batches write nothing.
-    Deployed on Kafka, pass ``source=kafka_topic_stream(...,
-    max_offsets_per_trigger=rate_cap(100, seconds, partitions))``; offline the
-    cap is a number of stored files per batch.
+    With ``kafka_servers`` the records come from Kafka, in batches of
+    ``batch_seconds`` with at most 100 records a second from each of ``kafka_partitions``
+    partitions.  Stored records are replayed ``max_files_per_trigger`` files at a time.
     """
     from loglens.functions.text import tokens
 
     out = _out(spark, out_dir, "topic_resume_word_count")
+    if kafka_servers:
+        source = kafka_topic_stream(spark, capped_options(kafka_servers, topics, kafka_partitions, batch_seconds))
+        trigger = trigger or {"processingTime": f"{batch_seconds} seconds"}
     values = (_topic_records(spark, data_dir, topics, source, max_files_per_trigger)
               .where(F.col("value").isNotNull()).select("value"))
-    log = BatchLog(f"{out}/output", skip_empty=True)
+    log = BatchLog(f"{out}/output")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         counts = (batch.select(F.explode(tokens(F.col("value"))).alias("word"))
-                  .groupBy("word").agg(F.count("*").alias("n")))
-        log.write(counts, batch_id)
+                  .groupBy("word").agg(F.count("*").alias("n"))).persist()
+        if not counts.isEmpty():  # kept in the cache, so the batch is read once
+            log.write(counts, batch_id)
+        counts.unpersist()
 
     _run(values, "append", count_batch, out, trigger, state_partitions)
     per_batch = log.read(spark, StructType.fromDDL("word STRING, n BIGINT"))
     return per_batch.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def run_topic_resume_after_expiry(spark, data_dir, out_dir=None, trigger=None, max_files_per_trigger=1,
+                                  state_partitions=None):
+    """Restart a chat topic reader from its saved positions, some of which may have expired.
+
+    Per partition: where it resumed, what was lost and what was read.  The start
+    positions are kept with the run, so stopping and restarting it changes nothing.
+    """
+    from loglens.plans.topic import resume_positions
+    from loglens.sources.tables import read_table
+    from loglens.sources.topics import stored_topic_stream
+
+    out = _out(spark, out_dir, "topic_resume_after_expiry")
+    key = ["topic", "kafka_partition"]
+    resume_positions(read_table(spark, data_dir, "chat_topic"), read_table(spark, data_dir, "chat_offsets")
+                     ).write.mode("ignore").parquet(f"{out}/starts")
+    starts = spark.read.parquet(f"{out}/starts")
+    stored = stored_topic_stream(spark, data_dir, None, max_files_per_trigger, "chat_topic")
+    wanted = stored.join(starts.select(*key, "start_offset"), key).where(F.col("offset") >= F.col("start_offset"))
+    read = wanted.select(*key, "offset").dropDuplicates([*key, "offset"]).groupBy(*key).agg(
+        F.count("*").alias("records"), (F.max("offset") + 1).alias("end_offset"))
+    sink = UpsertLog(f"{out}/output", key)
+    _run(read, "update", sink, out, trigger, state_partitions)
+    latest = sink.read(spark, StructType.fromDDL(
+        "topic STRING, kafka_partition BIGINT, records BIGINT, end_offset BIGINT"))
+    return starts.join(latest, key, "left").select(
+        *key, "saved_offset", "start_offset", "lost", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("end_offset", "start_offset").alias("end_offset"))
+
+
 def _item_uses_stream(spark, data_dir, source=None, topics=GAME_TOPICS):
     from loglens.plans.topic import item_uses_of
 
@@ -310,37 +350,70 @@ def run_item_use_window_times(spark, data_dir, out_dir=None, trigger=None, sourc
     return latest.withColumn("times", F.sort_array("times"))
 
 
+BURST_STATS = "window_start TIMESTAMP, window_end TIMESTAMP, user STRING, n BIGINT, first TIMESTAMP, last TIMESTAMP"
+
+
+def _burst_log(out: str) -> UpsertLog:
+    return UpsertLog(f"{out}/output", ["window_start", "window_end", "user"])
+
+
+def _alert_store(spark: SparkSession, out: str):
+    """Clients of the job's own SQLite store, for sessions on one machine."""
+    import os
+
+    from loglens.session import require_local
+    from loglens.sinks.keyvalue import SqliteFactory
+
+    require_local(spark, "the default SQLite key-value store")
+    os.makedirs(out, exist_ok=True)
+    return SqliteFactory(os.path.join(out, "alerts.sqlite"))
+
+
+def publish_alerts(spark: SparkSession, out: str, batch_id: int, client_factory) -> None:
+    """Bring the store in line with the groups that a saved batch changed.
+
+    A flagged group sets key ``<user>_<window end ms>`` to gap_ms; a group that no
+    longer qualifies loses its entry.  Any batch may be published again at any
+    time, because the groups are taken as they stand now.
+    """
+    from loglens.plans.topic import MIN_USES, alert_key, score_bursts
+    from loglens.sinks.keyvalue import write_key_value
+
+    # A group that was flagged before has more uses than the minimum now.
+    scored = score_bursts(_burst_log(out).current(spark, StructType.fromDDL(BURST_STATS), batch_id))
+    groups = scored.where(F.col("flagged") | (F.col("n") > MIN_USES)).select(
+        alert_key(F.col("user"), F.col("window_end")).alias("k"), F.col("gap_ms").alias("v"), "flagged")
+    write_key_value(groups, "k", "v", client_factory, present="flagged")
+
+
 def run_item_burst_alerts(spark, data_dir, out_dir=None, trigger=None, source=None,
                           client_factory=None, state_partitions=None):
     """Streaming cheat detector: flags published to a key-value store per batch.
 
-    State per (window, player) is three numbers (count, first, last use).
-    Each batch publishes its flagged groups with key ``<user>_<window end ms>``
-    and value gap_ms; a replayed batch writes the same keys and values.
+    State per (window, player) is three numbers (count, first, last use).  Each batch
+    is written once; its alerts are published from the written folder.
     """
-    import os
-
-    from loglens.plans.topic import alert_key, bursts, window_stats
-    from loglens.sinks.keyvalue import SqliteFactory, write_key_value
+    from loglens.plans.topic import bursts, window_stats
 
     out = _out(spark, out_dir, "item_burst_alerts")
-    if client_factory is None:
-        from loglens.session import require_local
-
-        require_local(spark, "the default SQLite key-value store")
-        os.makedirs(out, exist_ok=True)
-        client_factory = SqliteFactory(os.path.join(out, "alerts.sqlite"))
+    clients = client_factory or _alert_store(spark, out)
     stats = window_stats(_item_uses_stream(spark, data_dir, source))
-    log = UpsertLog(f"{out}/output", ["window_start", "window_end", "user"])
+    log = _burst_log(out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
-        alerts = bursts(batch).select(alert_key(F.col("user"), F.col("window_end")).alias("k"),
-                                      F.col("gap_ms").alias("v"))
-        write_key_value(alerts, "k", "v", client_factory)
+        publish_alerts(batch.sparkSession, out, batch_id, clients)
 
     _run(stats, "update", publish, out, trigger, state_partitions)
-    latest = log.read(spark, StructType.fromDDL(
-        "window_start TIMESTAMP, window_end TIMESTAMP, user STRING, n BIGINT, "
-        "first TIMESTAMP, last TIMESTAMP"))
-    return bursts(latest)
+    return bursts(log.read(spark, StructType.fromDDL(BURST_STATS)))
+
+
+def run_alert_keys_after_replay(spark, data_dir, out_dir=None, batch_id=0):
+    """Entries of the alert store after the detector ran and one batch was published again."""
+    from loglens.sinks.keyvalue import read_key_value
+
+    out = _out(spark, out_dir, "alert_keys_after_replay")
+    clients = _alert_store(spark, out)
+    run_item_burst_alerts(spark, data_dir, out, client_factory=clients)
+    publish_alerts(spark, out, batch_id, clients)
+    return read_key_value(spark, clients)

@@ -26,14 +26,10 @@ BATCH = "batch_id"
 
 
 class _BatchFolders:
-    def __init__(self, root: str, skip_empty: bool = False):
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.skip_empty = skip_empty
-        self.schema: StructType | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.skip_empty and batch.isEmpty():
-            return
         self.write(batch, batch_id)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,8 +65,8 @@ class UpsertLog(_BatchFolders):
     batches after it, so partition pruning skips older batch folders.
     """
 
-    def __init__(self, root: str, keys: Sequence[str], skip_empty: bool = False):
-        super().__init__(root, skip_empty)
+    def __init__(self, root: str, keys: Sequence[str]):
+        super().__init__(root)
         self.keys = list(keys)
         self.base_root = f"{self.root}_base"
 
@@ -103,6 +99,19 @@ class UpsertLog(_BatchFolders):
         """The newest version of every key."""
         return self._newest(self._versions(spark, schema), schema).drop(BATCH)
 
+    def current(self, spark: SparkSession, schema: StructType, batch_id: int) -> DataFrame:
+        """The newest version of every key that a batch changed.
+
+        Only that batch and later ones are read: for the latest batch, just its own
+        folder.  Publishing from here makes replays safe, as an old batch gives
+        the values of today.
+        """
+        since = self._read(spark, schema).where(F.col(BATCH) >= batch_id)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        return since.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"), F.min(BATCH).alias("_first")).where(
+            F.col("_first") == batch_id).select(*self.keys, "_v.*")
+
     def compact(self, spark: SparkSession, schema: StructType) -> int | None:
         """Write the current table as a new base; returns its batch id (None if empty)."""
         newest = self._newest(self._versions(spark, schema), schema)

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("cell_log", "cell_sites", "url_log", "ip_rules", "access_log", "game_log",
-          "game_topic", "agent_events", "person_lines", "shop_docs", "code_rows")
+          "game_topic", "agent_events", "person_lines", "shop_docs", "code_rows", "chat_topic",
+          "chat_offsets")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from loglens.plans import agent, cell, clicks, game, geoip, people, shop, topic
+from loglens.plans import agent, cell, clicks, game, geoip, movement, people, shop, topic
 from loglens.streaming import jobs as streams
 from tests.compare import assert_same_rows
 
@@ -44,6 +44,11 @@ CASES = [
     ("province_daily_hits", geoip.run_province_daily_hits, geoip.PROVINCE_DAILY_HITS_SQL),
     ("ip_range_gaps", geoip.run_ip_range_gaps, geoip.IP_RANGE_GAPS_SQL),
     ("host_daily_traffic", geoip.run_host_daily_traffic, geoip.HOST_DAILY_TRAFFIC_SQL),
+    ("web_sessions", geoip.run_web_sessions, geoip.WEB_SESSIONS_SQL),
+    ("province_top_hosts", geoip.run_province_top_hosts, geoip.PROVINCE_TOP_HOSTS_SQL),
+    ("home_work_sites", movement.run_home_work_sites, movement.HOME_WORK_SITES_SQL),
+    ("site_moves", movement.run_site_moves, movement.SITE_MOVES_SQL),
+    ("impossible_trips", movement.run_impossible_trips, movement.IMPOSSIBLE_TRIPS_SQL),
     ("agent_delivery_audit", agent.run_agent_delivery_audit, agent.AGENT_DELIVERY_AUDIT_SQL),
     ("parse_game_log", game.run_parse_game_log, game.PARSE_GAME_LOG_SQL),
     ("game_events_of_kinds", game.run_game_events_of_kinds, game.GAME_EVENTS_OF_KINDS_SQL),
@@ -76,11 +81,14 @@ STREAM_CASES = [
     ("stream_daily_active_users", streams.run_stream_daily_active_users,
      game.STREAM_DAILY_ACTIVE_USERS_SQL),
     ("item_burst_alerts", streams.run_item_burst_alerts, topic.ITEM_BURSTS_SQL),
+    ("topic_resume_after_expiry", streams.run_topic_resume_after_expiry, topic.TOPIC_RESUME_SQL),
+    ("alert_keys_after_replay", streams.run_alert_keys_after_replay, topic.ALERT_KEYS_SQL),
 ]
 
 KEY_QUERIES = {"top_sites_with_coords", "site_dwell", "top_urls_per_host", "province_hits_to_db",
                "game_daily_kpis", "item_bursts_batch", "retention_curve", "ip_range_gaps",
-               "host_daily_traffic", "agent_delivery_audit"}
+               "host_daily_traffic", "agent_delivery_audit", "web_sessions", "province_top_hosts",
+               "home_work_sites", "site_moves", "impossible_trips"}
 
 
 @pytest.mark.parametrize("name,job,sql", CASES + STREAM_CASES, ids=[c[0] for c in CASES + STREAM_CASES])

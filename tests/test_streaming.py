@@ -102,6 +102,39 @@ def test_late_use_completes_a_burst(spark, scratch_dir):
     store.close()
 
 
+def test_late_use_withdraws_an_alert(spark, scratch_dir):
+    from loglens.sinks.keyvalue import SqliteFactory, read_key_value
+
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
+    _append(_topic_rows(spark, [(i, "p1", f"2025-10-01 10:00:0{i}") for i in range(4)]), data, "game_topic")
+    assert streams.run_item_burst_alerts(spark, data, out).count() == 2
+    # A use at second 14 stretches both windows: the mean gap is no longer below a second.
+    _append(_topic_rows(spark, [(4, "p1", "2025-10-01 10:00:14")]), data, "game_topic")
+    assert streams.run_item_burst_alerts(spark, data, out).count() == 0
+    store = SqliteFactory(os.path.join(out, "alerts.sqlite"))
+    for batch_id in (0, 1):  # publishing the first batch again doesn't bring its alerts back
+        streams.publish_alerts(spark, out, batch_id, store)
+        assert read_key_value(spark, store).collect() == []
+
+
+def test_logins_users_and_top_urls_resume(spark, odd, scratch_dir):
+    for table, job in (("game_log", streams.run_user_last_login), ("game_log", streams.run_stream_daily_active_users),
+                       ("url_log", streams.run_hourly_top_urls_per_host)):
+        data, out = (os.path.join(scratch_dir, job.__name__, d) for d in ("data", "out"))
+        log = spark.read.parquet(os.path.join(odd, f"{table}.parquet"))
+        first = log.where(F.col("line_no") % 2 == 0)
+        _append(first, data, table)
+        job(spark, data, out)
+        _append(log.where(F.col("line_no") % 2 == 1).unionByName(first.limit(20)), data, table)
+        assert normalise(job(spark, data, out).collect()) == normalise(job(spark, odd).collect())
+
+
+def test_kafka_intake_is_capped_per_partition():
+    options = streams.capped_options("broker:9092", ["a", "b"], partitions=6, batch_seconds=5)
+    assert options == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "startingOffsets": "earliest",
+                       "failOnDataLoss": "false", "maxOffsetsPerTrigger": "3000"}
+
+
 def test_late_records_always_count(spark, scratch_dir):
     # Lines made up for the test; the second file arrives a day late.
     data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
