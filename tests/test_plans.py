@@ -1,8 +1,7 @@
 """Physical plans keep fact rows distributed and inside the JVM.
 
 Fact-sized stages must not use nested-loop or cartesian joins, single-partition
-exchanges or Python evaluation.  Python runs only in the heavy-hitter summary,
-once per task over Arrow batches.
+exchanges or Python evaluation.
 """
 
 from __future__ import annotations
@@ -70,3 +69,12 @@ def test_heavy_hitters_run_no_python(spark, odd):
     result = plan_of(clicks.run_approx_top_urls(spark, odd))
     for word in ("MapInPandas", "BatchEvalPython", "ArrowEvalPython"):
         assert word not in result, word
+
+
+@pytest.mark.parametrize("job", [cell.run_site_visits_paired, game.run_game_sessions, game.run_game_daily_kpis,
+                                 game.run_next_day_retention, game.run_retention_curve], ids=lambda j: j.__name__)
+def test_logs_are_read_once(spark, odd, job):
+    result = job(spark, odd)
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
