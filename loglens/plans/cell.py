@@ -75,13 +75,10 @@ def cell_rejects(lines: DataFrame) -> DataFrame:
     return distinct_lines(parse_cell_lines(lines).where(~F.col("valid")))
 
 
-def parse_cell_log_staged(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse once, writing accepted lines and the quarantine under ``out_dir``.
-
-    Returns (events, rejects).
-    """
+def parse_cell_log_staged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse once; returns (events, rejects)."""
     parsed = parse_cell_lines(lines)
-    accepted, rejected = stage(parsed, "valid", out_dir)
+    accepted, rejected = stage(parsed, "valid")
     events = (accepted.select("phone", "site", "ts", "kind")
               .dropDuplicates(["phone", "site", "kind", "ts"]))
     return events, distinct_lines(rejected)
@@ -120,9 +117,9 @@ def site_rejects(site_lines: DataFrame) -> DataFrame:
     return distinct_lines(parse_site_lines(site_lines).where(~F.col("valid")))
 
 
-def parse_cell_sites_staged(site_lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def parse_cell_sites_staged(site_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_site_lines(site_lines)
-    accepted, rejected = stage(parsed, "valid", out_dir)
+    accepted, rejected = stage(parsed, "valid")
     return sites_from_parsed(accepted.withColumn("valid", F.lit(True))), distinct_lines(rejected)
 
 
@@ -312,7 +309,7 @@ def _lines(spark, data_dir, name="cell_log"):
 def run_parse_cell_log(spark, data_dir, out_dir=None):
     """Typed events of the cell log; rejected lines go to ``<out>/quarantine``."""
     out = _out(spark, out_dir, "parse_cell_log")
-    events, rejects = parse_cell_log_staged(_lines(spark, data_dir), f"{out}/staged")
+    events, rejects = parse_cell_log_staged(_lines(spark, data_dir))
     rejects.write.parquet(f"{out}/quarantine")
     return events.select("phone", "site", "ts", "kind")
 
@@ -320,7 +317,7 @@ def run_parse_cell_log(spark, data_dir, out_dir=None):
 def run_parse_cell_sites(spark, data_dir, out_dir=None):
     """The site directory; rejected lines go to ``<out>/quarantine``."""
     out = _out(spark, out_dir, "parse_cell_sites")
-    sites, rejects = parse_cell_sites_staged(_lines(spark, data_dir, "cell_sites"), f"{out}/staged")
+    sites, rejects = parse_cell_sites_staged(_lines(spark, data_dir, "cell_sites"))
     rejects.write.parquet(f"{out}/quarantine")
     return sites
 
@@ -358,9 +355,8 @@ def run_top_sites_with_coords(spark, data_dir, out_dir=None, k=2):
     from loglens.sinks.files import write_delimited
 
     out = _out(spark, out_dir, "top_sites_with_coords")
-    events, event_rejects = parse_cell_log_staged(_lines(spark, data_dir), f"{out}/cell_log")
-    sites, site_rejects_ = parse_cell_sites_staged(_lines(spark, data_dir, "cell_sites"),
-                                                   f"{out}/cell_sites")
+    events, event_rejects = parse_cell_log_staged(_lines(spark, data_dir))
+    sites, site_rejects_ = parse_cell_sites_staged(_lines(spark, data_dir, "cell_sites"))
     event_rejects.write.parquet(f"{out}/quarantine/cell_log")
     site_rejects_.write.parquet(f"{out}/quarantine/cell_sites")
     ranked = top_sites_with_coords(site_dwell(events), sites, k)

@@ -53,9 +53,9 @@ def url_rejects(lines: DataFrame) -> DataFrame:
     return distinct_lines(parse_url_lines(lines).where(~F.col("valid")))
 
 
-def parse_url_log_staged(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def parse_url_log_staged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_url_lines(lines)
-    accepted, rejected = stage(parsed, "valid", out_dir)
+    accepted, rejected = stage(parsed, "valid")
     return (accepted.select("path", "line_no", "ts", "url", "host")
             .dropDuplicates(["path", "line_no"]), distinct_lines(rejected))
 
@@ -142,16 +142,14 @@ def approx_top_urls(valid_clicks: DataFrame, support: float = 0.0075, tracked: i
 
 def route_groups(valid_clicks: DataFrame, routes: Sequence[tuple[str, int]],
                  default: int = 0) -> DataFrame:
-    """Per host: a bucket from ``routes`` (host suffix, bucket) and its sorted distinct URLs.
+    """Distinct (bucket, host, url), the bucket taken from ``routes`` (host suffix, bucket).
 
     The first matching suffix wins; unmatched hosts go to ``default``.
     """
     bucket: Column = F.lit(default)
     for suffix, target in reversed(list(routes)):
         bucket = F.when(F.col("host").endswith(suffix), F.lit(target)).otherwise(bucket)
-    per_url = valid_clicks.select("host", "url").distinct()
-    return (per_url.groupBy("host").agg(F.sort_array(F.collect_list("url")).alias("urls"))
-            .select(bucket.cast("int").alias("bucket"), "host", "urls"))
+    return valid_clicks.select("host", "url").distinct().select(bucket.cast("int").alias("bucket"), "host", "url")
 
 
 # ---------------------------------------------------------------- jobs
@@ -175,7 +173,7 @@ COURSE_ROUTES = ((".learnpath.test", 1), (".kodeschool.test", 2))
 
 def run_parse_url_log(spark, data_dir, out_dir=None):
     out = _out(spark, out_dir, "parse_url_log")
-    valid, rejects = parse_url_log_staged(_lines(spark, data_dir), f"{out}/staged")
+    valid, rejects = parse_url_log_staged(_lines(spark, data_dir))
     rejects.write.parquet(f"{out}/quarantine")
     return valid
 
@@ -189,7 +187,7 @@ def run_top_urls_per_host(spark, data_dir, out_dir=None, k=3):
     from loglens.sinks.files import write_delimited
 
     out = _out(spark, out_dir, "top_urls_per_host")
-    valid, rejects = parse_url_log_staged(_lines(spark, data_dir), f"{out}/staged")
+    valid, rejects = parse_url_log_staged(_lines(spark, data_dir))
     rejects.write.parquet(f"{out}/quarantine")
     write_delimited(top_urls_per_host(url_hits(valid), k), f"{out}/text", "\t")
     return (spark.read.schema(RANKED_SCHEMA).option("sep", "\t").option("quote", "\u0000")
@@ -238,12 +236,16 @@ def run_approx_top_urls(spark, data_dir):
 
 
 def run_route_groups(spark, data_dir, out_dir=None, routes=COURSE_ROUTES):
-    """Route host groups to buckets and write each bucket to its own folder."""
+    """Write each bucket's URLs to its own folder, sorted; return one row per host with its URLs.
+
+    The folders hold one row per URL, so a host of any size can be written.
+    """
     out = _out(spark, out_dir, "route_groups")
-    groups = route_groups(clicks(_lines(spark, data_dir)), routes)
-    groups.write.partitionBy("bucket").parquet(f"{out}/by_bucket")
-    return (spark.read.schema("host STRING, urls ARRAY<STRING>, bucket INT")
-            .parquet(f"{out}/by_bucket").select("bucket", "host", "urls"))
+    routed = route_groups(clicks(_lines(spark, data_dir)), routes)
+    (routed.repartitionByRange("bucket", "host", "url").sortWithinPartitions("bucket", "host", "url")
+     .write.partitionBy("bucket").parquet(f"{out}/by_bucket"))
+    return (spark.read.schema("host STRING, url STRING, bucket INT").parquet(f"{out}/by_bucket")
+            .groupBy("bucket", "host").agg(F.sort_array(F.collect_list("url")).alias("urls")))
 
 
 # ---------------------------------------------------------------- SQL cross-check

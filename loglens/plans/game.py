@@ -54,8 +54,8 @@ def game_rejects(lines: DataFrame) -> DataFrame:
     return distinct_lines(parse_game_lines(lines).where(~F.col("valid")))
 
 
-def parse_game_log_staged(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    accepted, rejected = stage(parse_game_lines(lines), "valid", out_dir)
+def parse_game_log_staged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted, rejected = stage(parse_game_lines(lines), "valid")
     return (accepted.drop("line").dropDuplicates(["path", "line_no"]), distinct_lines(rejected))
 
 
@@ -240,7 +240,7 @@ def _out(spark, out_dir, name):
 
 def run_parse_game_log(spark, data_dir, out_dir=None):
     out = _out(spark, out_dir, "parse_game_log")
-    valid, rejects = parse_game_log_staged(_lines(spark, data_dir), f"{out}/staged")
+    valid, rejects = parse_game_log_staged(_lines(spark, data_dir))
     rejects.write.parquet(f"{out}/quarantine")
     return valid.select("path", "line_no", "kind", "ts", "user")
 
@@ -273,7 +273,7 @@ def run_next_day_retention(spark, data_dir):
 def run_game_daily_kpis(spark, data_dir, out_dir=None, day=None):
     """Parse with quarantine, compute the report and write it as a table."""
     out = _out(spark, out_dir, "game_daily_kpis")
-    events, rejects = parse_game_log_staged(_lines(spark, data_dir), f"{out}/staged")
+    events, rejects = parse_game_log_staged(_lines(spark, data_dir))
     rejects.write.parquet(f"{out}/quarantine")
     game_daily_kpis(events, day).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")

@@ -69,8 +69,8 @@ def rule_rejects(rule_lines: DataFrame) -> DataFrame:
     return distinct_lines(parse_rule_lines(rule_lines).where(~F.col("valid")))
 
 
-def parse_ip_rules_staged(rule_lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    accepted, rejected = stage(parse_rule_lines(rule_lines), "valid", out_dir)
+def parse_ip_rules_staged(rule_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted, rejected = stage(parse_rule_lines(rule_lines), "valid")
     return checked_rules(accepted.select("ip_start", "ip_end", "province")), distinct_lines(rejected)
 
 
@@ -111,8 +111,8 @@ def access_rejects(lines: DataFrame) -> DataFrame:
     return distinct_lines(parse_access_lines(lines).where(~F.col("valid")))
 
 
-def parse_access_log_staged(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    accepted, rejected = stage(parse_access_lines(lines), "valid", out_dir)
+def parse_access_log_staged(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted, rejected = stage(parse_access_lines(lines), "valid")
     return (accepted.select("path", "line_no", "ts", "ip", "ip_num")
             .dropDuplicates(["path", "line_no"]), distinct_lines(rejected))
 
@@ -226,15 +226,14 @@ def _located(spark, data_dir):
 
 def run_parse_ip_rules(spark, data_dir, out_dir=None):
     out = _out(spark, out_dir, "parse_ip_rules")
-    rules, rejects = parse_ip_rules_staged(_lines(spark, data_dir, "ip_rules"), f"{out}/staged")
+    rules, rejects = parse_ip_rules_staged(_lines(spark, data_dir, "ip_rules"))
     rejects.write.parquet(f"{out}/quarantine")
     return rules
 
 
 def run_parse_access_log(spark, data_dir, out_dir=None):
     out = _out(spark, out_dir, "parse_access_log")
-    valid, rejects = parse_access_log_staged(_lines(spark, data_dir, "access_log"),
-                                             f"{out}/staged")
+    valid, rejects = parse_access_log_staged(_lines(spark, data_dir, "access_log"))
     rejects.write.parquet(f"{out}/quarantine")
     return valid
 
@@ -263,10 +262,8 @@ def run_province_hits_to_db(spark, data_dir, out_dir=None, url=LOCAL_DB_URL,
 
         require_local(spark, "the embedded in-memory database")
     out = _out(spark, out_dir, "province_hits_to_db")
-    requests, access_bad = parse_access_log_staged(_lines(spark, data_dir, "access_log"),
-                                                   f"{out}/access_log")
-    rules, rules_bad = parse_ip_rules_staged(_lines(spark, data_dir, "ip_rules"),
-                                             f"{out}/ip_rules")
+    requests, access_bad = parse_access_log_staged(_lines(spark, data_dir, "access_log"))
+    rules, rules_bad = parse_ip_rules_staged(_lines(spark, data_dir, "ip_rules"))
     access_bad.write.parquet(f"{out}/quarantine/access_log")
     rules_bad.write.parquet(f"{out}/quarantine/ip_rules")
     counts = province_hits(with_province(requests, rules))

@@ -77,8 +77,7 @@ def run_person_to_json(spark, data_dir, out_dir=None):
     from loglens.sinks.files import write_json_lines
 
     out = _out(spark, out_dir, "person_to_json")
-    accepted, rejected = stage(parse_person_lines(_lines(spark, data_dir)), "valid",
-                               f"{out}/staged")
+    accepted, rejected = stage(parse_person_lines(_lines(spark, data_dir)), "valid")
     distinct_lines(rejected).write.parquet(f"{out}/quarantine")
     typed = accepted.dropDuplicates(["path", "line_no"]).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in PERSON_SCHEMA.fields])

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 import weakref
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +80,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
 _SAVED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
     This cuts the lineage like a checkpoint, computes ``df`` once (an uncached
@@ -89,15 +90,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     application ends, or earlier with ``discard``.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    files, folder = _folder(df.sparkSession, path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    files, folder = file_system(df.sparkSession, path)
     files.deleteOnExit(folder)
     saved = df.sparkSession.read.schema(df.schema).parquet(path)
     _SAVED[saved] = path
     return saved
 
 
-def _folder(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The file system of a path, and the path as that file system takes it."""
     context = spark.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -106,7 +107,7 @@ def _folder(spark: SparkSession, path: str):
 
 def discard(saved: DataFrame) -> None:
     """Delete the files of a table that ``materialize`` returned, once nothing reads it any more."""
-    files, folder = _folder(saved.sparkSession, _SAVED.pop(saved))
+    files, folder = file_system(saved.sparkSession, _SAVED.pop(saved))
     files.delete(folder, True)
 
 

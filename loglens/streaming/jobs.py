@@ -354,7 +354,7 @@ BURST_STATS = "window_start TIMESTAMP, window_end TIMESTAMP, user STRING, n BIGI
 
 
 def _burst_log(out: str) -> UpsertLog:
-    return UpsertLog(f"{out}/output", ["window_start", "window_end", "user"])
+    return UpsertLog(f"{out}/output", ["window_start", "window_end", "user"], keep_batches=True)
 
 
 def _alert_store(spark: SparkSession, out: str):

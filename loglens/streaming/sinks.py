@@ -7,21 +7,24 @@ delivery to the sink is at-least-once.  Three ways to read the folders back:
 
 * ``Snapshots``: complete-mode results; the newest batch is the whole answer.
 * ``UpsertLog``: update-mode results; the newest version of each key wins,
-  which merges every batch into a keyed table (update or insert).  Its
-  ``compact`` keeps reads proportional to recent batches on long-running
-  streams.
+  which merges every batch into a keyed table (update or insert).  Every
+  ``compact_every`` batches it is compacted, so reads stay proportional to the
+  table and recent batches on long-running streams.
 * ``BatchLog``: independent per-batch results (stateless counts); readers
   add them up.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from loglens.session import file_system
+
 BATCH = "batch_id"
 
 
@@ -62,13 +65,26 @@ class UpsertLog(_BatchFolders):
 
     ``compact`` writes the newest version of every key as a base table stamped
     with the newest batch id.  Readers then take the newest base plus the
-    batches after it, so partition pruning skips older batch folders.
+    batches after it, so partition pruning skips older batch folders.  This happens
+    by itself every ``compact_every`` batches.  Folders that this object wrote go one
+    compaction after a base replaced them, which leaves running readers time
+    to finish; ``keep_batches`` leaves batch folders for ``current``.
     """
 
-    def __init__(self, root: str, keys: Sequence[str]):
+    def __init__(self, root: str, keys: Sequence[str], compact_every: int = 100, keep_batches: bool = False):
         super().__init__(root)
         self.keys = list(keys)
         self.base_root = f"{self.root}_base"
+        self.compact_every, self.keep_batches = compact_every, keep_batches
+        self._written: list[tuple[int, str]] = []  # (batch id, folder), by this object
+        self._replaced: list[str] = []
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        super().write(batch, batch_id)
+        if not self.keep_batches:
+            self._written.append((batch_id, f"{self.root}/{BATCH}={batch_id}"))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch.schema)
 
     def _newest_base(self, spark: SparkSession, schema: StructType) -> int | None:
         full = StructType([*schema.fields, StructField(BATCH, LongType())])
@@ -118,8 +134,17 @@ class UpsertLog(_BatchFolders):
         top = newest.agg(F.max(BATCH)).first()[0]
         if top is None or top == self._newest_base(spark, schema):
             return top
-        # The folder name carries the batch id; rows keep only keys and values.
-        newest.drop(BATCH).write.mode("overwrite").parquet(f"{self.base_root}/{BATCH}={top}")
+        # The folder name carries the batch id; rows keep only keys and values.  Readers
+        # skip the new base until it is complete and gets that name.
+        base = f"{self.base_root}/{BATCH}={top}"
+        unfinished = f"{self.base_root}/_{uuid.uuid4().hex}"
+        newest.drop(BATCH).write.parquet(unfinished)
+        files, folder = file_system(spark, unfinished)
+        files.rename(folder, file_system(spark, base)[1])
+        for old in self._replaced:
+            files.delete(file_system(spark, old)[1], True)
+        self._replaced = [path for n, path in self._written if n <= top]
+        self._written = [(n, path) for n, path in self._written if n > top] + [(top, base)]
         return top
 
 

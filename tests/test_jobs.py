@@ -232,8 +232,8 @@ def test_staging_without_rejects_or_rows(spark, scratch_dir):
     import os
 
     clean = lines(spark, [f"13000000001,20251001080000,{S1},1", f"13000000001,20251001090000,{S1},0"])
-    events, rejects = cell.parse_cell_log_staged(clean, os.path.join(scratch_dir, "clean"))
+    events, rejects = cell.parse_cell_log_staged(clean)
     assert events.count() == 2 and rejects.count() == 0
     empty = spark.createDataFrame([], "path STRING, line_no BIGINT, line STRING")
-    events, rejects = cell.parse_cell_log_staged(empty, os.path.join(scratch_dir, "empty"))
+    events, rejects = cell.parse_cell_log_staged(empty)
     assert events.count() == 0 and rejects.count() == 0

@@ -92,19 +92,19 @@ def test_window_times_sorted_and_complete(spark, odd):
     ("access_log", geoip.parse_access_log_staged, geoip.access_rejects),
     ("ip_rules", geoip.parse_ip_rules_staged, geoip.rule_rejects),
 ])
-def test_quarantine_readers_agree_with_staged_quarantine(spark, odd, scratch_dir, table, parse, rejects):
+def test_quarantine_readers_agree_with_staged_quarantine(spark, odd, table, parse, rejects):
     from loglens.sources.tables import read_lines
 
     lines = read_lines(spark, odd, table)
-    _, staged = parse(lines, os.path.join(scratch_dir, table))
+    _, staged = parse(lines)
     assert sorted(staged.collect()) == sorted(rejects(lines).collect())
 
 
-def test_url_quarantine(spark, odd, scratch_dir):
+def test_url_quarantine(spark, odd):
     from loglens.plans import clicks
     from loglens.sources.tables import read_lines
 
     lines = read_lines(spark, odd, "url_log")
-    _, staged = clicks.parse_url_log_staged(lines, os.path.join(scratch_dir, "url"))
+    _, staged = clicks.parse_url_log_staged(lines)
     direct = clicks.url_rejects(lines).collect()
     assert sorted(staged.collect()) == sorted(direct) and len(direct) > 0

@@ -180,6 +180,25 @@ def test_upsert_log_compaction_keeps_newest_versions(spark, scratch_dir):
     assert {tuple(r) for r in log.read(spark, schema).collect()} == {("a", 2), ("b", 5), ("c", 7)}
 
 
+def test_upsert_log_compacts_by_itself_and_drops_what_it_replaced(spark, scratch_dir):
+    from pyspark.sql.types import StructType
+
+    from loglens.streaming.sinks import UpsertLog
+
+    schema = StructType.fromDDL("k STRING, v BIGINT")
+    root = os.path.join(scratch_dir, "log")
+    UpsertLog(root, ["k"], compact_every=2).write(spark.createDataFrame([("z", 0)], schema), 0)
+    log = UpsertLog(root, ["k"], compact_every=2)  # a restarted stream
+    for n in range(1, 7):
+        log.write(spark.createDataFrame([("a", n), (f"b{n}", n)], schema), n)
+        log.write(spark.createDataFrame([("a", n), (f"b{n}", n)], schema), n)  # a replay
+        got = {tuple(r) for r in log.read(spark, schema).collect()}
+        assert got == {("z", 0), ("a", n), *((f"b{i}", i) for i in range(1, n + 1))}
+    # Only folders that the first object wrote, and those of the last two compactions, are left.
+    assert sorted(os.listdir(root)) == [f"batch_id={n}" for n in (0, 4, 5, 6)]
+    assert sorted(os.listdir(f"{root}_base")) == ["batch_id=3", "batch_id=5"]
+
+
 def test_state_partitions_apply_to_one_stream_only(spark, odd, scratch_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     got = streams.run_stream_site_dwell(spark, odd, os.path.join(scratch_dir, "s"), state_partitions=3)
