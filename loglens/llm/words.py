@@ -1,7 +1,7 @@
 """Words, word hashes and word windows of whole Arrow batches of texts, without a loop over words.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return.  Texts are taken in slices of a few megabytes, so
+feed and carriage return.  Texts are taken in slices of about two megabytes, so
 memory depends on the slice (or on the longest single text), not on the batch.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -94,7 +94,12 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, mark
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     up, down = _grown(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    # In place: at eight bytes per byte of text, every further copy counts.
+    terms = sums[1:]
+    terms[:] = data
+    terms += np.uint64(1)
+    terms *= up[:len(data)]
+    np.cumsum(terms, out=terms)
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
 
