@@ -1,10 +1,11 @@
 """Licence texts and notices in documents, by the Dice coefficient over word bigrams.
 
-Only built-in column expressions are used.  Lines and paragraphs are reduced to
-lower-case words.  The Dice coefficient of two sets can't reach the threshold
-when one is much larger than the other, so a passage is compared only with
-templates of a fitting size: templates are listed under every size that they can
-match, and joined on it.
+Only built-in column expressions are used.  Texts are reduced to lower-case words,
+and templates are compared with windows of them, so a notice is found inside a
+longer line and across line breaks.  Every matching window has one of a few key words,
+so only the words around those are looked at.  The Dice coefficient of two sets
+can't reach the threshold when one is much larger than the other, which bounds the
+windows, and the best window starts and ends with a bigram of the template.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Standard notices, and the texts of short licences by paragraph.
@@ -51,65 +52,93 @@ COMMON = {"a", "an", "and", "any", "are", "as", "be", "by", "for", "from", "in",
           "that", "the", "this", "to", "under", "with", "you", "0", "2", "3", "4"}
 
 
-def template_sizes(templates: list[tuple[str, str]], percent: int) -> list[tuple[int, str, list[str]]]:
-    """(size of a passage, licence, bigrams) for every size at which the template can still match."""
+def template_bounds(templates: list[tuple[str, str]], percent: int) -> list[tuple[str, list[str], int, int]]:
+    """(licence, bigrams, fewest shared bigrams, most bigrams of a window) of every template."""
     rows = []
     for name, text in templates:
         words = re.findall(r"[^\W_]+", text.lower())
         pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
         # 2 * min(a, b) / (a + b) >= t holds from t / (2 - t) to (2 - t) / t times the size.
-        low = math.ceil(len(pairs) * percent / (200 - percent))
-        rows += [(size, name, pairs) for size in range(max(low, 1), len(pairs) * (200 - percent) // percent + 1)]
+        least = math.ceil(len(pairs) * percent / (200 - percent))
+        rows.append((name, pairs, max(least, 1), (len(words) - 1) * (200 - percent) // percent))
     return rows
 
 
-def key_words(sizes: list[tuple[int, str, list[str]]], percent: int) -> list[str]:
-    """Words of which every matching passage has at least one.
+def key_words(templates: list[tuple[str, list[str], int, int]]) -> list[str]:
+    """Words of which every matching window has at least one.
 
-    A match shares at least t / (2 - t) of a template's bigrams.  So once the chosen
-    words touch more bigrams than may be missing, one of them is in the passage.
-    Long and uncommon words are chosen first, since fewer texts have them.
+    Once the chosen words touch more of a template's bigrams than may be missing,
+    one of them is in the window.  Long and uncommon words are chosen first, since fewer
+    texts have them.
     """
     keys: set[str] = set()
-    for pairs in sorted({tuple(pairs) for _, _, pairs in sizes}):
-        may_miss = len(pairs) - math.ceil(len(pairs) * percent / (200 - percent))
+    for pairs, least in sorted({(tuple(pairs), least) for _, pairs, least, _ in templates}):
         for word in sorted({w for p in pairs for w in p.split()}, key=lambda w: (w in COMMON, -len(w), w)):
-            if sum(not keys.isdisjoint(p.split()) for p in pairs) > may_miss:
+            if sum(not keys.isdisjoint(p.split()) for p in pairs) > len(pairs) - least:
                 break
             keys.add(word)
     return sorted(keys)
 
 
+def best_window(percent: int) -> Column:
+    """The most similar window around a key word: (far, short, first), or null if none matches.
+
+    Reads ``pairs`` (the bigrams around), ``at`` (the place of the key word among them) and the template.
+    """
+    def compare(first: Column, last: Column) -> Column:
+        window = F.array_distinct(F.slice("pairs", first + 1, last - first + 1))
+        dice = 2 * F.size(F.array_intersect(window, "template")) / (F.size(window) + F.size("template"))
+        return F.struct((-dice).alias("far"), (first - last).alias("short"), first.alias("first"))
+
+    # ``hits`` are the places of the template's bigrams.  A window has the key word in it and enough hits.
+    windows = F.flatten(F.transform(F.filter("hits", lambda a: a <= F.col("at")), lambda a, i: F.transform(
+        F.filter(F.slice("hits", i + F.col("least"), F.size("hits")),
+                 lambda b: (b >= F.col("at") - 1) & (b - a < F.col("longest"))),
+        lambda b: compare(a, b))))
+    return F.array_min(F.filter(windows, lambda w: -100 * w["far"] >= percent))
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   templates: list[tuple[str, str]] | None = None, percent: int = 80) -> DataFrame:
-    """One row per passage that is a licence text or notice: id, passage, license, similarity.
+    """One row per licence text or notice: id, passage, license, similarity.
 
-    ``passage`` counts the text's lines from 0, then its paragraphs of several
-    lines.  A passage matches from a similarity of ``percent`` and goes to the most similar
-    template, ties to the first name.  Null and empty texts, and texts without
-    licences, have no rows.  Repeated rows of the input are scanned separately.
+    ``passage`` is the line, counted from 0, on which it begins; other words may stand
+    before and after it.  A run of words matches from a similarity of ``percent``.  Where
+    templates compete for the same words, the most similar one wins, then the longer
+    match, then the first name.  A licence named twice on a line has one row.  Null and
+    empty texts, and texts without licences, have no rows.
     """
-    known = template_sizes(templates or TEMPLATES, percent)
-    keys = key_words(known, percent)
-    plain = F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{N}\n]+", " ")
+    known = template_bounds(templates or TEMPLATES, percent)
+    keys = key_words(known)
+    reach = max(longest for *_, longest in known)
     candidates = docs.where(F.arrays_overlap(F.split(F.lower(text_col), r"[^\p{L}\p{N}]+"), F.lit(keys)))
-    passages = candidates.select(F.col(id_col), plain.alias("_text")).select(id_col, F.posexplode(F.concat(
-        F.split("_text", "\n"), F.filter(F.split("_text", "\n ?\n"), lambda p: p.contains("\n")))).alias("passage", "_line"))
-    words = F.filter(F.split("_line", "[ \n]"), lambda w: w != "")
-    paired = (passages.select(id_col, "passage", words.alias("_words"))
-              .where(F.arrays_overlap("_words", F.lit(keys)))
-              .withColumn("_pairs", F.array_distinct(F.transform(
-                  F.slice("_words", 2, F.greatest(F.size("_words") - 1, F.lit(0))),
-                  lambda w, i: F.concat_ws(" ", F.get("_words", i), w))))
-              .withColumn("size", F.size("_pairs")))
-    dice = 2 * F.size(F.array_intersect("_pairs", "template")) / (F.col("size") + F.size("template"))
+    lines = F.split(F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{N}\n]+", " "), "\n")
+    words = F.flatten(F.transform(lines, lambda line, i: F.transform(
+        F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.struct(w.alias("word"), i.alias("line")))))
+    places = F.filter(F.transform("_words", lambda w, i: F.when(w["word"].isin(keys), i)), lambda i: i.isNotNull())
+    begin = lambda i: F.greatest(i - reach, F.lit(0))
+    around = (candidates.select(F.col(id_col), words.alias("_words"))
+              .select(id_col, F.explode(F.transform(places, lambda i: F.struct(
+                  i.alias("place"), (i - begin(i)).alias("at"),
+                  F.slice("_words", begin(i) + 1, 2 * reach + 1).alias("near")))).alias("_key"))
+              .select(id_col, "_key.*"))
+    paired = around.select(
+        id_col, "place", "at", F.get("near.word", F.col("at")).alias("key"), F.col("near.line").alias("lines"),
+        F.transform(F.slice("near.word", 2, 2 * reach), lambda w, i: F.concat_ws(" ", F.get("near.word", i), w)).alias("pairs"))
     # The template list is fixed and small.
-    sized = docs.sparkSession.createDataFrame(known, "size int, license string, template array<string>")
-    matches = paired.join(F.broadcast(sized), "size").withColumn("similarity", dice).where(
-        100 * F.col("similarity") >= percent)
-    best = F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best")
-    return matches.groupBy(id_col, "passage").agg(best).select(
-        id_col, "passage", F.col("best.license").alias("license"), (-F.col("best.far")).alias("similarity"))
+    listed = docs.sparkSession.createDataFrame(
+        [(key, *row) for row in known for key in keys if any(key in p.split() for p in row[1])],
+        "key string, license string, template array<string>, least int, longest int")
+    matches = (paired.join(F.broadcast(listed), "key")
+               .where(F.size(F.array_intersect("pairs", "template")) >= F.col("least"))
+               .withColumn("hits", F.filter(F.transform("pairs", lambda p, i: F.when(F.array_contains("template", p), i)),
+                                            lambda i: i.isNotNull()))
+               .withColumn("best", best_window(percent)).where("best IS NOT NULL"))
+    # Each key word goes to one licence, and the key words of one notice agree on it.
+    chosen = matches.groupBy(id_col, "place").agg(F.min(F.struct(
+        "best.far", "best.short", "license", F.get("lines", F.col("best.first")).alias("line"))).alias("best"))
+    return chosen.groupBy(id_col, F.col("best.line").alias("passage"), F.col("best.license").alias("license")).agg(
+        (-F.min("best.far")).alias("similarity"))
 
 
 def run_license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,6 +83,19 @@ def test_license_notices(spark, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_license_notices_inside_longer_lines(spark):
+    # Notices made up for the test.
+    granted = next(text for _, text in license_scan.TEMPLATES if text.startswith("Permission is hereby"))
+    texts = ["Copyright 2024 Acme. All rights reserved.", "This project is released under the MIT License.",
+             "Copyright 2020 The Authors. Licensed under the Apache License, Version 2.0.",
+             f"MIT License. Copyright 2020 Acme. {granted} The above notice shall be included in all copies.",
+             "Code is released under the MIT License,\ntexts are licensed under CC BY-SA\n4.0, and so on."]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (0, 0, "All-Rights-Reserved", 1.0), (1, 0, "MIT", 1.0), (2, 0, "Apache-2.0", 1.0), (3, 0, "MIT", 1.0),
+        (4, 0, "MIT", 1.0), (4, 1, "CC-BY-SA-4.0", 1.0)]
+
+
 def test_near_duplicates(docs, nothing, rows):
     def shingles(text):
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
