@@ -106,7 +106,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     before and after it.  A run of words matches from a similarity of ``percent``.  Where
     templates compete for the same words, the most similar one wins, then the longer
     match, then the first name.  A licence named twice on a line has one row.  Null and
-    empty texts, and texts without licences, have no rows.
+    empty texts, and texts without licences, have no rows.  Rows of the input are scanned
+    separately, also when their ids are null or equal.
     """
     known = template_bounds(templates or TEMPLATES, percent)
     keys = key_words(known)
@@ -117,13 +118,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.struct(w.alias("word"), i.alias("line")))))
     places = F.filter(F.transform("_words", lambda w, i: F.when(w["word"].isin(keys), i)), lambda i: i.isNotNull())
     begin = lambda i: F.greatest(i - reach, F.lit(0))
-    around = (candidates.select(F.col(id_col), words.alias("_words"))
-              .select(id_col, F.explode(F.transform(places, lambda i: F.struct(
+    # Ids may be null or repeated, so a number tells the rows apart.
+    around = (candidates.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col), words.alias("_words"))
+              .select("_row", id_col, F.explode(F.transform(places, lambda i: F.struct(
                   i.alias("place"), (i - begin(i)).alias("at"),
                   F.slice("_words", begin(i) + 1, 2 * reach + 1).alias("near")))).alias("_key"))
-              .select(id_col, "_key.*"))
+              .select("_row", id_col, "_key.*"))
     paired = around.select(
-        id_col, "place", "at", F.get("near.word", F.col("at")).alias("key"), F.col("near.line").alias("lines"),
+        "_row", id_col, "place", "at", F.get("near.word", F.col("at")).alias("key"), F.col("near.line").alias("lines"),
         F.transform(F.slice("near.word", 2, 2 * reach), lambda w, i: F.concat_ws(" ", F.get("near.word", i), w)).alias("pairs"))
     # The template list is fixed and small.
     listed = docs.sparkSession.createDataFrame(
@@ -135,10 +137,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                             lambda i: i.isNotNull()))
                .withColumn("best", best_window(percent)).where("best IS NOT NULL"))
     # Each key word goes to one licence, and the key words of one notice agree on it.
-    chosen = matches.groupBy(id_col, "place").agg(F.min(F.struct(
+    chosen = matches.groupBy("_row", id_col, "place").agg(F.min(F.struct(
         "best.far", "best.short", "license", F.get("lines", F.col("best.first")).alias("line"))).alias("best"))
-    return chosen.groupBy(id_col, F.col("best.line").alias("passage"), F.col("best.license").alias("license")).agg(
-        (-F.min("best.far")).alias("similarity"))
+    return chosen.groupBy("_row", id_col, F.col("best.line").alias("passage"), F.col("best.license").alias("license")).agg(
+        (-F.min("best.far")).alias("similarity")).drop("_row")
 
 
 def run_license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -96,6 +96,13 @@ def test_license_notices_inside_longer_lines(spark):
         (4, 0, "MIT", 1.0), (4, 1, "CC-BY-SA-4.0", 1.0)]
 
 
+def test_license_notices_of_rows_with_one_id(spark):
+    texts = [(i, text) for i in (None, 7) for text in ("All rights reserved.", "Released under the MIT License.") * 2]
+    found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id or 0, r.license) for r in found) == sorted(
+        (i, name) for i in (0, 7) for name in ("All-Rights-Reserved", "MIT") * 2)
+
+
 def test_near_duplicates(docs, nothing, rows):
     def shingles(text):
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
