@@ -18,6 +18,9 @@ from loglens.session import materialize
 LINE_TABLES = ("cell_log", "cell_sites", "url_log", "ip_rules", "access_log",
                "game_log", "person_lines")
 
+# By default a file stream ignores new files that are a week older than the newest one it has read.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
@@ -82,11 +85,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a Parquet table with the schema of its batch form.
 
-    New files dropped into the table folder are picked up by later batches.
+    New files dropped into the table folder are picked up by later batches, however old they are.
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))

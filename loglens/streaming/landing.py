@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglens.sources.tables import number_lines, text_blocks
+from loglens.sources.tables import ANY_AGE, number_lines, text_blocks
 from loglens.streaming.jobs import start
 from loglens.streaming.sinks import BatchLog
 
@@ -18,7 +18,8 @@ def land_text_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
 
     Files lie in ``<folder>/<log>/<path>``; the table has log, path, line_no and line.
     The stream's checkpoint remembers the files already read, so a further run adds
-    only the lines of files that came since, and a repeated batch replaces itself.
+    only the lines of files that came since, whatever their modification time, and a
+    repeated batch replaces itself.
     """
     root = urlparse(folder).path.rstrip("/") + "/"
     table = BatchLog(f"{out_dir}/output")
@@ -29,6 +30,6 @@ def land_text_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
         table.write(number_lines(batch).select(
             log.alias("log"), F.substr(below, F.length(log) + 2).alias("path"), "line_no", "line"), batch_id)
 
-    start(text_blocks(spark.readStream, folder), "append", land, out_dir).awaitTermination()
+    start(text_blocks(spark.readStream.options(**ANY_AGE), folder), "append", land, out_dir).awaitTermination()
     return table.read(spark, StructType.fromDDL(
         "log STRING, path STRING, line_no BIGINT, line STRING")).drop("batch_id")

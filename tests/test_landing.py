@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
-from loglens.sources.tables import scan_text
+from loglens.sources.tables import read_stream, scan_text, table_path
+from loglens.streaming.jobs import start
 from loglens.streaming.landing import land_text_files
+from loglens.streaming.sinks import BatchLog
 
 
 def _store(folder, name, text):
@@ -44,3 +46,27 @@ def test_each_file_lands_once_and_lines_stay_as_stored(spark, scratch_dir):
     _store(folder, "game/new.log", "one\n")
     rows = [tuple(r) for r in land_text_files(spark, folder, out).collect()]
     assert len(rows) == len(want) + 1 and set(rows) == want | {("game", "new.log", 1, "one")}
+
+
+def test_added_files_count_however_old_they_are(spark, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    _store(folder, "web/new.log", "new\n")
+    assert land_text_files(spark, folder, out).count() == 1
+    os.utime(_store(folder, "web/old.log", "old\n"), (10 ** 9, 10 ** 9))
+    assert sorted(r.line for r in land_text_files(spark, folder, out).collect()) == ["new", "old"]
+
+
+def test_added_table_files_count_however_old_they_are(spark, scratch_dir):
+    def read():
+        sink = BatchLog(f"{scratch_dir}/out/output")
+        start(read_stream(spark, scratch_dir, "numbers"), "append", sink, f"{scratch_dir}/out").awaitTermination()
+        return sorted(r.id for r in sink.read(spark, spark.range(0).schema).collect())
+
+    table = table_path(scratch_dir, "numbers")
+    spark.range(1).coalesce(1).write.parquet(table)
+    assert read() == [0]
+    before = set(os.listdir(table))
+    spark.range(1, 2).coalesce(1).write.mode("append").parquet(table)
+    for name in set(os.listdir(table)) - before:
+        os.utime(os.path.join(table, name), (10 ** 9, 10 ** 9))
+    assert read() == [0, 1]
