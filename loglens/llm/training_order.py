@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from loglens.llm.files import shared_folder
 from loglens.llm.word_bpe import shared_encoder
 from loglens.llm.words import mix
-from loglens.session import discard, materialize, run_dir
+from loglens.session import discard, file_system, materialize, run_dir
 
 TYPE = np.dtype("<u2")
 
@@ -76,18 +77,37 @@ def make_sequences(docs: DataFrame, tokenizer_file: str, length: int, end_id: in
     return docs.select(text_col).mapInArrow(fill, "part int, row bigint, ids binary")
 
 
+def keep_sequences(sequences: DataFrame, folder: str) -> DataFrame:
+    """The sequences saved in ``folder``; the first call saves them.
+
+    Where texts are cut depends on how Spark deals them to tasks, so sequences made again
+    could have other numbers than those in the shards already written.
+    """
+    spark, root = sequences.sparkSession, f"file://{folder}" if folder.startswith("/") else folder
+    files, saved = file_system(spark, f"{root}/sequences")
+    if not files.exists(saved):
+        if any(f.base_name.startswith("shard-") for f in shared_folder(folder).get_file_info(fs.FileSelector(""))):
+            raise ValueError(f"{folder} has shards but not the sequences that they were written from")
+        # The table gets its name when it is complete.
+        unfinished = f"{root}/_{uuid.uuid4().hex}"
+        sequences.write.parquet(unfinished)
+        files.rename(file_system(spark, unfinished)[1], saved)
+    return spark.read.schema(sequences.schema).parquet(f"{root}/sequences")
+
+
 def write_training_order(docs: DataFrame, tokenizer_file: str, folder: str, text_col: str = "text",
                          length: int = 2048, end_id: int = 0, key: int = 1, per_shard: int = 8192) -> DataFrame:
     """Write all texts as token shards in training order; return one row per sequence.
 
     Rows: slot, shard, position (bytes into ``shard-NNNNNN.bin``), ids_crc32.  A text is
     its ids and then ``end_id``; a null text counts as empty, and an empty table
-    writes no file.  Ids are little-endian unsigned 16-bit integers, so the
+    gives no shard.  Ids are little-endian unsigned 16-bit integers, so the
     vocabulary may have 65,536 entries.  A shard appears under its name only when it is complete, and a shard
     that is already there is left as it is, so a repeated call with the same
-    input and folder goes on where the last one stopped.
+    arguments goes on where the last one stopped, on any number of cores.  For that, the
+    numbered sequences stay in ``sequences`` below the folder.
     """
-    sequences = materialize(make_sequences(docs, tokenizer_file, length, end_id, text_col), "sequences")
+    sequences = keep_sequences(make_sequences(docs, tokenizer_file, length, end_id, text_col), folder)
     sizes = sequences.groupBy("part").agg(F.count("*").alias("size"))
     # One row per task of the step before.
     starts = materialize(sizes.select("part", "size", (
@@ -129,7 +149,6 @@ def write_training_order(docs: DataFrame, tokenizer_file: str, folder: str, text
               .select(F.floor(F.col("slot") / per_shard).alias("shard"), "slot", "ids"))
     written = materialize(placed.repartition("shard").sortWithinPartitions("shard", "slot").mapInArrow(
         write, "slot bigint, shard bigint, position bigint, ids_crc32 bigint"), "training-order")
-    discard(sequences)
     discard(starts)
     return written
 

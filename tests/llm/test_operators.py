@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -189,7 +190,6 @@ def test_training_order(docs, nothing, tmp_path):
     again = training_order.write_training_order(docs, WORD_BPE, folder, length=32, per_shard=100)
     sums = [r.ids_crc32 for r in rows.orderBy("slot").collect()]
     assert sums == [r.ids_crc32 for r in again.orderBy("slot").collect()]
-    import zlib
     read = list(training_order.read_slots(folder, 0, 10 ** 6, length=32, per_shard=100))
     assert [zlib.crc32(x.tobytes()) for x in read] == sums
     later = training_order.read_slots(folder, 150, 3, length=32, per_shard=100)
@@ -197,6 +197,17 @@ def test_training_order(docs, nothing, tmp_path):
     assert training_order.write_training_order(nothing, WORD_BPE, str(tmp_path / "none")).count() == 0
 
 
+def test_training_order_goes_on_with_other_tasks(docs, tmp_path):
+    folder = tmp_path / "shards"
+    write = lambda table: [r.ids_crc32 for r in training_order.write_training_order(
+        table, WORD_BPE, str(folder), length=32, per_shard=100).orderBy("slot").collect()]
+    sums = write(docs)
+    (folder / "shard-000001.bin").unlink()  # as if the first call had stopped before it
+    assert write(docs.repartition(7)) == sums
+    read = training_order.read_slots(str(folder), 0, 10 ** 6, length=32, per_shard=100)
+    assert [zlib.crc32(x.tobytes()) for x in read] == sums
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>ü</p>" * 30
     pages = [(1, "http://a.example/ x", long), (2, None, long), (3, "u", None), (4, "u", ""), (5, "v", "short"), (6, "v", "short"), (0, "w", "é" * 80)]
