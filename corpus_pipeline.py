@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder of tables) and returns a table.  All but the
-last return the columns of ``docs``.  ``run`` saves the result of every stage before
-the next one reads it, so a lost executor never repeats an earlier stage.  Rows
-without a doc_id pass the stages that compare documents, because nothing can name them.
+last return the columns of ``docs``; the first adds ``doc_row``, a number of its own for
+every row.  ``run`` saves the result of every stage before the next one reads it, so a
+lost executor never repeats an earlier stage, and the numbers stay.  The stages
+that compare documents go by them, because a doc_id may be null or repeated.
 """
 
 from __future__ import annotations
@@ -17,27 +18,34 @@ from loglens.llm import exact_dedup, near_duplicates, packing, quality_model, re
 from loglens.session import materialize
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Add ``doc_row``: unique, and ascending with doc_id, nulls last."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64(*docs.columns)]
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "doc_row", F.monotonically_increasing_id())
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model, learnt from the table of labels, doesn't reject."""
+    """Documents that the quality model, learnt from the table of labels, doesn't reject, numbered."""
     model = quality_model.train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_model.score(docs, model, score_col="_score").where("_score >= 0.3").select(docs.columns)
+    return quality_model.score(number_rows(docs), model, score_col="_score").where("_score >= 0.3").drop("_score")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with the same text: the first by id."""
-    copies = exact_dedup.find_copies(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = exact_dedup.find_copies(docs, "doc_row").where("NOT kept").select("doc_row")
+    return docs.join(copies, "doc_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar texts: the first by id."""
-    copies = near_duplicates.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates.near_duplicates(docs, "doc_row").where("component_id <> doc_row").select("doc_row")
+    return docs.join(copies, "doc_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier document has too."""
-    left = repeated_passages.remove_repeats(docs)
+    left = repeated_passages.remove_repeats(docs, "doc_row")
     return left.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}).select(docs.columns)
 
 
