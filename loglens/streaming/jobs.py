@@ -305,6 +305,7 @@ def run_topic_resume_after_expiry(spark, data_dir, out_dir=None, trigger=None, m
 
     Per partition: where it resumed, what was lost and what was read.  The start
     positions are kept with the run, so stopping and restarting it changes nothing.
+    Partitions that come later get theirs when they are first seen.
     """
     from loglens.plans.topic import resume_positions
     from loglens.sources.tables import read_table
@@ -312,18 +313,28 @@ def run_topic_resume_after_expiry(spark, data_dir, out_dir=None, trigger=None, m
 
     out = _out(spark, out_dir, "topic_resume_after_expiry")
     key = ["topic", "kafka_partition"]
-    resume_positions(read_table(spark, data_dir, "chat_topic"), read_table(spark, data_dir, "chat_offsets")
-                     ).write.mode("ignore").parquet(f"{out}/starts")
-    starts = spark.read.parquet(f"{out}/starts")
+    saved = read_table(spark, data_dir, "chat_offsets")
+
+    def keep_starts() -> DataFrame:
+        found = resume_positions(read_table(spark, data_dir, "chat_topic"), saved)
+        found.write.mode("ignore").parquet(f"{out}/starts")
+        added = found.join(spark.read.parquet(f"{out}/starts"), key, "left_anti")
+        if not added.isEmpty():
+            added.write.mode("append").parquet(f"{out}/starts")
+        return spark.read.parquet(f"{out}/starts")
+
+    # A partition that comes while the stream runs starts at its saved position, or else at its first record.
+    starts = saved.dropDuplicates(key).select(*key, "next_offset").join(keep_starts(), key, "full").select(
+        *key, F.coalesce("start_offset", "next_offset").alias("start_offset"))
     stored = stored_topic_stream(spark, data_dir, None, max_files_per_trigger, "chat_topic")
-    wanted = stored.join(starts.select(*key, "start_offset"), key).where(F.col("offset") >= F.col("start_offset"))
+    wanted = stored.join(starts, key, "left").where("start_offset IS NULL OR offset >= start_offset")
     read = wanted.select(*key, "offset").dropDuplicates([*key, "offset"]).groupBy(*key).agg(
         F.count("*").alias("records"), (F.max("offset") + 1).alias("end_offset"))
     sink = UpsertLog(f"{out}/output", key)
     _run(read, "update", sink, out, trigger, state_partitions)
     latest = sink.read(spark, StructType.fromDDL(
         "topic STRING, kafka_partition BIGINT, records BIGINT, end_offset BIGINT"))
-    return starts.join(latest, key, "left").select(
+    return keep_starts().join(latest, key, "left").select(
         *key, "saved_offset", "start_offset", "lost", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("end_offset", "start_offset").alias("end_offset"))
 

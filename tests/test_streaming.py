@@ -207,3 +207,18 @@ def test_state_partitions_apply_to_one_stream_only(spark, odd, scratch_dir):
     assert sorted(d for d in os.listdir(os.path.join(state, "0")) if d.isdigit()) == ["0", "1", "2"]
     batch = cell.site_dwell(cell.cell_events(spark.read.parquet(os.path.join(odd, "cell_log.parquet"))))
     assert normalise(got.collect()) == normalise(batch.collect())
+
+
+def test_topic_resume_reads_partitions_that_come_later(spark, scratch_dir):
+    def add(*records):
+        _append(spark.createDataFrame(records, "topic string, kafka_partition bigint, offset bigint"), scratch_dir, "chat_topic")
+
+    def resume():
+        return sorted(tuple(r) for r in streams.run_topic_resume_after_expiry(spark, scratch_dir, f"{scratch_dir}/out").collect())
+
+    _append(spark.createDataFrame([("a", 0, 5), ("a", 2, 8)], "topic string, kafka_partition bigint, next_offset bigint"),
+            scratch_dir, "chat_offsets")
+    add(("a", 0, 4), ("a", 0, 5))
+    assert resume() == [("a", 0, 5, 5, 0, 1, 6)]
+    add(("a", 0, 6), ("a", 1, 3), ("a", 1, 4), ("a", 2, 7), ("a", 2, 8), ("b", 0, 0))
+    assert resume() == [("a", 0, 5, 5, 0, 2, 7), ("a", 1, None, 3, 0, 2, 5), ("a", 2, 8, 8, 0, 1, 9), ("b", 0, None, 0, 0, 1, 1)]
