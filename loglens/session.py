@@ -9,6 +9,7 @@ jobs keep checkpoints, staged tables and streaming state.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import weakref
@@ -118,5 +119,5 @@ def require_local(spark: SparkSession, what: str) -> None:
     SQLite file) are only visible to every task when all tasks run in the
     driver's process; on a cluster the caller must name a shared store.
     """
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
         raise ValueError(f"{what} is only reachable in local mode; pass a shared store")

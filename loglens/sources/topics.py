@@ -12,7 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.sources.tables import read_stream
+from loglens.functions.times import floor_div
+from loglens.session import file_system
+from loglens.sources.tables import ANY_AGE, read_stream
+from loglens.streaming.sinks import BatchLog
 
 
 def kafka_options(bootstrap_servers: str, topics: Sequence[str], starting_offsets: str = "earliest",
@@ -49,6 +52,33 @@ def stored_topic_stream(spark: SparkSession, data_dir: str, topics: Sequence[str
     return df.where(F.col("topic").isin(list(topics))) if topics else df
 
 
+def capped_topic_stream(spark: SparkSession, stored: DataFrame, out: str, per_batch: int) -> DataFrame:
+    """Stored topic records as a stream whose batches hold at most ``per_batch`` of each partition.
+
+    A file can hold any number of records, so a cap on files doesn't cap records.  New
+    records are first cut into slices of ``per_batch`` offsets of every partition, one small
+    file each under ``out``, and the stream takes one slice a batch.  Run it with a trigger of
+    fixed length to hold a rate.  Redelivered records may come again in later slices.
+    """
+    slices = BatchLog(f"{out}/slices")
+
+    def cut(batch: DataFrame, batch_id: int) -> None:
+        key = ["topic", "kafka_partition"]
+        records = batch.dropDuplicates([*key, "offset"])
+        first = records.groupBy(*key).agg(F.min("offset").alias("_first"))
+        number = floor_div(F.col("offset") - F.col("_first"), per_batch)
+        cuts = records.join(first, key).withColumn("slice", number).drop("_first")
+        # All rows of a slice are in one task, which writes them to one file.
+        slices.write(cuts.repartition("slice"), batch_id, partition_by=["slice"])
+
+    (stored.writeStream.foreachBatch(cut).option("checkpointLocation", f"{out}/slices_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    files, folder = file_system(spark, slices.root)
+    files.mkdirs(folder)
+    return (spark.readStream.schema(stored.schema).options(maxFilesPerTrigger=1, recursiveFileLookup="true", **ANY_AGE)
+            .parquet(slices.root))
+
+
 def socket_lines_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines from a TCP server, as ``value``.
 

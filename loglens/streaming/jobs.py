@@ -266,24 +266,35 @@ def capped_options(kafka_servers: str, topics: Sequence[str], partitions: int, b
                          max_offsets_per_trigger=rate_cap(per_second, batch_seconds, partitions))
 
 
+def _run_capped(df, mode, sink, out, batch_seconds, state_partitions=None):
+    """Take a capped batch every ``batch_seconds`` until all stored records are read."""
+    query = start(df, mode, sink, out, {"processingTime": f"{batch_seconds} seconds"}, state_partitions=state_partitions)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def run_topic_resume_word_count(spark, data_dir, topics: Sequence[str] | None = GAME_TOPICS,
-                                out_dir=None, trigger=None, source=None, max_files_per_trigger=1,
-                                state_partitions=None, kafka_servers=None, kafka_partitions=1, batch_seconds=5):
+                                out_dir=None, trigger=None, state_partitions=None, kafka_servers=None,
+                                kafka_partitions=1, batch_seconds=5, per_second=100):
     """Per-batch word counts from the earliest offset, with capped intake.
 
-    Offsets are committed to the checkpoint only after a batch's counts are
-    written, and a restart resumes from them; empty batches write nothing.
-    With ``kafka_servers`` the records come from Kafka, in batches of
-    ``batch_seconds`` with at most 100 records a second from each of ``kafka_partitions``
-    partitions.  Stored records are replayed ``max_files_per_trigger`` files at a time.
+    A batch starts every ``batch_seconds`` and takes at most ``per_second`` records a second
+    from each partition.  Offsets are committed to the checkpoint only after a batch's
+    counts are written, and a restart resumes from them; empty batches write nothing.
+    With ``kafka_servers`` the records come from the ``kafka_partitions`` partitions of a Kafka
+    cluster and the job keeps running; otherwise the stored records are replayed.
     """
     from loglens.functions.text import tokens
+    from loglens.sources.topics import capped_topic_stream, stored_topic_stream
 
     out = _out(spark, out_dir, "topic_resume_word_count")
     if kafka_servers:
-        source = kafka_topic_stream(spark, capped_options(kafka_servers, topics, kafka_partitions, batch_seconds))
-        trigger = trigger or {"processingTime": f"{batch_seconds} seconds"}
-    values = (_topic_records(spark, data_dir, topics, source, max_files_per_trigger)
+        source = kafka_topic_stream(spark, capped_options(kafka_servers, topics, kafka_partitions, batch_seconds, per_second))
+    else:
+        source = capped_topic_stream(spark, stored_topic_stream(spark, data_dir, topics), out, per_second * batch_seconds)
+    values = (source.dropDuplicates(["topic", "kafka_partition", "offset"])
               .where(F.col("value").isNotNull()).select("value"))
     log = BatchLog(f"{out}/output")
 
@@ -294,22 +305,25 @@ def run_topic_resume_word_count(spark, data_dir, topics: Sequence[str] | None =
             log.write(counts, batch_id)
         counts.unpersist()
 
-    _run(values, "append", count_batch, out, trigger, state_partitions)
+    if kafka_servers:
+        _run(values, "append", count_batch, out, trigger or {"processingTime": f"{batch_seconds} seconds"}, state_partitions)
+    else:
+        _run_capped(values, "append", count_batch, out, batch_seconds, state_partitions)
     per_batch = log.read(spark, StructType.fromDDL("word STRING, n BIGINT"))
     return per_batch.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def run_topic_resume_after_expiry(spark, data_dir, out_dir=None, trigger=None, max_files_per_trigger=1,
-                                  state_partitions=None):
+def run_topic_resume_after_expiry(spark, data_dir, out_dir=None, state_partitions=None, batch_seconds=5, per_second=100):
     """Restart a chat topic reader from its saved positions, some of which may have expired.
 
-    Per partition: where it resumed, what was lost and what was read.  The start
-    positions are kept with the run, so stopping and restarting it changes nothing.
-    Partitions that come later get theirs when they are first seen.
+    Per partition: where it resumed, what was lost and what was read.  A batch starts every
+    ``batch_seconds`` and takes at most ``per_second`` records a second from each
+    partition.  The start positions are kept with the run, so stopping and restarting it
+    changes nothing.  Partitions that come later get theirs when they are first seen.
     """
     from loglens.plans.topic import resume_positions
     from loglens.sources.tables import read_table
-    from loglens.sources.topics import stored_topic_stream
+    from loglens.sources.topics import capped_topic_stream, stored_topic_stream
 
     out = _out(spark, out_dir, "topic_resume_after_expiry")
     key = ["topic", "kafka_partition"]
@@ -326,12 +340,13 @@ def run_topic_resume_after_expiry(spark, data_dir, out_dir=None, trigger=None, m
     # A partition that comes while the stream runs starts at its saved position, or else at its first record.
     starts = saved.dropDuplicates(key).select(*key, "next_offset").join(keep_starts(), key, "full").select(
         *key, F.coalesce("start_offset", "next_offset").alias("start_offset"))
-    stored = stored_topic_stream(spark, data_dir, None, max_files_per_trigger, "chat_topic")
+    stored = stored_topic_stream(spark, data_dir, None, table="chat_topic")
     wanted = stored.join(starts, key, "left").where("start_offset IS NULL OR offset >= start_offset")
-    read = wanted.select(*key, "offset").dropDuplicates([*key, "offset"]).groupBy(*key).agg(
+    capped = capped_topic_stream(spark, wanted.select(*key, "offset"), out, per_second * batch_seconds)
+    read = capped.dropDuplicates([*key, "offset"]).groupBy(*key).agg(
         F.count("*").alias("records"), (F.max("offset") + 1).alias("end_offset"))
     sink = UpsertLog(f"{out}/output", key)
-    _run(read, "update", sink, out, trigger, state_partitions)
+    _run_capped(read, "update", sink, out, batch_seconds, state_partitions)
     latest = sink.read(spark, StructType.fromDDL(
         "topic STRING, kafka_partition BIGINT, records BIGINT, end_offset BIGINT"))
     return keep_starts().join(latest, key, "left").select(

@@ -35,8 +35,8 @@ class _BatchFolders:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.write(batch, batch_id)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
+    def write(self, batch: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.root}/{BATCH}={batch_id}")
 
     def _read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         full = StructType([*schema.fields, StructField(BATCH, LongType())])

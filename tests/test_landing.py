@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
-from loglens.sources.tables import read_stream, scan_text, table_path
+from pyarrow import fs
+
+from loglens.sources.tables import block_lines, read_stream, scan_text, table_path
 from loglens.streaming.jobs import start
 from loglens.streaming.landing import land_text_files
 from loglens.streaming.sinks import BatchLog
@@ -48,6 +51,29 @@ def test_each_file_lands_once_and_lines_stay_as_stored(spark, scratch_dir):
     assert len(rows) == len(want) + 1 and set(rows) == want | {("game", "new.log", 1, "one")}
 
 
+def test_every_file_counts_whatever_its_name(spark, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    names = ["_old/a.log", ".b.log", "c.log", "_d/.e/_f.log", "g._COPYING_"]
+    for name in names:
+        _store(folder, f"web/{name}", f"{name} 1\n{name} 2\n")
+    with gzip.open(_store(folder, "web/_h.gz", ""), "wt") as file:
+        file.write("packed\n\nlast")
+    want = sorted([(name, i, f"{name} {i}") for name in names for i in (1, 2)]
+                  + [("_h.gz", 1, "packed"), ("_h.gz", 2, ""), ("_h.gz", 3, "last")])
+    for _ in range(2):
+        assert sorted(tuple(r)[1:] for r in land_text_files(spark, folder, out).collect()) == want
+
+
+def test_parts_of_a_file_hold_each_line_once(tmp_path):
+    text = b"a\n\nbcd\r\n\n\nef\x85g\nlast"
+    (tmp_path / "x").write_bytes(text)
+    for step in range(1, len(text) + 2):
+        for chunk in (1, 3, 100):
+            parts = [line for at in range(0, len(text), step) for lines in block_lines(
+                fs.LocalFileSystem(), str(tmp_path / "x"), at, min(at + step, len(text)), chunk) for line in lines]
+            assert parts == text.split(b"\n")
+
+
 def test_added_files_count_however_old_they_are(spark, scratch_dir):
     folder, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
     _store(folder, "web/new.log", "new\n")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -222,3 +223,18 @@ def test_topic_resume_reads_partitions_that_come_later(spark, scratch_dir):
     assert resume() == [("a", 0, 5, 5, 0, 1, 6)]
     add(("a", 0, 6), ("a", 1, 3), ("a", 1, 4), ("a", 2, 7), ("a", 2, 8), ("b", 0, 0))
     assert resume() == [("a", 0, 5, 5, 0, 2, 7), ("a", 1, None, 3, 0, 2, 5), ("a", 2, 8, 8, 0, 1, 9), ("b", 0, None, 0, 0, 1, 1)]
+
+
+def test_replayed_topic_records_are_capped_per_partition_and_batch(spark, scratch_dir):
+    # Chat records made up for the test: one file with far more of them than a batch may take.
+    data, out = f"{scratch_dir}/data", f"{scratch_dir}/out"
+    records = [("gamelog", p, 70 + i, f"w{i}") for p, n in ((0, 95), (1, 30), (2, 3)) for i in range(n)]
+    _append(spark.createDataFrame(records + records[:9], "topic string, kafka_partition int, offset bigint, value string"), data, "game_topic")
+    began = time.monotonic()
+    counts = streams.run_topic_resume_word_count(spark, data, out_dir=out, batch_seconds=1, per_second=20)
+    assert time.monotonic() - began > 3  # the fullest partition takes five batches
+    assert sum(r.n for r in counts.collect()) == len(records)
+    batches = spark.read.parquet(f"{out}/output").groupBy("batch_id").agg(F.sum("n").alias("n")).collect()
+    assert len(batches) == 5 and max(r.n for r in batches) <= 3 * 20
+    taken = spark.read.parquet(f"{out}/slices").groupBy(F.input_file_name(), "kafka_partition").count().collect()
+    assert max(r["count"] for r in taken) == 20 and sum(r["count"] for r in taken) == len(records)
