@@ -43,3 +43,49 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     joined = rows.join(bridges, on=[*keys, "_bucket"], how="left")
     return (joined.withColumn(next_col, F.coalesce("_next", "_bridge"))
             .drop("_next", "_bridge", "_bucket"))
+
+
+# How the total of the earlier pieces joins a running value, by aggregate.
+_JOINED = {F.sum: lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), F.max: F.greatest, F.min: F.least}
+
+
+def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+                 aggregate, value: Column, col: str) -> DataFrame:
+    """Add ``col``: ``aggregate`` of ``value`` over the key's rows up to this one, ties included.
+
+    ``aggregate`` is ``F.sum``, ``F.max`` or ``F.min``.  ``bucket`` must not decrease along
+    ``order``.  As in ``with_next``, each task handles one piece of a key's sequence, and the
+    total of the pieces before it comes from a table with one row per piece.
+    Equal keys belong together, null ones too.
+    """
+    keys = list(keys)
+    rows = df.withColumns({"_bucket": bucket, "_value": value})
+    piece = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    totals = rows.groupBy(*keys, "_bucket").agg(aggregate("_value").alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate([*keys, "_bucket"])],
+                           aggregate("_total").over(earlier).alias("_before"))
+    same_piece = F.lit(True)
+    for i, k in enumerate([*keys, "_bucket"]):
+        same_piece = same_piece & F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    running = rows.withColumn("_value", aggregate("_value").over(piece)).join(before, same_piece, "left")
+    return running.withColumn(col, _JOINED[aggregate](F.col("_value"), F.col("_before"))).drop(
+        "_bucket", "_value", "_before", *before.columns)
+
+
+def with_nearest(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str] = (),
+                 after: bool = False, bucket_s: int = 3600, col: str = "nearest") -> DataFrame:
+    """An as-of join: each left row with the latest row of ``right`` at or before its time.
+
+    With ``after``, it is the earliest at or after its time.  Both sides have ``keys`` and the
+    timestamp ``time``; ``col`` is a struct of ``time`` and ``carry`` from the right row, null
+    when there is none or a key is null.  Both sides become one sequence per key, so no
+    pair of rows is ever formed.
+    """
+    match = F.struct(time, *carry)
+    marks = right.dropna(subset=[*keys, time]).select(*keys, time, match.alias("_mark"), F.lit(False).alias("_left"))
+    rows = left.withColumn("_left", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    slot = F.floor(F.unix_seconds(time) / bucket_s)
+    found = with_running(rows, keys, [F.desc(time) if after else F.asc(time)], -slot if after else slot,
+                         F.min if after else F.max, F.col("_mark"), col)
+    return found.where("_left").drop("_left", "_mark")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.times import floor_div, utc_hour
-from loglens.operators.sequence import with_next
+from loglens.operators.sequence import with_next, with_running
 from loglens.plans.cell import CELL_EVENTS_SQL_CTE, SITE_VISITS_PAIRED_SQL, cell_events, cell_sites, site_visits
-from loglens.session import materialize
+from loglens.session import discard, materialize
 from loglens.sources.tables import read_lines
 
 HOUR = 3600
@@ -90,6 +90,77 @@ def impossible_trips(events: DataFrame, sites: DataFrame, top_speed_kmh: float =
     return trips.where(F.col("km") > F.col("seconds") * (top_speed_kmh / HOUR))
 
 
+def site_peak_phones(visits: DataFrame) -> DataFrame:
+    """Per site: the most phones present at once, and the first moment with that many.
+
+    Every enter adds one phone and every leave takes one away; a running sum gives the phones
+    present.  A phone that leaves in the second in which another enters is gone by then.
+    """
+    steps = visits.select("site", F.explode(F.array(
+        F.struct(F.col("enter_ts").alias("ts"), F.lit(1).alias("n")),
+        F.struct(F.col("leave_ts").alias("ts"), F.lit(-1).alias("n")))).alias("step"))
+    changes = steps.groupBy("site", "step.ts").agg(F.sum("step.n").alias("n"))
+    present = with_running(changes, ["site"], [F.asc("ts")], floor_div(F.unix_seconds("ts"), HOUR), F.sum, F.col("n"), "present")
+    return present.groupBy("site").agg(F.min(F.struct((-F.col("present")).alias("less"), "ts")).alias("top")).select(
+        "site", (-F.col("top.less")).cast("bigint").alias("peak"), F.col("top.ts").alias("peak_ts"))
+
+
+def phone_contacts(visits: DataFrame, slot_s: int = HOUR) -> DataFrame:
+    """Pairs of phones that were at a site at the same time: first time, total seconds, sites.
+
+    Of two visits that meet, the later one begins during the earlier one.  So each visit is
+    looked up in the slots of ``slot_s`` that it covers, and meets those that begin there:
+    every meeting is found once, and a busy site is spread over its slots.
+    """
+    timed = visits.select("site", "phone", F.unix_seconds("enter_ts").alias("enter"), F.unix_seconds("leave_ts").alias("leave"))
+    begun = timed.select("site", floor_div(F.col("enter"), slot_s).alias("slot"), F.col("phone").alias("late_phone"),
+                         F.col("enter").alias("late_enter"), F.col("leave").alias("late_leave"))
+    open_ = timed.withColumn("slot", F.explode(F.sequence(floor_div(F.col("enter"), slot_s), floor_div(F.col("leave") - 1, slot_s))))
+    before = (F.col("enter") < F.col("late_enter")) | ((F.col("enter") == F.col("late_enter")) & (F.col("phone") < F.col("late_phone")))
+    met = open_.join(begun, ["site", "slot"]).where(
+        before & (F.col("late_enter") < F.col("leave")) & (F.col("phone") != F.col("late_phone")))
+    per_site = met.groupBy(F.least("phone", "late_phone").alias("phone_a"), F.greatest("phone", "late_phone").alias("phone_b"), "site").agg(
+        F.min("late_enter").alias("first"), F.sum(F.least("leave", "late_leave") - F.col("late_enter")).alias("seconds"))
+    return per_site.groupBy("phone_a", "phone_b").agg(
+        F.timestamp_seconds(F.min("first")).alias("first_met"), F.sum("seconds").cast("bigint").alias("seconds"),
+        F.count("*").alias("sites"))
+
+
+def central_sites(moves: DataFrame, damping: float = 0.85, error: float = 1e-4, steps: int = 5) -> DataFrame:
+    """How much movement leads through each site: the weighted rank of a random traveller.
+
+    The traveller follows the moves out of a site in proportion to their number, or, with
+    probability ``1 - damping`` and from sites without a move out, starts again at any site.
+    Starting again from dead ends only scales all scores alike, so it is left to the final
+    division by their sum.  A round of ``steps`` steps is saved before the next; the rounds
+    end when what may still change is below ``error`` of the smallest score.
+    """
+    out = moves.groupBy("from_site").agg(F.sum("moves").alias("out"))
+    edges = materialize(moves.join(out, "from_site").select("from_site", "to_site", (F.col("moves") / F.col("out")).alias("share")),
+                        "move-shares")
+    sites = edges.select(F.explode(F.array("from_site", "to_site")).alias("site")).distinct()
+    saved, scale = materialize(sites.withColumn("score", F.lit(1.0)), "site-scores"), 1.0
+    while True:
+        fresh = saved.select("site", F.lit(1 - damping).alias("score"))
+        latest = saved.select("site", (F.col("score") * scale).alias("score"))
+        for _ in range(steps):
+            before = latest
+            passed = edges.join(before, F.col("from_site") == F.col("site")).select(
+                F.col("to_site").alias("site"), (damping * F.col("share") * F.col("score")).alias("score"))
+            latest = passed.unionByName(fresh).groupBy("site").agg(F.sum("score").alias("score"))
+        latest = materialize(latest.join(before.withColumnRenamed("score", "before"), "site"), "site-scores")
+        discard(saved)
+        saved = latest
+        state = saved.agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("change"), F.min("score").alias("least"),
+                          F.sum("score").alias("total"), F.sum("before").alias("before"), F.count("*").alias("n")).first()
+        # Each further step changes the scores by at most ``damping`` times what the last one did.
+        if not state.n or state.change * damping / (1 - damping) <= error / 2 * state.least:
+            return saved.select("site", (F.col("score") / F.lit(state.total)).alias("score"))
+        # The size at which starts and dead ends balance, which single steps approach slowly.
+        started = (1 - damping) * state.n
+        scale = started / (started + state.before - state.total)
+
+
 # ---------------------------------------------------------------- jobs
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +180,18 @@ def run_impossible_trips(spark: SparkSession, data_dir: str, top_speed_kmh: floa
                             top_speed_kmh)
 
 
+def run_site_peak_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_peak_phones(site_visits(_events(spark, data_dir)))
+
+
+def run_phone_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phone_contacts(site_visits(_events(spark, data_dir)))
+
+
+def run_central_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return central_sites(site_moves(site_visits(_events(spark, data_dir))))
+
+
 # ---------------------------------------------------------------- SQL cross-check
 # DuckDB statements over the raw tables; tests compare them with the code above.
 
@@ -151,3 +234,15 @@ IMPOSSIBLE_TRIPS_SQL = f"""WITH {CELL_EVENTS_SQL_CTE}, seen AS (
          CAST(epoch(ts2) - epoch(ts) AS BIGINT) AS seconds
   FROM steps WHERE site <> site2)
 SELECT * FROM trips WHERE km > 300 * seconds / 3600"""
+
+SITE_PEAK_PHONES_SQL = f"""
+WITH visits AS ({SITE_VISITS_PAIRED_SQL}), present AS (
+  SELECT a.site, a.enter_ts AS ts, count(DISTINCT b.phone) AS n
+  FROM visits a JOIN visits b ON a.site = b.site AND b.enter_ts <= a.enter_ts AND b.leave_ts > a.enter_ts GROUP BY ALL)
+SELECT site, n, ts FROM present QUALIFY row_number() OVER (PARTITION BY site ORDER BY n DESC, ts) = 1"""
+
+PHONE_CONTACTS_SQL = f"""
+WITH visits AS ({SITE_VISITS_PAIRED_SQL}), met AS (
+  SELECT a.phone AS phone_a, b.phone AS phone_b, a.site, greatest(a.enter_ts, b.enter_ts) AS since, least(a.leave_ts, b.leave_ts) AS until
+  FROM visits a JOIN visits b ON a.site = b.site AND a.phone < b.phone AND a.enter_ts < b.leave_ts AND b.enter_ts < a.leave_ts)
+SELECT phone_a, phone_b, min(since), sum(epoch(until) - epoch(since))::BIGINT, count(DISTINCT site) FROM met GROUP BY ALL"""

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from loglens.plans import agent, cell, clicks, game, geoip, movement, people, shop, topic
+from loglens.plans import agent, cell, clicks, game, geoip, history, movement, people, players, shop, topic, traffic
+from loglens.streaming import activity
 from loglens.streaming import jobs as streams
 from tests.compare import assert_same_rows
 
@@ -49,6 +50,12 @@ CASES = [
     ("home_work_sites", movement.run_home_work_sites, movement.HOME_WORK_SITES_SQL),
     ("site_moves", movement.run_site_moves, movement.SITE_MOVES_SQL),
     ("impossible_trips", movement.run_impossible_trips, movement.IMPOSSIBLE_TRIPS_SQL),
+    ("site_peak_phones", movement.run_site_peak_phones, movement.SITE_PEAK_PHONES_SQL),
+    ("phone_contacts", movement.run_phone_contacts, movement.PHONE_CONTACTS_SQL),
+    ("cell_history_load", history.run_cell_history_load, history.CELL_HISTORY_SQL),
+    ("traffic_subtotals", traffic.run_traffic_subtotals, traffic.TRAFFIC_SUBTOTALS_SQL),
+    ("signup_funnel", players.run_signup_funnel, players.SIGNUP_FUNNEL_SQL),
+    ("login_before_item_use", players.run_login_before_item_use, players.LOGIN_BEFORE_ITEM_USE_SQL),
     ("agent_delivery_audit", agent.run_agent_delivery_audit, agent.AGENT_DELIVERY_AUDIT_SQL),
     ("parse_game_log", game.run_parse_game_log, game.PARSE_GAME_LOG_SQL),
     ("game_events_of_kinds", game.run_game_events_of_kinds, game.GAME_EVENTS_OF_KINDS_SQL),
@@ -82,6 +89,8 @@ STREAM_CASES = [
      game.STREAM_DAILY_ACTIVE_USERS_SQL),
     ("item_burst_alerts", streams.run_item_burst_alerts, topic.ITEM_BURSTS_SQL),
     ("topic_resume_after_expiry", streams.run_topic_resume_after_expiry, topic.TOPIC_RESUME_SQL),
+    ("silent_players", activity.run_silent_players, activity.SILENT_PLAYERS_SQL),
+    ("click_landings", activity.run_click_landings, activity.CLICK_LANDINGS_SQL),
     ("alert_keys_after_replay", streams.run_alert_keys_after_replay, topic.ALERT_KEYS_SQL),
 ]
 
