@@ -7,7 +7,7 @@
 3. First every document is held against one other only, the first of its buckets that shares most
    bands with it.  This finds nearly all links of a group of copies, however large.
 4. Buckets that still hold several components may hide further links.  There, signatures
-   are compared between components, never within one.
+   are compared between components, never within one, and only links leave the task.
 5. A link counts once the full sets confirm it.  Components come from alternating
    large-star and small-star steps.
 """
@@ -77,7 +77,7 @@ def as_matrix(column: pa.Array) -> np.ndarray:
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """(band, node) for every band of every signature."""
+    """(band, node, hub) for every band that several signatures share; the hub is the smallest node in it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
@@ -85,7 +85,19 @@ def buckets(sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), batch.column(0).take(pa.array(np.repeat(np.arange(len(batch)), BANDS)))],
                                                  ["band", "node"])
 
-    return sets.select("node", "signature").mapInArrow(cut, f"band bigint, node {sets.schema['node'].dataType.simpleString()}")
+    keys = sets.select("node", "signature").mapInArrow(cut, "band bigint, node bigint")
+    shared = keys.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return keys.join(shared, "band")
+
+
+def common(a: np.ndarray, b: np.ndarray) -> int:
+    """The number of elements that two sorted sets share."""
+    return int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+
+
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = common(a, b)
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
@@ -125,11 +137,8 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int, share: i
                 for tokens in sets:
                     if turns[at] == 0:
                         hub = tokens
-                    else:
-                        found = np.searchsorted(hub, tokens)
-                        common = int((hub[np.minimum(found, len(hub) - 1)] == tokens).sum())
-                        if 100 * common >= percent * (len(hub) + len(tokens) - common):
-                            linked.append(at)
+                    elif similar(hub, tokens, percent):
+                        linked.append(at)
                     at += 1
             rows = batch.take(pa.array(linked, pa.int64()))
             yield pa.RecordBatch.from_arrays([rows.column(3), rows.column(0)], ["node", "hub"])
@@ -164,24 +173,26 @@ def star_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def first_partners(keys: DataFrame) -> DataFrame:
+def first_partners(shared: DataFrame) -> DataFrame:
     """One pair (node, hub) for each node that isn't the first of all its buckets: the hub it meets most often."""
-    hubs = keys.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = keys.join(hubs, "band").where("node > hub").groupBy("node", "hub").agg(F.count("*").alias("bands"))
+    met = shared.where("node > hub").groupBy("node", "hub").agg(F.count("*").alias("bands"))
     return met.groupBy("node").agg(F.min_by("hub", F.struct(-F.col("bands"), "hub")).alias("hub"))
 
 
-def other_partners(keys: DataFrame, sets: DataFrame, roots: DataFrame, block: int = 2000) -> DataFrame:
-    """Pairs (node, hub) of different components whose signatures agree enough, from all shared buckets.
+def remaining_links(shared: DataFrame, sets: DataFrame, roots: DataFrame, docs: DataFrame, size: int, percent: int,
+                    block: int = 1_000_000) -> DataFrame:
+    """Links (node, hub) that join different components, from all buckets that hold several.
 
     In each bucket, the members outside its largest component are held against all members, in
-    blocks of bounded size.  A pair is given back by the first band that it shares.
+    blocks of about ``block`` shingles, where a document counts as 500 more than it has.  A pair is looked at in the first band that it shares,
+    and no further once other links have joined its components.
     """
-    placed = keys.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
-        F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")).where("n > most")
-    split = sizes.select("band", "main", F.ceil(F.col("n") / block).cast("int").alias("all_blocks"),
-                         F.ceil((F.col("n") - F.col("most")) / block).cast("int").alias("few_blocks"))
+    placed = shared.join(roots, "node", "left").join(sets.select("node", "n"), "node").select(
+        "band", "node", F.coalesce("root", "node").alias("root"), (F.col("n") + 500).alias("n"))
+    split = placed.groupBy("band", "root").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).groupBy("band").agg(
+        F.max_by(F.struct("root", "n"), F.struct("rows", "root")).alias("main"), F.count("*").alias("roots"), F.sum("n").alias("n")).where(
+        "roots > 1").select("band", F.col("main.root").alias("main"), F.ceil(F.col("n") / block).cast("int").alias("all_blocks"),
+                            F.ceil((F.col("n") - F.col("main.n")) / block).cast("int").alias("few_blocks"))
     members = placed.join(split, "band").withColumn("few", F.col("root") != F.col("main"))
 
     def dealt(rows: DataFrame, own: str, other: str, few: bool) -> DataFrame:
@@ -189,30 +200,54 @@ def other_partners(keys: DataFrame, sets: DataFrame, roots: DataFrame, block: in
                            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
                            F.lit(few).alias("few"), "node", "root")
 
-    units = dealt(members, "all", "few", False).unionByName(dealt(members.where("few"), "few", "all", True)).join(
-        sets.select("node", "signature"), "node").select("band", "all_block", "few_block", "few", "node", "root", "signature")
+    units = dealt(members, "all", "few", False).unionByName(dealt(members.where("few"), "few", "all", True))
+    order = ["band", "all_block", "few_block"]
+    full = units.join(sets.select("node", "signature"), "node").join(docs.withColumnRenamed("id", "node"), "node").select(
+        *order, "few", "node", "root", "signature", "text")
 
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in groups(batches, 3):
-            few = np.array(unit["few"])
-            signed = as_matrix(unit["signature"].combine_chunks())
-            nodes, root = np.array(unit["node"]), np.array(unit["root"])
-            one, other = np.flatnonzero(few), np.flatnonzero(~few)
-            if not len(one) or not len(other):
-                continue
-            same = np.zeros((len(one), len(other)), np.uint8)
-            for k in range(BANDS * ROWS):
-                same += signed[one, k][:, None] == signed[other, k]
-            a, b = np.nonzero((same >= AGREE * BANDS * ROWS) & (root[one][:, None] != root[other]))
-            a, b = one[a], other[b]
-            if len(a):
-                shared = (signed[a] == signed[b]).reshape(len(a), BANDS, ROWS).all(2).argmax(1)
-                first = band_keys(signed[a])[np.arange(len(a)), shared] == unit["band"][0].as_py()
-                ends = np.sort([nodes[a[first]], nodes[b[first]]], 0)
-                yield pa.RecordBatch.from_arrays([pa.array(ends[1]), pa.array(ends[0])], ["node", "hub"])
-
-    order = ["band", "all_block", "few_block"]
-    return units.repartition(*order).sortWithinPartitions(*order).mapInArrow(agree, "node bigint, hub bigint").distinct()
+            found = link_unit(unit, size, percent)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(ids) for ids in zip(*found, strict=True)], ["node", "hub"])
+
+    return full.repartition(*order).sortWithinPartitions(*order).mapInArrow(link, "node bigint, hub bigint")
+
+
+def link_unit(unit: pa.Table, size: int, percent: int) -> list[tuple[int, int]]:
+    """Links between the components of one work unit, as few as connect them."""
+    few, nodes, component = np.array(unit["few"]), np.array(unit["node"]), np.array(unit["root"])
+    signed = as_matrix(unit["signature"].combine_chunks())
+    one, other = np.flatnonzero(few), np.flatnonzero(~few)
+    same = np.zeros((len(one), len(other)), np.uint8)
+    for k in range(BANDS * ROWS):
+        same += signed[one, k][:, None] == signed[other, k]
+    a, b = np.nonzero((same >= AGREE * BANDS * ROWS) & (component[one][:, None] != component[other]))
+    likely = np.argsort(-same[a, b].astype(int), kind="stable")
+    a, b = one[a[likely]], other[b[likely]]
+    if not len(a):
+        return []
+    # The band of this unit, as a place in the signature.
+    place = int(np.flatnonzero(band_keys(signed[:1])[0] == unit["band"][0].as_py())[0])
+    earlier = np.zeros(len(a), bool)
+    for k in range(place):
+        earlier |= (signed[a, k * ROWS:(k + 1) * ROWS] == signed[b, k * ROWS:(k + 1) * ROWS]).all(1)
+    used = np.unique(np.concatenate([a[~earlier], b[~earlier]]))
+    sets = dict(zip(used.tolist(), (s for part in shingle_sets(unit["text"].combine_chunks().take(pa.array(used)), size) for s in part), strict=True))
+    joined: dict[int, int] = {}
+
+    def root(i: int) -> int:
+        while i in joined:
+            i = joined[i]
+        return i
+
+    links = []
+    for i, j in zip(a[~earlier].tolist(), b[~earlier].tolist(), strict=True):
+        r, t = root(int(component[i])), root(int(component[j]))
+        if r != t and similar(sets[i], sets[j], percent):
+            joined[max(r, t)] = min(r, t)
+            links.append((int(nodes[i]), int(nodes[j])))
+    return links
 
 
 def minhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 85) -> DataFrame:
@@ -231,14 +266,11 @@ def minhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(signatures(texts, size), "signatures")
     sets = materialize(signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_id").agg(
-        F.min("id").alias("node"), F.any_value("signature").alias("signature")), "signed-sets")
-    keys = buckets(sets)
-    links = materialize(confirm(materialize(first_partners(keys), "first-partners"), texts, size, percent), "first-links")
-    roots = star_components(links)
-    others = materialize(other_partners(keys, sets, roots), "other-partners")
-    if not others.isEmpty():
-        more = confirm(others, texts, size, percent)
-        roots = star_components(roots.withColumnRenamed("root", "hub").unionByName(more))
+        F.min("id").alias("node"), F.any_value("n_shingles").alias("n"), F.any_value("signature").alias("signature")), "signed-sets")
+    shared = materialize(buckets(sets), "shared-buckets")
+    roots = star_components(confirm(first_partners(shared), texts, size, percent))
+    more = remaining_links(shared, sets, roots, texts, size, percent)
+    roots = star_components(roots.withColumnRenamed("root", "hub").unionByName(more))
     named = sets.select("set_id", "node").join(roots, "node", "left").select("set_id", F.coalesce("root", "node").alias("component_id"))
     found = signed.select("id", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.coalesce("component_id", "id")

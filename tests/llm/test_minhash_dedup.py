@@ -76,18 +76,18 @@ def test_null_and_repeated_ids(spark):
         [(None, 4, False), (4, 4, True), (4, 4, True), (None, None, False), (None, None, False), (9, 4, False)], key=str)
 
 
-@pytest.mark.parametrize("block", [2000, 3])
-def test_buckets_give_all_agreeing_pairs_of_different_components(spark, block):
-    rng = np.random.default_rng(3)
-    base = rng.integers(0, 1 << 32, minhash_dedup.BANDS * minhash_dedup.ROWS, np.uint32)
-    signed = np.array([np.where(rng.random(len(base)) < 0.12, rng.integers(0, 1 << 32, len(base), np.uint32), base) for _ in range(25)])
-    sets = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signed)], "node bigint, signature binary")
-    roots = {i: 0 for i in range(1, 12)} | {20: 19}
-    found = minhash_dedup.other_partners(minhash_dedup.buckets(sets), sets, spark.createDataFrame(list(roots.items()), "node bigint, root bigint"), block)
-    want = {(b, a) for a, b in combinations(range(25), 2) if roots.get(a, a) != roots.get(b, b)
-            and (signed[a] == signed[b]).mean() >= minhash_dedup.AGREE
-            and (signed[a] == signed[b]).reshape(minhash_dedup.BANDS, -1).all(1).any()}
-    assert {tuple(r) for r in found.collect()} == want and want
+@pytest.mark.parametrize("block", [1_000_000, 3000])
+def test_buckets_give_all_links_between_components(spark, block):
+    """Even when no link is known yet, and with buckets cut into blocks."""
+    texts = {i: t for i, t in made_up().items() if shingles(t)}
+    rows = spark.createDataFrame(list(texts.items()), "id bigint, text string")
+    signed = minhash_dedup.signatures(rows, 5).groupBy("set_id").agg(
+        F.min("id").alias("node"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")).cache()
+    known = spark.createDataFrame([], "node bigint, root bigint")
+    links = minhash_dedup.remaining_links(minhash_dedup.buckets(signed), signed, known, rows, 5, 85, block).collect()
+    nodes = {r.node for r in signed.collect()}
+    want = {i: root for i, (_, root) in plain_components({i: texts[i] for i in nodes}).items()}
+    assert smallest_reachable(nodes, [tuple(r) for r in links]) == want
 
 
 def test_stars_join_chains(spark):
