@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -97,6 +98,62 @@ def test_license_notices_inside_longer_lines(spark):
         (4, 0, "MIT", 1.0), (4, 1, "CC-BY-SA-4.0", 1.0)]
 
 
+@pytest.mark.parametrize("text, name", [
+    ("This program is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+    ("It is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("It is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("It is licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("It is licensed under the GNU General Public License.", "GPL"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL-2.0"),
+    ("Photos are licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"), ("Photos are licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("Licensed under the Eclipse Public License 2.0", "EPL-2.0"), ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"), ("Licensed under CC0 1.0.", "CC0-1.0"),
+])
+def test_telling_words_decide_the_licence(spark, text, name):
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, f"Some words.\n{text} More words.")], "doc_id int, text string"))
+    assert [(r.passage, r.license) for r in found.collect()] == [(1, name)]
+
+
+def test_licences_by_trying_all_windows(spark):
+    """Made-up notices with words left out, put in and repeated, against every window of every template."""
+    rng = random.Random(12)
+    known = license_scan.template_bounds(license_scan.TEMPLATES, 80)
+    texts = []
+    for _ in range(40):
+        words = re.findall(r"[^\W_]+", rng.choice(license_scan.TEMPLATES)[1].lower())
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 1)] = rng.choice([[], ["odd"], [words[at]] * 2])
+        texts.append(" ".join(["x"] * rng.randint(0, 4) + words + ["y"]))
+    got = {}
+    for r in license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect():
+        got.setdefault(r.doc_id, []).append(r.similarity)
+    foreign = {p for _, pairs, *_ in known for p in pairs if not license_scan.TELLING.isdisjoint(p.split())}
+    for i, text in enumerate(texts):
+        words, best = text.split(), (0, 0)
+        pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        for _, template, _, longest in known:
+            own = set(template)
+            needed = {p for p in own if license_scan.telling(p)}
+            for a in range(len(pairs)):
+                for b in range(a, min(a + longest, len(pairs))):
+                    window = pairs[a:b + 1]
+                    if needed <= set(window) and not (set(window) - own) & foreign:
+                        shared = len(own & set(window))
+                        dice = 2 * shared / (shared + sum(p not in own for p in window) + len(own))
+                        best = max(best, (len(needed), dice)) if dice >= 0.8 else best
+        assert best[1] in [pytest.approx(x) for x in got.get(i, [0])]
+
+
+def test_long_texts_full_of_licence_words_take_seconds(spark):
+    notices = " ".join(text for _, text in license_scan.TEMPLATES)
+    text = notices * (500_000 // len(notices))
+    began = time.monotonic()
+    assert license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).count() > 20
+    assert time.monotonic() - began < 60
+
+
 def test_license_notices_of_rows_with_one_id(spark):
     texts = [(i, text) for i in (None, 7) for text in ("All rights reserved.", "Released under the MIT License.") * 2]
     found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id int, text string")).collect()
