@@ -9,6 +9,7 @@ each range is written as one file in which slot s starts at a fixed place.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -28,6 +29,7 @@ from loglens.llm.words import mix
 from loglens.session import discard, file_system, materialize, run_dir
 
 TYPE = np.dtype("<u2")
+SETTINGS = "settings.json"
 
 
 def permute(numbers: np.ndarray, n: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -46,6 +48,13 @@ def permute(numbers: np.ndarray, n: int, key: int, rounds: int = 4) -> np.ndarra
     return out.astype(np.int64)
 
 
+def narrow(ids: np.ndarray) -> np.ndarray:
+    """Ids as they are stored; one that doesn't fit fails the job instead of turning into another."""
+    if len(ids) and ids.max() > np.iinfo(TYPE).max:
+        raise ValueError(f"token id {ids.max()} doesn't fit into {8 * TYPE.itemsize} bits")
+    return ids.astype(TYPE)
+
+
 def make_sequences(docs: DataFrame, tokenizer_file: str, length: int, end_id: int, text_col: str) -> DataFrame:
     """(part, row, ids) with compressed ids; every task fills up its last sequence with ``end_id``."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -66,7 +75,7 @@ def make_sequences(docs: DataFrame, tokenizer_file: str, length: int, end_id: in
         for batch in batches:
             parts = [rest]
             for ids in encoder.rows(batch.column(0)):
-                parts += [ids.astype(TYPE), np.array([end_id], TYPE)]
+                parts += [narrow(ids), narrow(np.array([end_id]))]
             ids = np.concatenate(parts)
             whole = len(ids) // length * length
             rest = ids[whole:]
@@ -77,6 +86,29 @@ def make_sequences(docs: DataFrame, tokenizer_file: str, length: int, end_id: in
     return docs.select(text_col).mapInArrow(fill, "part int, row bigint, ids binary")
 
 
+def keep_settings(folder: str, settings: dict[str, int]) -> None:
+    """Save what the shards of a folder depend on; refuse a later call that differs in it."""
+    store = shared_folder(folder)
+    if store.get_file_info(SETTINGS).is_file:
+        with store.open_input_file(SETTINGS) as file:
+            before = json.loads(file.read())
+        if changed := [name for name in settings if settings[name] != before.get(name)]:
+            raise ValueError(f"{folder} was written with other values of {', '.join(changed)}; take a new folder")
+    elif store.get_file_info(fs.FileSelector("")):
+        raise ValueError(f"{folder} has files, but not the settings that they were written with")
+    else:
+        unfinished = f"part-{uuid.uuid4().hex}"
+        with store.open_output_stream(unfinished) as file:
+            file.write(json.dumps(settings).encode())
+        store.move(unfinished, SETTINGS)
+
+
+def text_fingerprint(docs: DataFrame, text_col: str) -> list[int]:
+    """Numbers that change with the texts, but not with their order."""
+    code = F.xxhash64(F.coalesce(text_col, F.lit("")))
+    return [n or 0 for n in docs.agg(F.count("*"), F.bit_xor(code), F.sum(F.shiftrightunsigned(code, 32))).first()]
+
+
 def keep_sequences(sequences: DataFrame, folder: str) -> DataFrame:
     """The sequences saved in ``folder``; the first call saves them.
 
@@ -86,8 +118,6 @@ def keep_sequences(sequences: DataFrame, folder: str) -> DataFrame:
     spark, root = sequences.sparkSession, f"file://{folder}" if folder.startswith("/") else folder
     files, saved = file_system(spark, f"{root}/sequences")
     if not files.exists(saved):
-        if any(f.base_name.startswith("shard-") for f in shared_folder(folder).get_file_info(fs.FileSelector(""))):
-            raise ValueError(f"{folder} has shards but not the sequences that they were written from")
         # The table gets its name when it is complete.
         unfinished = f"{root}/_{uuid.uuid4().hex}"
         sequences.write.parquet(unfinished)
@@ -102,11 +132,17 @@ def write_training_order(docs: DataFrame, tokenizer_file: str, folder: str, text
     Rows: slot, shard, position (bytes into ``shard-NNNNNN.bin``), ids_crc32.  A text is
     its ids and then ``end_id``; a null text counts as empty, and an empty table
     gives no shard.  Ids are little-endian unsigned 16-bit integers, so the
-    vocabulary may have 65,536 entries.  A shard appears under its name only when it is complete, and a shard
+    vocabulary may have 65,536 entries; a larger id fails the job.  A shard appears under its name only when it is complete, and a shard
     that is already there is left as it is, so a repeated call with the same
     arguments goes on where the last one stopped, on any number of cores.  For that, the
-    numbered sequences stay in ``sequences`` below the folder.
+    numbered sequences stay in ``sequences`` below the folder.  A call with other texts, another
+    tokenizer or other settings than the first one on the folder is refused.  Further columns
+    are ignored.
     """
+    with open(tokenizer_file, "rb") as file:
+        tokenizer = zlib.crc32(file.read())
+    keep_settings(folder, {"texts": text_fingerprint(docs, text_col), "tokenizer": tokenizer, "length": length,
+                           "end_id": end_id, "key": key, "per_shard": per_shard})
     sequences = keep_sequences(make_sequences(docs, tokenizer_file, length, end_id, text_col), folder)
     sizes = sequences.groupBy("part").agg(F.count("*").alias("size"))
     # One row per task of the step before.
@@ -147,7 +183,8 @@ def write_training_order(docs: DataFrame, tokenizer_file: str, folder: str, text
     placed = (sequences.join(F.broadcast(starts), "part")
               .select(slot_of(F.col("start") + F.col("row")).alias("slot"), "ids")
               .select(F.floor(F.col("slot") / per_shard).alias("shard"), "slot", "ids"))
-    written = materialize(placed.repartition("shard").sortWithinPartitions("shard", "slot").mapInArrow(
+    # Every shard is a task of its own.
+    written = materialize(placed.repartitionById(max(1, -(-n // per_shard)), F.col("shard").cast("int")).sortWithinPartitions("slot").mapInArrow(
         write, "slot bigint, shard bigint, position bigint, ids_crc32 bigint"), "training-order")
     discard(starts)
     return written

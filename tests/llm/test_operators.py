@@ -265,6 +265,32 @@ def test_training_order_goes_on_with_other_tasks(docs, tmp_path):
     assert [zlib.crc32(x.tobytes()) for x in read] == sums
 
 
+def test_training_order_refuses_other_settings(docs, tmp_path):
+    def write(table=docs, **settings):
+        return training_order.write_training_order(table, WORD_BPE, str(tmp_path / "shards"), **{"length": 32, "per_shard": 100} | settings)
+
+    write()
+    for settings, name in (({"key": 2}, "key"), ({"length": 16}, "length"), ({"per_shard": 50}, "per_shard"),
+                           ({"table": docs.where("doc_id > 4")}, "texts")):
+        with pytest.raises(ValueError, match=f"other values of {name};"):
+            write(**settings)
+    assert training_order.narrow(np.array([0, 65535])).tolist() == [0, 65535]
+    with pytest.raises(ValueError, match="65536"):
+        training_order.narrow(np.array([5, 65536]))
+
+
+def test_shards_hold_plain_tokens_in_permuted_order(docs, tmp_path):
+    table, tokenizer, folder = docs.coalesce(1), Tokenizer.from_file(WORD_BPE), str(tmp_path / "shards")
+    tokenizer.encode_special_tokens = True
+    ids = [i for r in table.select("text").collect() for i in [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0]]
+    ids += [0] * (-len(ids) % 32)
+    n = len(ids) // 32
+    assert training_order.write_training_order(table, WORD_BPE, folder, length=32, per_shard=100, key=7).count() == n
+    read = list(training_order.read_slots(folder, 0, n + 5, length=32, per_shard=100))
+    slots = training_order.permute(np.arange(n), n, 7)
+    assert [read[s].tolist() for s in slots] == [ids[i:i + 32] for i in range(0, len(ids), 32)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>ü</p>" * 30
     pages = [(1, "http://a.example/ x", long), (2, None, long), (3, "u", None), (4, "u", ""), (5, "v", "short"), (6, "v", "short"), (0, "w", "é" * 80)]
