@@ -1,5 +1,6 @@
 """Corpus operators against plain versions of what they compute, on small and odd rows."""
 
+import base64
 import hashlib
 import os
 import random
@@ -221,6 +222,16 @@ def test_byte_bpe_tree_equals_direct_encoding(docs, nothing):
     assert byte_bpe.encode_texts(nothing, os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")).count() == 0
 
 
+def test_byte_bpe_ids_equal_the_tokenizer_library(docs, rows):
+    file = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    with open(file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    direct = tiktoken.Encoding("direct", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    want = {i: np.array(direct.encode_ordinary(text or ""), "<u4").tobytes() for i, text, *_ in rows}
+    assert {r.doc_id: bytes(r.ids) for r in byte_bpe.encode_texts(docs, file).collect()} == want
+
+
 def test_word_encoder_equals_tokenizer(rows):
     texts = [t for _, t, *_ in rows] + ["a.B,c! it's x.'s", "é. É", "\0 a\0b", "<|endoftext|>.x", "á. b c"]
     direct = Tokenizer.from_file(WORD_BPE)
@@ -239,6 +250,30 @@ def test_packing(docs, nothing):
     assert packing.pack_documents(nothing, WORD_BPE).count() == 0
 
 
+def test_packed_pieces_hold_plain_tokens(docs, rows):
+    tokenizer = Tokenizer.from_file(WORD_BPE)
+    tokenizer.encode_special_tokens = True
+    want = set()
+    for i, text, *_ in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        want |= {(i, at // 64, at, len(ids[at:at + 64]), zlib.crc32(np.array(ids[at:at + 64], "<u4").tobytes())) for at in range(0, len(ids), 64)}
+    pieces = packing.pack_documents(docs, WORD_BPE, length=64)
+    assert {tuple(r) for r in pieces.select("doc_id", "piece", "start", "length", "ids_crc32").collect()} == want
+
+
+def test_packing_merges_groups_up_the_tree(spark):
+    rng = random.Random(5)
+    sizes = [rng.randint(1, 60) for _ in range(900)]
+    table = spark.createDataFrame(list(enumerate(sizes)), "piece int, length int").repartition(4)
+    packed = packing.pack(table, capacity=64, slack=2, group_items=60, fan_in=3).toPandas()
+    assert sorted(packed["piece"]) == list(range(900)) and all(packed["length"] == [sizes[i] for i in packed["piece"]])
+    for _, group in packed.sort_values("offset").groupby("sequence_id"):
+        assert group["length"].sum() <= 64 and (group["offset"] == group["length"].cumsum() - group["length"]).all()
+    # One group over all pieces needs about as many sequences.
+    alone = len(set(packing.best_fit(np.array(sizes), 64)[0].tolist()))
+    assert packed["sequence_id"].nunique() <= 1.05 * alone
+
+
 def test_training_order(docs, nothing, tmp_path):
     for n in (1, 2, 3, 17, 1000):
         assert sorted(training_order.permute(np.arange(n), n, 9)) == list(range(n))
