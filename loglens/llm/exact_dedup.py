@@ -45,7 +45,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts are copies of each other.  ``keep`` names the id that stays, the
     smallest or the largest.  Rows with the same id are one document and share its
     verdict.  A row with a null id is dropped when a copy with an id exists and kept
-    otherwise.  An empty table gives an empty result, and further columns are ignored.
+    otherwise; ``group_size`` counts the rows with an id, and is 1 where there is none.  An empty table gives an empty result, and further columns are ignored.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")

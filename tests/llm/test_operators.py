@@ -63,6 +63,14 @@ def test_exact_copies(docs, nothing, rows):
     assert exact_dedup.find_copies(nothing).count() == 0
 
 
+def test_exact_copies_with_null_and_repeated_ids(spark):
+    rows = [(None, "a"), (4, "a"), (4, "a"), (7, "a"), (None, "b"), (None, "b"), (4, "c")]
+    got = exact_dedup.find_copies(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got), key=str) == sorted(
+        [(None, 4, 3, False), (4, 4, 3, True), (4, 4, 3, True), (7, 4, 3, False), (None, None, 1, True), (None, None, 1, True),
+         (4, 4, 1, True)], key=str)
+
+
 def test_line_quality(spark, docs, nothing, rows):
     for r in line_quality.clean_lines(docs).collect():
         w = words(r.text)
