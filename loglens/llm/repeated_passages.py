@@ -162,7 +162,7 @@ class _Exchange:
         self.size, self.buckets = size, buckets
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send one row per window to the window's bucket, and known borrowings along with them."""
+        """Send one row per window to the window's bucket, and known borrowings to the borrower's."""
         for batch in batches:
             ids, hashes, docs = _ids(batch.column(0)), [], []
             for begin, end, data, offsets in text_slices(batch.column(1)):
@@ -182,7 +182,8 @@ class _Exchange:
             owners = np.frombuffer(owners, np.int64)
             change = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
             out.append((to, [sent, owners[change].tobytes(), np.diff(change, append=len(owners)).astype(np.int32).tobytes(), None, None, None]))
-        for to, known in _send(bucket[taken], docs[taken], lenders, _short(hashes[taken])):
+        # However many documents have a window, its bucket gets one row per batch.
+        for to, known in _send(docs[taken] % self.buckets, docs[taken], lenders, _short(hashes[taken])):
             out.append((to, [b"", b"", b"", *known]))
         return _batch(out, ["bucket", "hashes", "docs", "counts", "doc", "lender", "hash"])
 
