@@ -152,28 +152,45 @@ def archive_pages(pages: DataFrame, folder: str, least_bytes: int = 100) -> Data
     Of equal payloads with at least ``least_bytes`` bytes only that of the smallest
     page_id is stored; the others are revisits of it.  A null html counts as empty,
     a null url is left out, further columns are ignored and an empty table gives an
-    empty index.
+    empty index.  ``read_index`` finds the records again later.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     keyed = pages.select("page_id", "url", "html", F.sha2(html.cast("binary"), 256).alias("digest"),
                          F.octet_length(html).alias("n_bytes"))
-    first = merge_runs(keyed.where((F.col("n_bytes") >= least_bytes) & F.col("page_id").isNotNull())
-                       .select(F.col("page_id").alias("id"), "digest", "n_bytes")).where("group_size > 1")
-    marked = keyed.join(first, "digest", "left").withColumn(
-        "response", F.when(F.col("keep_id") != F.coalesce("page_id", F.col("keep_id") - 1), F.col("keep_id")))
+    # Only digests meet by digest, where copies gather; whole pages get their verdict by page.
+    large = keyed.where(F.col("n_bytes") >= least_bytes).select("page_id", "digest", "n_bytes")
+    first = merge_runs(large.where("page_id IS NOT NULL").withColumnRenamed("page_id", "id"))
+    revisits = materialize(large.join(first, "digest").where(~F.col("page_id").eqNullSafe(F.col("keep_id"))).select(
+        F.col("page_id").alias("copy"), F.col("digest").alias("copy_digest"), F.col("keep_id").alias("response")).distinct(),
+        "archive-revisits")
+    marked = keyed.join(revisits, F.col("page_id").eqNullSafe(F.col("copy")) & (F.col("digest") == F.col("copy_digest")), "left")
     streams = materialize(write_archives(marked, f"{folder}/streams"), "archive-names")
     # One archive per task: names are spread evenly, whatever their hashes.
     n = max(1, streams.count())
     index = materialize(normalise(streams.repartition(n), f"{folder}/streams", f"{folder}/archives"), "archive-index")
     discard(streams)
+    discard(revisits)
+    index.select("name").distinct().write.mode("append").text(f"{folder}/finished")
     return index
 
 
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index (name, offset, size, record_id) of the archives that ``archive_pages`` left in ``folder``.
+
+    It comes from the files beside the archives, so it also opens them in later
+    applications.  Archives of tasks that failed and were repeated are passed over.
+    """
+    lines = spark.read.schema("offset bigint, size bigint, record_id string").csv(
+        f"{folder}/archives", sep="\t", quote="", pathGlobFilter="*.idx")
+    named = lines.select(F.regexp_replace("_metadata.file_name", r"\.idx$", "").alias("name"), "offset", "size", "record_id")
+    return named.join(spark.read.text(f"{folder}/finished").withColumnRenamed("value", "name"), "name", "left_semi")
+
+
 def run_archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all web pages and read every record back."""
     folder = run_dir(spark, "pages")
-    index = archive_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder)
-    return read_pages(index, f"{folder}/archives").select(
+    archive_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder)
+    return read_pages(read_index(spark, folder), f"{folder}/archives").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
