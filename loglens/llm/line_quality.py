@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A line of prose has a punctuation mark somewhere.
-PUNCTUATION = r"[.!?,;:…。！？，।؟]"
+# A line of prose has a punctuation mark somewhere.  Thai, Lao, Tibetan, Burmese and Khmer do without.
+PUNCTUATION = r"[.!?,;:…。！？，、।؟،۔።\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF]"
 # Menus: three or more entries between separators, or a lone call to click.
 NAVIGATION = (r"(?i)[|»>•][^|»>•]+[|»>•]"
               r"|^\W*(?:home|menu|login|log in|sign in|sign up|search|next|previous|back to top|click here|read more)\W*$")
 # Notices that sites put on every page.
 BOILERPLATE = (r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|"
                r"(?:uses?|accept) cookies|enable javascript|lorem ipsum|subscribe to our newsletter)\b")
+# In any language, menus, link lists and adverts are full of separators, decoration, addresses and shouts.
+CLUTTER = r"[#*$%&|<>»•=~^_]+|[!?]{2,}|https?://|www\."
 
 
 def _words(text: Column) -> Column:
@@ -28,14 +30,21 @@ def _words(text: Column) -> Column:
 
 def _good_line(line: Column) -> Column:
     short = F.length(line) < 200  # notices are short; prose that mentions one is not
+    n_words = F.regexp_count(line, F.lit(WORD))
+    cluttered = 4 * F.regexp_count(line, F.lit(CLUTTER)) > n_words
+    shouted = (n_words >= 4) & (2 * F.regexp_count(line, F.lit(r"\p{Lu}")) > F.length(line))
     return (line.rlike(PUNCTUATION) & ~(short & line.rlike(NAVIGATION))
-            & ~(short & line.rlike(BOILERPLATE)))
+            & ~(short & line.rlike(BOILERPLATE)) & ~cluttered & ~shouted)
 
 
 def clean_lines(docs: DataFrame, text_col: str = "text", repeat_words: int = 5,
                 min_words: int = 10, max_repeat_percent: int = 20, min_left_percent: int = 50) -> DataFrame:
     """Add quality columns and the cleaned text to every row.
 
+    A line passes when it has punctuation, is no menu or notice, is neither mostly
+    capitals nor cluttered with separators, decoration or links, and doesn't repeat
+    an earlier line.
+
     Added: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, n_words_left and clean_text (the lines that pass, null for
     rejected documents).  ``n_repeat_words`` counts the words in windows of
@@ -84,17 +93,16 @@ def clean_lines(docs: DataFrame, text_col: str = "text", repeat_words: int = 5,
         F.lit(0).cast("bigint"), lambda total, n: total + n)
     counted = again.withColumns({
         "n_repeat_words": F.coalesce(covered, F.lit(0).cast("bigint")),
-        "_lost": F.aggregate(F.filter("_lines", lambda x: ~_good_line(x)), F.lit(0).cast("bigint"),
-                             lambda total, x: total + F.size(_words(x))),
+        "_good": F.filter(F.array_distinct("_lines"), _good_line),
     }).withColumns({
         "base_failed": (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
-        "n_words_left": F.col("n_words") - F.col("_lost"),
+        "n_words_left": F.aggregate("_good", F.lit(0).cast("bigint"), lambda total, x: total + F.size(_words(x))),
     }).withColumn("kept", ~F.col("base_failed")
                   & (100 * F.col("n_words_left") >= min_left_percent * F.col("n_words")))
     return counted.withColumn("clean_text", F.when(
-        F.col("kept"), F.array_join(F.filter("_lines", _good_line), "\n"))).drop(
-        "_words", "_lines", "_hashes", "_windows", "_bits", "_ordered", "_at", "_lost")
+        F.col("kept"), F.array_join("_good", "\n"))).drop(
+        "_words", "_lines", "_hashes", "_windows", "_bits", "_ordered", "_at", "_good")
 
 
 def run_line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
