@@ -25,6 +25,7 @@ from loglens.llm.words import split_words, text_slices
 
 WORD_BITS = 16
 BUCKETS = 32
+METADATA = ("n_chars",)  # what the quality model knows of a document beside its text
 
 
 class Model(NamedTuple):
@@ -116,8 +117,9 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc
     """Fit a model to documents with a 0/1 label.
 
     At most ``max_labels`` labels are used, chosen by the hash of their id, which
-    bounds what the driver receives; their whole texts count.  Null labels and ids
-    are left out.  Without any labelled document every score is 0.5.
+    bounds what the driver receives; their whole texts count.  Of rows that share an
+    id one counts, that with the smallest text.  Null labels and ids are left out, and
+    null metadata count as 0.  Without any labelled document every score is 0.5.
     """
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .groupBy(id_col).agg(F.max(label_col).cast("int").alias("_label"))
@@ -133,7 +135,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc
                 [batch.column(0), pa.array([a.tobytes() for a in ids], pa.binary()),
                  pa.array([a.tobytes() for a in values], pa.binary())], ["label", "ids", "values"])
 
-    rows = (docs.join(F.broadcast(chosen), id_col).select("_label", text_col, *metadata)
+    rows = (docs.select(id_col, text_col, *metadata).join(F.broadcast(chosen), id_col)
+            .groupBy(id_col).agg(F.min(F.struct("_label", text_col, *metadata)).alias("row")).select("row.*")
             .mapInArrow(extract, "label int, ids binary, values binary").toArrow())
     found = sorted(zip(*(rows[c].to_pylist() for c in rows.column_names), strict=True))
     return fit([(label, np.frombuffer(i, np.int32), np.frombuffer(x, np.float32)) for label, i, x in found],
@@ -169,12 +172,12 @@ def held_out(id_col: str = "doc_id", folds: int = 5):
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> Model:
     """The quality model, learnt from the labels that are not held out."""
-    return train(docs, labels.where(~held_out()), "quality")
+    return train(docs, labels.where(~held_out()), "quality", metadata=METADATA)
 
 
 def run_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, with held-out documents marked."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score(docs.select("doc_id", "text"), model).select(
+    return score(docs.select("doc_id", "text", *METADATA), model, metadata=METADATA).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

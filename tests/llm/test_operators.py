@@ -85,6 +85,16 @@ def test_line_quality(spark, docs, nothing, rows):
     assert line_quality.clean_lines(nothing).count() == 0
 
 
+def test_line_rules_need_no_language(spark):
+    # Lines made up for the test; each is the first half of a text whose second half is clean.
+    rest = "Ein ruhiger Satz, der hier als zweite Hälfte steht und bleiben soll."
+    for line, good in (("KAUFEN SIE JETZT, NUR HEUTE GÜNSTIG!", False), ("Achat*** rapide&&& et, %%% sûr### pour tous.", False),
+                       ("Inicio | Noticias | Deportes | Contacto.", False), ("Voir www.a.example, www.b.example, www.c.example.", False),
+                       (rest, False), ("Der Rat der EU tagte am Montag in Brüssel.", True), ("ภาษาไทยไม่ใช้เครื่องหมายวรรคตอน", True)):
+        r = line_quality.clean_lines(spark.createDataFrame([(1, f"{rest}\n{line}")], "doc_id int, text string"), max_repeat_percent=100).first()
+        assert r.kept and r.clean_text == (f"{rest}\n{line}" if good else rest)
+
+
 def test_license_notices(spark, nothing):
     text = "Some words first.\nReleased under the MIT License.\n\nRedistribution and use in source and binary forms, with\n" \
            "or without modification, are permitted provided that the following conditions are met:\nLast words."
@@ -203,6 +213,17 @@ def test_repeated_passages(docs, nothing, rows):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_in_every_document_is_spread_over_groups():
+    passage = prose(2, 40)
+    texts = [f"{prose(i + 10, 5)} {i} {passage}" for i in range(4000)]
+    step, sizes = repeated_passages._Exchange(13, 50), np.zeros(50)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), pa.array(texts)], ["id", "text"])
+    for sent in step.windows(iter([batch])):
+        for row in sent.to_pylist():
+            sizes[row["bucket"]] += sum(len(x) for x in row.values() if isinstance(x, bytes))
+    assert sizes.max() < 2 * np.median(sizes)
+
+
 def test_suffix_automaton_finds_all_long_matches():
     rng = random.Random(5)
     for _ in range(300):
@@ -349,6 +370,29 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archive_pages(table.where("false"), str(tmp_path / "none")).count() == 0
 
 
+def test_archives_open_from_the_index_files_beside_them(spark, tmp_path):
+    pages = [(i, None if i % 3 else f"http://a.example/{i}\t\"", "<p>ü</p>" * (i % 5 * 10)) for i in range(40)]
+    table = spark.createDataFrame([*pages, (None, "u", "x" * 200), (7, "u", "x" * 200), (7, "u", "x" * 200)],
+                                  "page_id bigint, url string, html string").repartition(3)
+    index = warc.archive_pages(table, str(tmp_path))
+    # What a task leaves behind that stopped after its files were written, and was repeated.
+    left = next((tmp_path / "archives").glob("*.idx"))
+    (tmp_path / "archives" / "left-behind.warc.gz.idx").write_bytes(left.read_bytes())
+    found = warc.read_index(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, index.collect()))
+    read = warc.read_pages(found, f"{tmp_path}/archives").where("payload_bytes = 200")
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0) for r in read.collect()) == [
+        (0, "revisit", 7), (7, "response", 0), (7, "response", 0)]
+
+
+def test_quality_model_learns_one_row_per_label(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(quality_model, "fit", lambda rows, n_metadata: learnt.extend(rows))
+    table = spark.createDataFrame([(i % 4 or None, f"oak {i}", i, i % 2) for i in range(60)], "doc_id int, text string, n_chars int, label int")
+    quality_model.train(table, table, "label", metadata=["n_chars"], max_labels=2)
+    assert len(learnt) == 2
+
+
 def test_quality_model(spark, docs, nothing):
     # Shouted lines are bad and quiet ones good, made up for the test.
     texts = [(i, prose(i, 40) + "." if i % 2 else prose(i, 40).upper().replace(" ", "!! "), i % 2) for i in range(400)]
