@@ -28,7 +28,8 @@ def number_rows(docs: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learnt from the table of labels, doesn't reject, numbered."""
     model = quality_model.train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_model.score(number_rows(docs), model, score_col="_score").where("_score >= 0.3").drop("_score")
+    scored = quality_model.score(number_rows(docs), model, metadata=quality_model.METADATA, score_col="_score")
+    return scored.where("_score >= 0.3").drop("_score")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
