@@ -10,9 +10,12 @@
    of a tree whose nodes hold the OR of the token bitmaps below and the range of
    set sizes.  The tree is traversed against itself: node pairs that can't
    reach the threshold, or whose documents are already connected, are skipped,
-   and the remaining leaf pairs are compared exactly.  A family larger than a
-   unit is cut into blocks, and every pair of blocks gets a unit.
-4. Links found in different units are joined into components.
+   and the remaining leaf pairs are compared exactly.
+4. A family larger than a unit is cut into blocks, one unit each.  A few of its
+   documents, the anchors, go to every block and so connect the copies in all of them.
+   In most large families this leaves one component that holds nearly everything.
+   Only documents outside it still have to meet the other blocks.
+5. Links found in different units are joined into components.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from loglens.session import materialize
 BANDS, ROWS = 40, 4
 BITS = 4096
 FAN_OUT = 8
+# Anchors of a large family add this share to each of its units.
+ANCHORS = 1 / 16
 
 _rng = np.random.default_rng(1)
 _FLIPS = _rng.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -167,20 +172,66 @@ class Links:
 
 
 def join_unit(unit: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """(node, hub) for every linked document of a unit; linked documents share a hub."""
-    ids, links = unit["id"].tolist(), Links(len(unit), percent)
+    """(node, hub) for the roots that the documents of a unit connect; connected roots share a hub.
+
+    Documents of side 0 meet each other, those of side 1 meet those of side 2.
+    """
+    roots, links = unit["root"].tolist(), Links(len(unit), percent)
+    known: dict[int, int] = {}
+    for i, root in enumerate(roots):
+        links.parent[i] = known.setdefault(root, i)
     leaves = [Node(doc=i, tokens=np.frombuffer(tokens, np.uint64)) for i, tokens in enumerate(unit["tokens"])]
-    one, other, own = unit["block_a"].iloc[0], unit["block_b"].iloc[0], unit["block"].to_numpy()
-    for rows in unit.groupby("family").indices.values():
-        if one == other:
-            tree = build_tree([leaves[i] for i in rows])
-            links.traverse(tree, tree)
-        elif len(sides := [[leaves[i] for i in rows if own[i] == k] for k in (one, other)]) and all(sides):
-            links.traverse(*map(build_tree, sides))
-    roots = [links.root(i) for i in range(len(ids))]
-    linked = {r for i, r in enumerate(roots) if i != r}
-    found = [(ids[i], ids[r]) for i, r in enumerate(roots) if r in linked]
-    return pd.DataFrame(found, columns=["node", "hub"])
+    trees: dict[int, dict[int, Node]] = {}
+    for (family, side), rows in unit.groupby(["family", "side"]).indices.items():
+        trees.setdefault(family, {})[side] = build_tree([leaves[i] for i in rows])
+    for sides in trees.values():
+        if 0 in sides:
+            links.traverse(sides[0], sides[0])
+        elif len(sides) == 2:
+            links.traverse(sides[1], sides[2])
+    met: dict[int, set[int]] = {}
+    for i, root in enumerate(roots):
+        met.setdefault(links.root(i), set()).add(root)
+    return pd.DataFrame([(root, roots[i]) for i, found in met.items() if len(found) > 1 for root in found],
+                        columns=["node", "hub"])
+
+
+def first_units(members: DataFrame, units: int, unit_tokens: int) -> DataFrame:
+    """Where the documents of each family meet first: (node, family, root, side, unit, row, col).
+
+    ``members`` has (node, family, weight), the weight being that of the family.  Small families
+    share units; a large one has a unit for each block, and its anchors are in all of them.
+    """
+    blocks = F.ceil(F.col("weight") / unit_tokens).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    anchor = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 40)) < F.lit(ANCHORS * unit_tokens * (1 << 40)) / F.col("weight")
+    return members.select(
+        "node", "family", F.col("node").alias("root"), F.lit(0).alias("side"),
+        F.when(blocks == 1, F.pmod(F.xxhash64("family"), F.lit(units))).otherwise(F.col("family")).alias("unit"),
+        F.explode(F.when((blocks > 1) & anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("row"),
+        F.when(blocks == 1, -1).otherwise(0).alias("col"))
+
+
+def second_units(members: DataFrame, roots: DataFrame, unit_tokens: int) -> DataFrame:
+    """Where documents outside the main component of a large family meet all of its documents.
+
+    ``members`` has (node, family, n) of large families, ``roots`` (node, component) of linked documents.
+    """
+    placed = members.join(roots.select("node", "component"), "node", "left").select(
+        "node", "family", "n", F.coalesce("component", "node").alias("root"))
+    shares = placed.groupBy("family", "root").agg(F.sum("n").alias("n")).groupBy("family").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
+    cut = shares.where("all > most").select(
+        "family", "main", F.ceil(F.col("all") / unit_tokens).cast("int").alias("rows"),
+        F.ceil((F.col("all") - F.col("most")) / unit_tokens).cast("int").alias("cols"))
+    open_ = placed.join(cut, "family")
+    spot = F.xxhash64("node")
+    every = open_.select("node", "family", "root", F.lit(1).alias("side"), F.col("family").alias("unit"),
+                         F.pmod(spot, "rows").cast("int").alias("row"), F.explode(F.sequence(F.lit(0), F.col("cols") - 1)).alias("col"))
+    others = open_.where("root <> main").select(
+        "node", "family", "root", F.lit(2).alias("side"), F.col("family").alias("unit"),
+        F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.pmod(spot, "cols").cast("int").alias("col"))
+    return every.unionByName(others)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
@@ -190,8 +241,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are split at ASCII white space, A-Z count as a-z.  Two documents link when
     their sets of ``size``-word shingles have a Jaccard similarity of at least
     ``percent``; the component is the smallest id reachable by links.  Texts without
-    words (null, empty) link with nothing.  ``unit_tokens`` bounds the set elements
-    in one work unit.  Ids are integers; further columns are ignored.
+    words (null, empty) link with nothing.  ``unit_tokens`` is about how many set elements
+    one work unit holds.  Ids are integers.  A row with a null id gets the component of equal
+    texts, or null.  Rows that share an id may end in one component.  An empty table gives an empty
+    result, and further columns are ignored.
     """
     signed = materialize(signatures(docs, id_col, text_col, size), "shingle-signatures")
     sets = materialize(signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_id").agg(
@@ -200,32 +253,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = sets.select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
     families = connected_components(keys.join(shared, "band").select("node", "hub"), "node", "hub")
-    weighed = families.join(sets.select("node", "n"), "node")
-    weights = weighed.groupBy("component").agg(F.sum("n").alias("weight"))
-    units = 1 + (weights.agg(F.sum("weight")).first()[0] or 0) // unit_tokens
-    blocks = F.ceil(F.col("weight") / unit_tokens).cast("int")
-    members = weighed.join(weights, "component").select(
-        F.col("node").alias(id_col), F.col("component").alias("family"), blocks.alias("blocks"),
-        F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+    weighed = families.join(sets.select("node", "n"), "node").select("node", F.col("component").alias("family"), "n")
+    weights = weighed.groupBy("family").agg(F.sum("n").alias("weight"))
+    total, largest = weights.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.coalesce(F.max("weight"), F.lit(0))).first()
+    kind = docs.schema[id_col].dataType.simpleString()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [s.tobytes() for sets in shingle_sets(batch.column(4), size) for s in sets]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(tokens, pa.binary())],
-                                             ["id", "family", "blocks", "block", "tokens"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    tokens = docs.select(id_col, text_col).join(members, id_col).select(
-        id_col, "family", "blocks", "block", text_col).mapInArrow(
-        tokenise, f"id {kind}, family {kind}, blocks int, block int, tokens binary")
-    # A family in one block shares its unit with others; a larger one has a unit for each pair of blocks.
-    paired = tokens.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({
-        "block_a": F.least("block", "other"), "block_b": F.greatest("block", "other"),
-        "unit": F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(units))).otherwise(F.col("family")),
-        "large": F.col("blocks") > 1})
-    links = paired.groupBy("large", "unit", "block_a", "block_b").applyInPandas(
-        lambda unit: join_unit(unit, percent), f"node {kind}, hub {kind}")
-    components = connected_components(links, "node", "hub").select("node", "component")
+            tokens = [s.tobytes() for sets in shingle_sets(batch.column(1), size) for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["places", "tokens"])
+
+    def links(places: DataFrame) -> DataFrame:
+        """What the documents of each unit connect; a text is read and tokenised once for all its places."""
+        place = F.struct("family", "root", "side", "unit", "row", "col")
+        listed = places.groupBy(F.col("node").alias(id_col)).agg(F.collect_list(place).alias("places"))
+        tokens = docs.select(id_col, text_col).join(listed, id_col).select("places", text_col).mapInArrow(
+            tokenise, f"places {listed.schema['places'].dataType.simpleString()}, tokens binary")
+        return tokens.select(F.inline("places"), "tokens").groupBy("unit", "row", "col").applyInPandas(
+            lambda unit: join_unit(unit, percent), f"node {kind}, hub {kind}")
+
+    found = links(first_units(weighed.join(weights, "family"), 1 + total // unit_tokens, unit_tokens))
+    components = connected_components(found, "node", "hub")
+    if largest > unit_tokens:
+        large = weighed.join(weights.where(F.col("weight") > unit_tokens).select("family"), "family")
+        more = links(second_units(large, components, unit_tokens))
+        components = connected_components(
+            components.select("node", F.col("component").alias("hub")).unionByName(more), "node", "hub")
     named = sets.select("set_id", "node").join(components, "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component_id"))
     return signed.select("id", "n_shingles", "set_id").join(named, "set_id", "left").select(

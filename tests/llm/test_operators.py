@@ -199,6 +199,43 @@ def test_near_duplicates(docs, nothing, rows):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    copy, changed = prose(21), prose(21).split()
+    changed[30] = "willow"
+    rows = [(4, copy), (None, copy), (None, prose(22)), (2, " ".join(changed)), (9, prose(23)), (9, copy), (9, prose(23))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 2), (2, 2), (4, 2)] + [(9, 2), (9, 9), (9, 9)]
+
+
+def test_large_families_of_copies_meet_once(spark):
+    """All but the anchors of a large family go to one unit, and what remains apart still finds its links."""
+    rng, base = random.Random(5), [f"w{i}" for i in range(100)]
+
+    def changed(words, n):
+        words = list(words)
+        for i in rng.sample(range(len(words)), n):
+            words[i] = f"x{rng.random()}"
+        return words
+
+    half = base[:50] + [f"v{i}" for i in range(50)]  # shares half its words with the base, so both fall into one family
+    texts = [changed(base, 1) for _ in range(300)] + [changed(half, 1) for _ in range(6)] + [base[:50] + [f"u{i}-{k}" for k in range(50)] for i in range(6)]
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    got = near_duplicates.near_duplicates(docs, unit_tokens=3000).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(root))
+    members = spark.range(10_000).selectExpr("id AS node", "0L AS family", "100L AS n", "1000000L AS weight")
+    places = near_duplicates.first_units(members, 1, 50_000)
+    assert 10_000 < places.count() < 11_500
+    linked = spark.range(9_990).selectExpr("id AS node", "0L AS component")
+    assert near_duplicates.second_units(members, linked, 50_000).count() == 10_000 + 10 * 20
+
+
 def test_repeated_passages(docs, nothing, rows):
     first = {}
     for i, text, *_ in rows:
