@@ -112,12 +112,25 @@ def discard(saved: DataFrame) -> None:
     files.delete(folder, True)
 
 
+def mounted_path(spark: SparkSession, folder: str, what: str) -> str:
+    """A job's folder as ordinary file code takes it, the same on every machine.
+
+    Jobs keep their folders where all executors reach them.  On a mounted file system
+    (a local disk, NFS) a plain file there is shared as well; HDFS or S3 hold no such
+    files, so there the caller must name a shared store.
+    """
+    files, path = file_system(spark, folder)
+    uri = files.makeQualified(path).toUri()
+    if uri.getScheme() != "file":
+        raise ValueError(f"{what} needs a mounted folder, not {folder}; pass a shared store")
+    return uri.getPath()
+
+
 def require_local(spark: SparkSession, what: str) -> None:
     """Fail unless the session runs in local mode.
 
-    Stores that live on one machine (an embedded database in the driver JVM, a
-    SQLite file) are only visible to every task when all tasks run in the
-    driver's process; on a cluster the caller must name a shared store.
+    An embedded database lives in the driver JVM, so tasks only see it when they
+    run in the driver's process; on a cluster the caller must name a shared store.
     """
     if not re.match(r"local(\[|$)", spark.sparkContext.master):
         raise ValueError(f"{what} is only reachable in local mode; pass a shared store")

@@ -3,12 +3,14 @@
 Executors write straight to the store, one client per partition, so no rows
 pass through the Spark driver.  The store is reached through a client factory:
 any callable returning an object with ``set(key, value)``, ``delete(key)`` and ``close()``.
-``SqliteKeyValue`` is a file-backed store for single-machine runs and tests; a
-Redis client (``redis.Redis(...)``) fits the same interface when installed.
+``SqliteKeyValue`` is a file-backed store in a folder that all executors mount, with
+working file locks; a Redis client (``redis.Redis(...)``) fits the same interface when
+installed.
 """
 
 from __future__ import annotations
 
+import os
 import sys
 import sqlite3
 from collections.abc import Callable
@@ -66,6 +68,15 @@ class SqliteFactory:
         return SqliteKeyValue(self.path)
 
 
+def sqlite_store(spark: SparkSession, folder: str, name: str) -> SqliteFactory:
+    """Clients of the SQLite store ``name`` in a job's folder, which is made if missing."""
+    from loglens.session import mounted_path
+
+    path = mounted_path(spark, folder, "the default SQLite key-value store")
+    os.makedirs(path, exist_ok=True)
+    return SqliteFactory(os.path.join(path, name))
+
+
 def write_key_value(df: DataFrame, key: str, value: str,
                     client_factory: Callable[[], object], batch_size: int = 1000,
                     present: str | None = None) -> None:

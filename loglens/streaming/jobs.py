@@ -384,15 +384,10 @@ def _burst_log(out: str) -> UpsertLog:
 
 
 def _alert_store(spark: SparkSession, out: str):
-    """Clients of the job's own SQLite store, for sessions on one machine."""
-    import os
+    """Clients of the job's own SQLite store, a file in the job's folder."""
+    from loglens.sinks.keyvalue import sqlite_store
 
-    from loglens.session import require_local
-    from loglens.sinks.keyvalue import SqliteFactory
-
-    require_local(spark, "the default SQLite key-value store")
-    os.makedirs(out, exist_ok=True)
-    return SqliteFactory(os.path.join(out, "alerts.sqlite"))
+    return sqlite_store(spark, out, "alerts.sqlite")
 
 
 def publish_alerts(spark: SparkSession, out: str, batch_id: int, client_factory) -> None:

@@ -47,3 +47,13 @@ def odd() -> str:
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="loglens-case-")
+
+
+@pytest.fixture()
+def cluster_folder(spark, monkeypatch, scratch_dir) -> str:
+    """The shared folder as a URI, in a session that jobs take for one on a cluster."""
+    # The address is made up for the test; nothing connects to it.
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+    folder = f"file://{scratch_dir}/shared"
+    monkeypatch.setattr("loglens.session.shared_dir", lambda _: folder)
+    return folder

@@ -118,6 +118,16 @@ def test_late_use_withdraws_an_alert(spark, scratch_dir):
         assert read_key_value(spark, store).collect() == []
 
 
+def test_alerts_are_published_on_a_cluster(spark, cluster_folder, scratch_dir):
+    from loglens.sinks.keyvalue import SqliteKeyValue
+
+    _append(_topic_rows(spark, [(i, "p1", f"2025-10-01 10:00:0{i}") for i in range(4)]), scratch_dir, "game_topic")
+    assert streams.run_item_burst_alerts(spark, scratch_dir, f"{cluster_folder}/job").count() == 2
+    store = SqliteKeyValue(os.path.join(scratch_dir, "shared/job/alerts.sqlite"))
+    assert store.items() == [("p1_1759312815000", "750"), ("p1_1759312830000", "750")]
+    store.close()
+
+
 def test_logins_users_and_top_urls_resume(spark, odd, scratch_dir):
     for table, job in (("game_log", streams.run_user_last_login), ("game_log", streams.run_stream_daily_active_users),
                        ("url_log", streams.run_hourly_top_urls_per_host)):
