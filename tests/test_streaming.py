@@ -128,6 +128,12 @@ def test_alerts_are_published_on_a_cluster(spark, cluster_folder, scratch_dir):
     store.close()
 
 
+def test_replayed_alerts_are_read_back_on_a_cluster(spark, cluster_folder, scratch_dir):
+    _append(_topic_rows(spark, [(i, "p1", f"2025-10-01 10:00:0{i}") for i in range(4)]), scratch_dir, "game_topic")
+    entries = streams.run_alert_keys_after_replay(spark, scratch_dir)
+    assert sorted(map(tuple, entries.collect())) == [("p1_1759312815000", "750"), ("p1_1759312830000", "750")]
+
+
 def test_logins_users_and_top_urls_resume(spark, odd, scratch_dir):
     for table, job in (("game_log", streams.run_user_last_login), ("game_log", streams.run_stream_daily_active_users),
                        ("url_log", streams.run_hourly_top_urls_per_host)):
