@@ -28,19 +28,12 @@ def run_price_docs_to_kv(spark, data_dir, price=DEFAULT_PRICE, client_factory=No
     Without a client factory the store is a SQLite file in the job's folder.
     """
     from loglens.session import run_dir
-    from loglens.sinks.keyvalue import SqliteFactory, write_key_value
+    from loglens.sinks.keyvalue import sqlite_store, write_key_value
     from loglens.sources.tables import read_table
 
     matches = docs_with_price(read_table(spark, data_dir, "shop_docs"), price)
     if client_factory is None:
-        import os
-
-        from loglens.session import require_local
-
-        require_local(spark, "the default SQLite key-value store")
-        out = out_dir or run_dir(spark, "price_docs_to_kv")
-        os.makedirs(out, exist_ok=True)
-        client_factory = SqliteFactory(os.path.join(out, "kv.sqlite"))
+        client_factory = sqlite_store(spark, out_dir or run_dir(spark, "price_docs_to_kv"), "kv.sqlite")
     write_key_value(matches, "doc_id", "title", client_factory)
     return matches
 

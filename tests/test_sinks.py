@@ -37,6 +37,16 @@ def test_price_docs_exported_to_store(spark, odd, scratch_dir):
     store.close()
 
 
+def test_price_docs_are_exported_on_a_cluster(spark, cluster_folder, scratch_dir):
+    docs = [("a", "first", 35.99), ("b", None, 35.99), ("c", "near", 35.990001), ("d", "none", None)]
+    spark.createDataFrame(docs, "doc_id string, title string, price double").write.parquet(f"{scratch_dir}/shop_docs.parquet")
+    want = {"a": "first", "b": None}
+    assert dict(shop.run_price_docs_to_kv(spark, scratch_dir, out_dir=f"{cluster_folder}/job").collect()) == want
+    store = SqliteKeyValue(os.path.join(scratch_dir, "shared/job/kv.sqlite"))
+    assert dict(store.items()) == want
+    store.close()
+
+
 def test_alerts_published_once_per_key(spark, sf001, scratch_dir):
     flagged = streams.run_item_burst_alerts(spark, sf001, scratch_dir)
     store = SqliteKeyValue(os.path.join(scratch_dir, "alerts.sqlite"))
