@@ -10,15 +10,20 @@ from __future__ import annotations
 import io
 import os
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.session import materialize
 
+# Python workers read text files with functions from here; they need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINE_TABLES = ("cell_log", "cell_sites", "url_log", "ip_rules", "access_log",
                "game_log", "person_lines")
 
