@@ -267,7 +267,14 @@ def capped_options(kafka_servers: str, topics: Sequence[str], partitions: int, b
 
 
 def _run_capped(df, mode, sink, out, batch_seconds, state_partitions=None):
-    """Take a capped batch every ``batch_seconds`` until all stored records are read."""
+    """Take a capped batch every ``batch_seconds`` until all stored records are read.
+
+    The cap keeps batches small.  With more state partitions than cores they would take longer
+    than ``batch_seconds``, mostly to save state, and the intake would fall behind its rate.
+    """
+    spark = df.sparkSession
+    state_partitions = state_partitions or min(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     query = start(df, mode, sink, out, {"processingTime": f"{batch_seconds} seconds"}, state_partitions=state_partitions)
     try:
         query.processAllAvailable()

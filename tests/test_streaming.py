@@ -254,3 +254,14 @@ def test_replayed_topic_records_are_capped_per_partition_and_batch(spark, scratc
     assert len(batches) == 5 and max(r.n for r in batches) <= 3 * 20
     taken = spark.read.parquet(f"{out}/slices").groupBy(F.input_file_name(), "kafka_partition").count().collect()
     assert max(r["count"] for r in taken) == 20 and sum(r["count"] for r in taken) == len(records)
+
+
+def test_capped_word_counts_keep_no_more_state_partitions_than_cores(spark, scratch_dir):
+    _append(_topic_rows(spark, [(0, "p1", "2025-10-01 10:00:00")]), scratch_dir, "game_topic")
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > spark.sparkContext.defaultParallelism
+    streams.run_topic_resume_word_count(spark, scratch_dir, out_dir=f"{scratch_dir}/out", batch_seconds=1)
+    assert _state_partitions(f"{scratch_dir}/out") == spark.sparkContext.defaultParallelism
+
+
+def _state_partitions(out):
+    return sum(name.isdigit() for name in os.listdir(f"{out}/checkpoint/state/0"))
