@@ -263,5 +263,13 @@ def test_capped_word_counts_keep_no_more_state_partitions_than_cores(spark, scra
     assert _state_partitions(f"{scratch_dir}/out") == spark.sparkContext.defaultParallelism
 
 
+def test_capped_restarts_keep_no_more_state_partitions_than_cores(spark, scratch_dir):
+    _append(spark.createDataFrame([("a", 0, 4)], "topic string, kafka_partition bigint, offset bigint"), scratch_dir, "chat_topic")
+    _append(spark.createDataFrame([("a", 0, 2)], "topic string, kafka_partition bigint, next_offset bigint"), scratch_dir, "chat_offsets")
+    got = streams.run_topic_resume_after_expiry(spark, scratch_dir, f"{scratch_dir}/out", batch_seconds=1)
+    assert [tuple(r) for r in got.collect()] == [("a", 0, 2, 4, 2, 1, 5)]
+    assert _state_partitions(f"{scratch_dir}/out") == spark.sparkContext.defaultParallelism
+
+
 def _state_partitions(out):
     return sum(name.isdigit() for name in os.listdir(f"{out}/checkpoint/state/0"))
