@@ -3,9 +3,8 @@
 Executors write straight to the store, one client per partition, so no rows
 pass through the Spark driver.  The store is reached through a client factory:
 any callable returning an object with ``set(key, value)``, ``delete(key)`` and ``close()``.
-``SqliteKeyValue`` is a file-backed store in a folder that all executors mount, with
-working file locks; a Redis client (``redis.Redis(...)``) fits the same interface when
-installed.
+``SqliteKeyValue`` is a file-backed store in a folder that all executors mount; a Redis
+client (``redis.Redis(...)``) fits the same interface when installed.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 import os
 import sys
 import sqlite3
+import zlib
 from collections.abc import Callable
 
 import pandas as pd
@@ -26,40 +26,67 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class SqliteKeyValue:
-    """A key-value table in one SQLite file; the last write of a key wins."""
+    """A key-value table in a folder of SQLite files; the last write of a key wins.
+
+    SQLite needs file locks to have several writers, and shared folders often don't pass
+    locks on to other machines, which damages the file.  So each key belongs to one file by
+    its hash, and ``write_key_value`` sends all keys of a file to one task.  A store that is
+    a single file stays one.
+    """
 
     def __init__(self, path: str):
         self.path = path
-        self._conn = sqlite3.connect(path, timeout=60)
-        self._conn.execute("CREATE TABLE IF NOT EXISTS kv (k TEXT PRIMARY KEY, v TEXT)")
+        self.files = sqlite_files(path)
+        self._open: dict[int, sqlite3.Connection] = {}
+
+    def _file(self, number: int) -> sqlite3.Connection:
+        if number not in self._open:
+            single = os.path.isfile(self.path)
+            if not single:
+                os.makedirs(self.path, exist_ok=True)
+            file = sqlite3.connect(self.path if single else os.path.join(self.path, f"{number}.sqlite"), timeout=60)
+            self._open[number] = file
+            file.execute("CREATE TABLE IF NOT EXISTS kv (k TEXT PRIMARY KEY, v TEXT)")
+        return self._open[number]
+
+    def _file_of(self, key: str | None) -> sqlite3.Connection:
+        return self._file(zlib.crc32((key or "").encode()) % self.files)
 
     def set(self, key: str, value: str | None) -> None:
-        self._conn.execute("INSERT OR REPLACE INTO kv (k, v) VALUES (?, ?)", (key, value))
+        self._file_of(key).execute("INSERT OR REPLACE INTO kv (k, v) VALUES (?, ?)", (key, value))
 
     def set_many(self, pairs: list[tuple[str, str | None]]) -> None:
-        self._conn.executemany("INSERT OR REPLACE INTO kv (k, v) VALUES (?, ?)", pairs)
+        for key, value in pairs:
+            self.set(key, value)
 
     def delete(self, key: str) -> None:
-        self._conn.execute("DELETE FROM kv WHERE k = ?", (key,))
+        self._file_of(key).execute("DELETE FROM kv WHERE k = ?", (key,))
 
     def get(self, key: str) -> str | None:
-        row = self._conn.execute("SELECT v FROM kv WHERE k = ?", (key,)).fetchone()
+        row = self._file_of(key).execute("SELECT v FROM kv WHERE k = ?", (key,)).fetchone()
         return None if row is None else row[0]
 
     def items(self) -> list[tuple[str, str | None]]:
-        return self._conn.execute("SELECT k, v FROM kv ORDER BY k").fetchall()
+        return sorted(self.slice(0, 1), key=lambda entry: entry[0] or "")
 
     def slice(self, part: int, parts: int) -> list[tuple[str, str | None]]:
         """One of ``parts`` disjoint shares of the entries."""
-        return self._conn.execute("SELECT k, v FROM kv WHERE rowid % ? = ?", (parts, part)).fetchall()
+        return [entry for number in range(part, self.files, parts)
+                for entry in self._file(number).execute("SELECT k, v FROM kv")]
 
     def close(self) -> None:
-        self._conn.commit()
-        self._conn.close()
+        for file in self._open.values():
+            file.commit()
+            file.close()
+
+
+def sqlite_files(path: str) -> int:
+    """The number of files in a SQLite store."""
+    return 1 if os.path.isfile(path) else 16
 
 
 class SqliteFactory:
-    """Picklable factory for ``SqliteKeyValue`` clients on one file."""
+    """Picklable factory for ``SqliteKeyValue`` clients on one store."""
 
     def __init__(self, path: str):
         self.path = path
@@ -67,6 +94,11 @@ class SqliteFactory:
     def __call__(self) -> SqliteKeyValue:
         return SqliteKeyValue(self.path)
 
+    def one_writer_per_file(self, pairs: DataFrame) -> DataFrame:
+        """The entries with all keys ``k`` of a file in one task."""
+        files = sqlite_files(self.path)
+        return pairs.repartition(files, F.crc32(F.coalesce("k", F.lit(""))) % files)
+
 
 def sqlite_store(spark: SparkSession, folder: str, name: str) -> SqliteFactory:
     """Clients of the SQLite store ``name`` in a job's folder, which is made if missing."""
@@ -82,10 +114,13 @@ def write_key_value(df: DataFrame, key: str, value: str,
                     present: str | None = None) -> None:
     """Set one entry per row from the executors; re-running rewrites the same entries.
 
+    A factory with ``one_writer_per_file`` decides which entries a task writes.
     ``present`` may name a boolean column; the keys of rows where it is false are deleted.
     """
     pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"),
                       (F.col(present) if present else F.lit(True)).alias("present"))
+    if hasattr(client_factory, "one_writer_per_file"):
+        pairs = client_factory.one_writer_per_file(pairs)
 
     def write_partition(rows):
         # The client is opened on the first row, so empty partitions (common

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import os
+import sqlite3
+import uuid
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from loglens.operators.joins import range_lookup
 from loglens.plans import geoip, shop, topic
 from loglens.sinks.files import write_delimited
-from loglens.sinks.keyvalue import SqliteKeyValue
+from loglens.sinks.keyvalue import SqliteFactory, SqliteKeyValue, read_key_value, write_key_value
 from loglens.sources.tables import scan_text
 from loglens.streaming import jobs as streams
 
@@ -47,6 +49,45 @@ def test_price_docs_are_exported_on_a_cluster(spark, cluster_folder, scratch_dir
     store.close()
 
 
+def test_each_file_of_a_store_has_one_writer(spark, scratch_dir):
+    class Noted(SqliteFactory):
+        """Keeps, for every task, the SQLite files that it holds when it has written."""
+
+        def __call__(self):
+            client = super().__call__()
+            close = client.close
+
+            def noted():
+                held = {os.readlink(f"/proc/self/fd/{n}") for n in os.listdir("/proc/self/fd") if os.path.exists(f"/proc/self/fd/{n}")}
+                with open(f"{scratch_dir}/task-{uuid.uuid4().hex}", "w") as notes:
+                    notes.writelines(f"{name}\n" for name in held if name.startswith(scratch_dir) and name.endswith("sqlite"))
+                close()
+
+            client.close = noted
+            return client
+
+    factory = Noted(os.path.join(scratch_dir, "kv.sqlite"))
+    rows = spark.range(0, 300, numPartitions=8).select(F.concat(F.lit("é"), "id").alias("k"), "id", (F.col("id") % 3 > 0).alias("stays"))
+    write_key_value(rows, "k", "id", factory)
+    held = [line for name in os.listdir(scratch_dir) if name.startswith("task-") for line in open(f"{scratch_dir}/{name}")]
+    assert len(held) == len(set(held)) > 1
+    write_key_value(rows, "k", "id", factory, present="stays")
+    want = {f"é{i}": str(i) for i in range(300) if i % 3}
+    assert {r.key: r.value for r in read_key_value(spark, factory).collect()} == want
+    store = factory()
+    assert dict(store.items()) == want and store.get("é1") == "1" and store.get("é3") is None
+
+
+def test_a_store_in_a_single_file_stays_one(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "kv.sqlite")
+    with sqlite3.connect(path) as file:
+        file.execute("CREATE TABLE kv (k TEXT PRIMARY KEY, v TEXT)")
+        file.execute("INSERT INTO kv VALUES ('a', 'old'), ('b', 'kept')")
+    file.close()
+    write_key_value(spark.createDataFrame([("a", "new"), ("c", None)], "k string, v string"), "k", "v", SqliteFactory(path))
+    assert SqliteKeyValue(path).items() == [("a", "new"), ("b", "kept"), ("c", None)]
+
+
 def test_alerts_published_once_per_key(spark, sf001, scratch_dir):
     flagged = streams.run_item_burst_alerts(spark, sf001, scratch_dir)
     store = SqliteKeyValue(os.path.join(scratch_dir, "alerts.sqlite"))
