@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+IPV4 = rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}\z"
 IPV4_MAX = 4294967295
 
 # Host of an absolute URL: a scheme (a letter, then letters, digits, '+', '.',
@@ -20,14 +21,12 @@ def ipv4_number(text: Column) -> Column:
     """Numeric form of a dotted-quad IPv4 address, null when invalid.
 
     Four decimal octets of one to three digits, each 0..255; anything else
-    (IPv6, '-', three octets, an octet of 256) is invalid.
+    (IPv6, '-', three octets, an octet of 256) is invalid.  Filters repeat this expression,
+    so one match checks the address and one split reads it.
     """
-    octets = [F.regexp_extract(text, IPV4, i).try_cast("bigint") for i in range(1, 5)]
-    in_range = octets[0] <= 255
-    for octet in octets[1:]:
-        in_range = in_range & (octet <= 255)
-    number = (octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3])
-    return F.when(F.coalesce(text.rlike(IPV4), F.lit(False)) & in_range, number)
+    number = F.aggregate(F.split(text, r"\."), F.lit(0).cast("bigint"),
+                         lambda so_far, octet: so_far * 256 + octet.try_cast("bigint"))
+    return F.when(text.rlike(IPV4), number)
 
 
 def url_host(url: Column) -> Column:

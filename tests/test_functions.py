@@ -43,6 +43,16 @@ def test_ipv4_numbers(spark):
     assert one(spark, ipv4_number, "255.255.255.255") == 4294967295
     for bad in ("1.2.3", "1.2.3.256", "-", "::1", " 1.2.3.4", "1.2.3.4.5", "1.2.3.0004"):
         assert one(spark, ipv4_number, bad) is None, bad
+    assert one(spark, ipv4_number, "1.2.3.4\n") is None and one(spark, ipv4_number, None) is None
+    octets = [f"{n:0{width}}" for width in (1, 2, 3) for n in range(10 ** width)]
+    got = spark.createDataFrame([(o,) for o in octets], "o string").select(
+        "o", ipv4_number(F.concat(F.lit("1."), "o", F.lit(".0."), "o")).alias("n")).collect()
+    assert {r.o: r.n for r in got} == {o: 2 ** 24 + int(o) * 65537 if int(o) < 256 else None for o in octets}
+
+
+def test_an_address_is_matched_once(spark):
+    plan = spark.createDataFrame([], "v string").select(ipv4_number(F.col("v")).alias("n"))._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("rlike") + plan.count("regexp") == 1
 
 
 def test_times(spark):
