@@ -6,9 +6,9 @@ key's events in order.  A plain window puts every event of a key into one
 task, which breaks down when one key holds a large share of the data.
 
 Here each key's sequence is cut into buckets (an hour of event time, a /16
-block of addresses).  ``lead`` runs within each (key, bucket) piece, and the
-last row of a piece takes the first row of the key's next non-empty bucket
-from a small table with one row per (key, bucket).
+block of addresses).  ``lead`` runs within each (key, bucket) piece.  Only the
+last row of each piece goes on to a second ``lead`` over the key's pieces, where
+it takes the first row of the next non-empty one.
 """
 
 from __future__ import annotations
@@ -25,24 +25,25 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
 
     Rows follow each other within ``keys`` in ascending ``order``; ``bucket``
     must not decrease along that order.  The last row of a key gets null.  Rows
-    with a null key or bucket follow nothing and are left out; saying so before the
-    two branches part keeps them equal, so Spark reads the input once for both.
+    with a null key or bucket follow nothing and are left out.  The two branches use
+    the same columns, so Spark shuffles the rows once for both, and ties in ``order`` are
+    settled by the other columns, so both agree on which row of a piece is the last.
     """
     keys = list(keys)
     rows = df.withColumn("_bucket", bucket)
     for col in [*keys, "_bucket"]:
         rows = rows.where(F.col(col).isNotNull())
-    piece = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    rows = rows.withColumn("_next", F.lead(F.struct(*carry)).over(piece))
+    others = [c for c in df.columns if c not in {*keys, *order}]
+    piece = Window.partitionBy(*keys, "_bucket").orderBy(*order, *others)
+    rows = rows.select(
+        "*", F.lead(F.lit(True)).over(piece).isNull().alias("_last"),
+        F.struct(*[F.lead(c).over(piece).alias(c) for c in carry]).alias(next_col),
+        F.struct(*[F.first(c).over(piece).alias(c) for c in carry]).alias("_first"))
 
-    firsts = (rows.groupBy(*keys, "_bucket")
-              .agg(F.min_by(F.struct(*carry), F.struct(*order)).alias("_first")))
     by_key = Window.partitionBy(*keys).orderBy("_bucket") if keys else Window.orderBy("_bucket")
-    bridges = firsts.select(*keys, "_bucket", F.lead("_first").over(by_key).alias("_bridge"))
-
-    joined = rows.join(bridges, on=[*keys, "_bucket"], how="left")
-    return (joined.withColumn(next_col, F.coalesce("_next", "_bridge"))
-            .drop("_next", "_bridge", "_bucket"))
+    inside = rows.where(~F.col("_last"))
+    bridged = rows.where("_last").withColumn(next_col, F.lead("_first").over(by_key))
+    return inside.unionByName(bridged).drop("_bucket", "_last", "_first")
 
 
 # How the total of the earlier pieces joins a running value, by aggregate.

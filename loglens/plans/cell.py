@@ -213,13 +213,11 @@ def phone_site_lists(events: DataFrame) -> DataFrame:
 def site_visits(events: DataFrame) -> DataFrame:
     """Individual visits: an enter paired with the next event when it is a leave.
 
-    Events of a (phone, site) are ordered by time, a leave before an enter at
-    the same second.  The sequence is cut into hours so a busy phone is spread
+    Events of a (phone, site) are ordered by time, a leave (kind ``0``) before an
+    enter (``1``) at the same second.  The sequence is cut into hours so a busy phone is spread
     over many tasks.
     """
-    ordered = events.withColumn("_order", F.when(F.col("kind") == LEAVE, 0).otherwise(1))
-    paired = with_next(ordered, ["phone", "site"], ["ts", "_order"], utc_hour(F.col("ts")),
-                       ["ts", "kind"])
+    paired = with_next(events, ["phone", "site"], ["ts", "kind"], utc_hour(F.col("ts")), ["ts", "kind"])
     visits = paired.where((F.col("kind") == ENTER) & (F.col("next.kind") == LEAVE))
     return visits.select(
         "phone", "site", F.col("ts").alias("enter_ts"), F.col("next.ts").alias("leave_ts"),

@@ -78,3 +78,12 @@ def test_logs_are_read_once(spark, odd, job):
     result.collect()
     final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1
+
+
+def test_next_rows_need_no_join(spark, odd):
+    result = cell.run_site_visits_paired(spark, odd)
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # One shuffle to drop copies, one of the rows by piece, and one of the last row of each piece.
+    assert len(re.findall(r"(?<!Reused)Exchange hash", re.sub(r"ReusedExchange .*", "", final))) == 3
+    assert "Join" not in final

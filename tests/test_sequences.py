@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
 import ipaddress
 import random
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.functions.times import floor_div
-from loglens.operators.sequence import with_nearest, with_running
+from loglens.operators.sequence import with_nearest, with_next, with_running
 from loglens.plans import movement, traffic
 
 START = datetime.datetime(2025, 10, 1)
@@ -32,6 +33,22 @@ def test_running_values(spark, aggregate, plain):
         assert r.r == plain(v for k, t, v in rows if k == r.k and t <= r.t)
 
 
+def test_next_rows_with_ties_copies_and_nulls(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([*range(25), None]), rng.choice([1, 2, None])) for _ in range(300)] + [("c", 3, None)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(5)
+    got = with_next(df, ["k"], ["t"], floor_div(F.col("t"), 7), ["v", "t"]).collect()
+    for key in "abc":
+        own = sorted((r for r in rows if r[0] == key and r[1] is not None), key=lambda r: r[1])
+        found = [r for r in got if r.k == key]
+        assert collections.Counter((r.k, r.t, r.v) for r in found) == collections.Counter(own)
+        # Each row follows exactly one other, apart from one of the earliest.
+        left_over = collections.Counter(own) - collections.Counter((key, r.next.t, r.next.v) for r in found if r.next)
+        assert [(n, r[1]) for r, n in left_over.items()] == [(1, own[0][1])]
+        assert sorted((r.t, r.next.t) for r in found if r.next) == [(a[1], b[1]) for a, b in zip(own, own[1:])]
+    assert {r.k for r in got} == {"a", "b", "c"}
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_nearest_row_in_time(spark, after):
     rng = random.Random(2)
