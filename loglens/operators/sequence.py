site_peak_phones: sum up the phones present hour by hour, without a join

Symptom: finding each site's peak shuffled many times the size of the cell log.
Evidence: every enter and leave moved by site and second, by site and hour, and once more to join the total of the earlier hours, which moved three times itself; the query wrote 356 and read 452 shuffle MB over 0.02 GB.
Fix: the running sum now stays within each hour of a site, and only the hour's total and its highest point go on to the sum over the hours, so nothing is joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 633 s, shuffle 4.66 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 285 -> 201 MB; at 6 GB of input CPU 3322 -> 2729 s, shuffle 26.38 -> 12.22 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 79 -> 84 s, peak JVM execution memory of a task 587 -> 436 MB; with hot keys, at 1 GB of input CPU 804 -> 664 s, shuffle 4.66 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 285 -> 201 MB.

@@ -50,16 +50,20 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
 _JOINED = {F.sum: lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), F.max: F.greatest, F.min: F.least}
 
 
-def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column | None,
                  aggregate, value: Column, col: str) -> DataFrame:
     """Add ``col``: ``aggregate`` of ``value`` over the key's rows up to this one, ties included.
 
     ``aggregate`` is ``F.sum``, ``F.max`` or ``F.min``.  ``bucket`` must not decrease along
     ``order``.  As in ``with_next``, each task handles one piece of a key's sequence, and the
-    total of the pieces before it comes from a table with one row per piece.
+    total of the pieces before it comes from a table with one row per piece.  Where even the
+    busiest key has few rows, ``bucket`` may be None; each key is then one piece, without a join.
     Equal keys belong together, null ones too.
     """
     keys = list(keys)
+    if bucket is None:
+        running = aggregate(value).over(Window.partitionBy(*keys).orderBy(*order))
+        return df.withColumn(col, _JOINED[aggregate](running, F.lit(None)))
     rows = df.withColumns({"_bucket": bucket, "_value": value})
     piece = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     totals = rows.groupBy(*keys, "_bucket").agg(aggregate("_value").alias("_total"))

@@ -95,13 +95,20 @@ def site_peak_phones(visits: DataFrame) -> DataFrame:
 
     Every enter adds one phone and every leave takes one away; a running sum gives the phones
     present.  A phone that leaves in the second in which another enters is gone by then.
+    The sum runs within each hour first.  Only an hour's total and its highest point go on to
+    the sum over the hours, so a busy site is spread over its hours and then has a row for each.
     """
     steps = visits.select("site", F.explode(F.array(
         F.struct(F.col("enter_ts").alias("ts"), F.lit(1).alias("n")),
-        F.struct(F.col("leave_ts").alias("ts"), F.lit(-1).alias("n")))).alias("step"))
-    changes = steps.groupBy("site", "step.ts").agg(F.sum("step.n").alias("n"))
-    present = with_running(changes, ["site"], [F.asc("ts")], floor_div(F.unix_seconds("ts"), HOUR), F.sum, F.col("n"), "present")
-    return present.groupBy("site").agg(F.min(F.struct((-F.col("present")).alias("less"), "ts")).alias("top")).select(
+        F.struct(F.col("leave_ts").alias("ts"), F.lit(-1).alias("n")))).alias("step")).select(
+        "site", floor_div(F.unix_seconds("step.ts"), HOUR).alias("hour"), "step.*")
+    within = with_running(steps, ["site", "hour"], [F.asc("ts")], None, F.sum, F.col("n"), "present")
+    hours = within.groupBy("site", "hour").agg(
+        F.sum("n").alias("n"), F.min(F.struct((-F.col("present")).alias("less"), "ts")).alias("top"))
+    present = with_running(hours, ["site"], [F.asc("hour")], None, F.sum, F.col("n"), "after")
+    before = F.col("after") - F.col("n")
+    return present.groupBy("site").agg(
+        F.min(F.struct((F.col("top.less") - before).alias("less"), F.col("top.ts").alias("ts"))).alias("top")).select(
         "site", (-F.col("top.less")).cast("bigint").alias("peak"), F.col("top.ts").alias("peak_ts"))
 
 

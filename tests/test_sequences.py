@@ -22,12 +22,13 @@ def at(seconds: int) -> datetime.datetime:
     return START + datetime.timedelta(seconds=seconds)
 
 
+@pytest.mark.parametrize("pieces", [True, False])
 @pytest.mark.parametrize("aggregate, plain", [(F.sum, sum), (F.max, max), (F.min, min)])
-def test_running_values(spark, aggregate, plain):
+def test_running_values(spark, aggregate, plain, pieces):
     rng = random.Random(1)
     rows = [(rng.choice(["a", "b", None]), rng.randrange(60), rng.randrange(-9, 9)) for _ in range(300)]
     df = spark.createDataFrame(rows, "k string, t int, v int").repartition(5)
-    got = with_running(df, ["k"], [F.asc("t")], floor_div(F.col("t"), 7), aggregate, F.col("v"), "r").collect()
+    got = with_running(df, ["k"], [F.asc("t")], floor_div(F.col("t"), 7) if pieces else None, aggregate, F.col("v"), "r").collect()
     assert len(got) == len(rows)
     for r in got:
         assert r.r == plain(v for k, t, v in rows if k == r.k and t <= r.t)
@@ -102,3 +103,19 @@ def test_phones_at_a_site_at_once(spark):
     assert peaks == {"s": (3, at(190)), "t": (1, at(5))}
     met = {(r.phone_a, r.phone_b): tuple(r)[2:] for r in movement.phone_contacts(df, slot_s=60).collect()}
     assert met == {("p", "q"): (at(190), 10, 1), ("p", "r"): (at(190), 10, 1), ("q", "r"): (at(150), 60, 1)}
+
+
+def test_peaks_over_many_hours(spark):
+    rng = random.Random(5)
+    starts = [(rng.choice(["s", "t", None]), rng.randrange(20_000)) for _ in range(300)]
+    # Some leave in the second in which others enter, some stay for hours, and some visits come twice.
+    visits = [(s, a, a + rng.choice([1, 50, 5000, 15_000])) for s, a in starts]
+    visits += [(s, b, b + 100) for s, _, b in visits[:50]] + visits[:20]
+    df = spark.createDataFrame([(s, at(a), at(b)) for s, a, b in visits], "site string, enter_ts timestamp, leave_ts timestamp").repartition(4)
+    result = movement.site_peak_phones(df)
+    for site, peak, peak_ts in result.collect():
+        own = [(a, b) for s, a, b in visits if s == site]
+        present = {t: sum(a <= t < b for a, b in own) for t, _ in own}
+        assert (peak, peak_ts) == (max(present.values()), at(min(t for t in present if present[t] == max(present.values()))))
+    assert sorted(r.site or "" for r in result.collect()) == ["", "s", "t"]
+    assert "Join" not in result._jdf.queryExecution().executedPlan().toString()
