@@ -28,6 +28,7 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket:
     with a null key or bucket follow nothing and are left out.  The two branches use
     the same columns, so Spark shuffles the rows once for both, and ties in ``order`` are
     settled by the other columns, so both agree on which row of a piece is the last.
+    All columns of ``df`` are therefore shuffled; leave out those that nothing needs.
     """
     keys = list(keys)
     rows = df.withColumn("_bucket", bucket)

@@ -188,7 +188,7 @@ def retention_curve(events: DataFrame, max_n: int = 7) -> DataFrame:
 
 def game_sessions(events: DataFrame) -> DataFrame:
     """Login-logout pairs per user, ordered by ts, then path and line_no."""
-    moves = events.where(F.col("kind").isin(LOGIN, LOGOUT))
+    moves = events.where(F.col("kind").isin(LOGIN, LOGOUT)).select("user", "ts", "path", "line_no", "kind")
     paired = with_next(moves, ["user"], ["ts", "path", "line_no"], utc_hour(F.col("ts")),
                        ["ts", "kind"])
     sessions = paired.where((F.col("kind") == LOGIN) & (F.col("next.kind") == LOGOUT))
